@@ -136,11 +136,8 @@ def validation_metrics(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Compute the metrics table, write it partitioned by run_id, and return
     the written table."""
     out_dir = out_dir or new_work_dir(spark, "validation_metrics")
-    path = os.path.join(out_dir, "metrics")
-    sinks.write_partitioned(validation_metrics_table(spark, data_dir), path, ["run_id"])
-    return spark.read.parquet(path).select(
-        "run_id", "fold", "epoch", "n_rows", "n_skipped", "loss_name", "val_loss",
-        "accuracy", "macro_f1")
+    return sinks.write_and_read(validation_metrics_table(spark, data_dir),
+                                os.path.join(out_dir, "metrics"), ["run_id"])
 
 
 def epoch_loss(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:

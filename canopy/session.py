@@ -64,3 +64,33 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared root for one run of ``job``."""
     path = os.path.join(shared_root(spark), job, uuid.uuid4().hex)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs that run Python on executors (Arrow batch functions, stream state)
+    call this. It zips the installed package into the shared folder and adds
+    it with ``addPyFile``, as ``--py-files`` would.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_root(spark), "pyfiles", uuid.uuid4().hex)
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "canopy.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -51,3 +51,49 @@ def write_lines(df: DataFrame, text_col: str, order_col: str, path: str,
     # tasks and only the final, already ordered write runs in one task.
     df.orderBy(order_col).select(text_col).coalesce(1) \
         .write.mode("overwrite").text(path)
+
+
+def table_exists(spark, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` (partitioned when asked) and return the written table,
+    read back with ``df``'s own schema and column order."""
+    if partition_by:
+        write_partitioned(df, path, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def merge_latest(new: DataFrame, path: str, key: Sequence[str], order: str,
+                 columns: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """Upsert ``new`` into the partitioned table at ``path``: per ``key`` the
+    row with the greatest ``order`` wins, old or new.
+
+    Only partitions that ``new`` touches are read and rewritten (dynamic
+    partition overwrite). The merged rows are checkpointed to the shared
+    checkpoint folder first, which cuts the lineage back to the files being
+    replaced. Merging the same rows twice leaves the table unchanged.
+    """
+    from canopy.operators.history import latest_per_key
+
+    spark = new.sparkSession
+    rows = new.select(*columns)
+    schema = rows.schema
+    if table_exists(spark, path):
+        touched = rows.select(*partition_by).distinct()
+        old = spark.read.schema(schema).parquet(path) \
+            .join(touched, list(partition_by), "left_semi").select(*columns)
+        rows = old.unionByName(rows)
+    merged = latest_per_key(rows, key, order, columns).checkpoint(eager=True)
+    write_partitioned(merged, path, partition_by)
+    return spark.read.schema(schema).parquet(path).select(*columns)
