@@ -97,3 +97,20 @@ def merge_latest(new: DataFrame, path: str, key: Sequence[str], order: str,
     merged = latest_per_key(rows, key, order, columns).checkpoint(eager=True)
     write_partitioned(merged, path, partition_by)
     return spark.read.schema(schema).parquet(path).select(*columns)
+
+
+def merge_distinct(new: DataFrame, path: str, key: Sequence[str], columns: Sequence[str],
+                   partition_by: Sequence[str]) -> DataFrame:
+    """Upsert rows whose copies agree on ``key``: each key is kept once,
+    however many times it is delivered. Touched partitions are rewritten."""
+    spark = new.sparkSession
+    rows = new.select(*columns)
+    schema = rows.schema
+    if table_exists(spark, path):
+        touched = rows.select(*partition_by).distinct()
+        old = spark.read.schema(schema).parquet(path) \
+            .join(touched, list(partition_by), "left_semi").select(*columns)
+        rows = old.unionByName(rows)
+    merged = rows.dropDuplicates(list(key)).checkpoint(eager=True)
+    write_partitioned(merged, path, partition_by)
+    return spark.read.schema(schema).parquet(path).select(*columns)
