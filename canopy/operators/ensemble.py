@@ -30,9 +30,11 @@ def sigmoid_scores(logits) -> F.Column:
 def current_member_rows(scores: DataFrame) -> DataFrame:
     """One row per (row_no, model_id, fold, view): the latest scored_at wins,
     whatever the arrival order. ``n_copies`` counts every input row of the
-    key, copies and superseded rows included."""
+    key, copies and superseded rows included. Rows tied on scored_at should
+    be copies; if they are not, non-null logits win, then the larger array."""
     latest = scores.groupBy(*MEMBER_KEY).agg(
-        F.max(F.struct("scored_at", "logits")).alias("_w"),
+        F.max(F.struct("scored_at", F.col("logits").isNotNull().alias("_has"), "logits"))
+        .alias("_w"),
         F.count(F.lit(1)).alias("n_copies"))
     return latest.select(*MEMBER_KEY, F.col("_w.scored_at").alias("scored_at"),
                          F.col("_w.logits").alias("logits"),

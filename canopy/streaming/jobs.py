@@ -77,10 +77,14 @@ ENSEMBLE_COLUMNS = ("row_no", "n_models", "scores", "class_id")
 
 
 def ensemble_handler(state_path: str, ensemble_path: str, test_lines: DataFrame):
-    current_columns = ("row_no", "model_id", "fold", "view", "scored_at", "logits", "scores")
+    # has_logits sits before logits so that, among rows tied on scored_at,
+    # the merge keeps the same row as the batch job.
+    current_columns = ("row_no", "model_id", "fold", "view", "scored_at", "has_logits", "logits",
+                       "scores")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = X.current_member_rows(batch).select(*current_columns)
+        incoming = X.current_member_rows(batch) \
+            .withColumn("has_logits", F.col("logits").isNotNull()).select(*current_columns)
         state = sinks.merge_latest(incoming, state_path, X.MEMBER_KEY, "scored_at",
                                    current_columns, ["model_id"])
         touched = batch.select("row_no").distinct()
