@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.operators.ordering import latest_per_key
+
 HISTORY_KEY = ("run_id", "fold", "epoch")
 
 # One epoch line of a training log, as the training loop writes it, with an
@@ -57,19 +59,6 @@ def parse_lines(logs: DataFrame) -> DataFrame:
         F.when(_group(t, 10) != "", _group(t, 10)).alias("loss_name"))
 
 
-def latest_per_key(rows: DataFrame, key, order: str, columns) -> DataFrame:
-    """For each ``key``, the row with the greatest ``order`` value.
-
-    A max over a struct led by ``order`` is a partial aggregate, so a key
-    with many rows is reduced inside each task before the shuffle.
-    """
-    rest = [c for c in columns if c not in key and c != order]
-    packed = F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])
-    return rows.groupBy(*key).agg(F.max(packed).alias("_w")) \
-        .select(*key, *[F.col(f"_w.{c}").alias(c) for c in [order, *rest]]) \
-        .select(*columns)
-
-
 def history(logs: DataFrame) -> DataFrame:
     """One row per (run_id, fold, epoch) from its matching line with the
     greatest line_no, so a restarted run's later lines win."""

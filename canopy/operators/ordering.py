@@ -93,3 +93,16 @@ def rank_by_sort(df: DataFrame, order: Sequence[str], out: str = "position",
     return ranged.join(offsets, "_part") \
         .withColumn(out, F.col("_offset") + F.row_number().over(within) - F.lit(1)) \
         .drop("_part", "_offset")
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: str,
+                   columns: Sequence[str]) -> DataFrame:
+    """For each ``key``, the row with the greatest ``order`` (ties broken by
+    the remaining columns, in order). A max over a struct led by ``order`` is
+    a partial aggregate, so a key with many rows is reduced inside each task
+    before the shuffle."""
+    rest = [c for c in columns if c not in key and c != order]
+    packed = F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])
+    return rows.groupBy(*key).agg(F.max(packed).alias("_w")) \
+        .select(*key, *[F.col(f"_w.{c}").alias(c) for c in [order, *rest]]) \
+        .select(*columns)

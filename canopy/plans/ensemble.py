@@ -28,12 +28,14 @@ def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_scores(scores: DataFrame, path: str) -> DataFrame:
-    """Merge member score rows into the table at ``path``, partitioned by
-    model_id: per key the latest scored_at wins, so re-runs replace older
-    rows, late rows never do, and writing the same input again changes nothing."""
-    current = X.current_member_rows(scores)
-    return sinks.merge_latest(current, path, X.MEMBER_KEY, "scored_at", CURRENT_COLUMNS,
-                              ["model_id"])
+    """Add member score rows to the append-only table at ``path``,
+    partitioned by model_id, and return its current rows: per key the latest
+    scored_at wins, so a re-run's later rows take over, late rows never do,
+    and writing the same input again appends nothing."""
+    current = X.current_member_rows(scores).withColumn("has_logits", F.col("logits").isNotNull())
+    columns = (*CURRENT_COLUMNS[:5], "has_logits", *CURRENT_COLUMNS[5:])
+    return sinks.append_newer(current.select(*columns), path, X.MEMBER_KEY, "scored_at",
+                              columns, ["model_id"]).select(*CURRENT_COLUMNS)
 
 
 def persist_member_scores(spark: SparkSession, data_dir: str,
@@ -92,8 +94,8 @@ def write_submission(rows: DataFrame, out_dir: str) -> str | None:
         sinks.write_lines(rows, "class_name", "position", path)
     except sinks.NullLinesError as err:
         log.warning("submission not written: %s", err)
-        rows.where(F.col("class_name").isNull()).select("row_no", "position") \
-            .write.mode("overwrite").parquet(os.path.join(out_dir, "unnamed_lines"))
+        sinks.write_new(rows.where(F.col("class_name").isNull()).select("row_no", "position"),
+                        os.path.join(out_dir, "unnamed_lines"))
         return None
     return path
 
@@ -102,9 +104,9 @@ def ensemble_submission(spark: SparkSession, data_dir: str, out_dir: str | None
     """Average all members, name each line's class, persist the averaged
     scores and write the submission file (or the report of unnamed lines)."""
     out_dir = out_dir or new_work_dir(spark, "ensemble_submission")
-    averaged = sinks.write_and_read(ensemble_average(spark, data_dir),
+    averaged = sinks.write_new(ensemble_average(spark, data_dir),
                                     os.path.join(out_dir, "ensemble_scores"))
-    rows = sinks.write_and_read(
+    rows = sinks.write_new(
         _submission_rows(spark, data_dir, averaged.select("row_no", "class_id")),
         os.path.join(out_dir, "named"))
     write_submission(rows, out_dir)
@@ -119,11 +121,9 @@ def single_checkpoint_submission(spark: SparkSession, data_dir: str,
     out_dir = out_dir or new_work_dir(spark, "single_checkpoint_submission")
     current = current_scores(spark, data_dir).where(
         (F.col("model_id") == model_id) & (F.col("fold") == fold) & (F.col("view") == view))
-    matrix = sinks.write_and_read(current.select("row_no", "scores"),
-                                  os.path.join(out_dir, "scores"))
-    del matrix
+    sinks.write_new(current.select("row_no", "scores"), os.path.join(out_dir, "scores"))
     classes = current.select("row_no", A.guarded_argmax("logits").alias("class_id"))
-    rows = sinks.write_and_read(_submission_rows(spark, data_dir, classes),
-                                os.path.join(out_dir, "named"))
+    rows = sinks.write_new(_submission_rows(spark, data_dir, classes),
+                           os.path.join(out_dir, "named"))
     write_submission(rows, out_dir)
     return rows

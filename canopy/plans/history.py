@@ -19,13 +19,16 @@ def history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_history(logs: DataFrame, history_path: str, report_path: str | None = None) -> DataFrame:
-    """Parse ``logs`` and upsert them into the history table at
-    ``history_path`` (partitioned by run_id and fold); later lines win.
-    Writes the per-file skipped-line report when ``report_path`` is given."""
+    """Parse ``logs`` and add them to the append-only history table at
+    ``history_path`` (partitioned by run_id and fold): only epochs that are
+    new, or whose matching line is later than the stored one, are appended,
+    so ingesting the same lines twice adds nothing. Returns the resolved
+    history. Writes the per-file skipped-line report to the new folder
+    ``report_path`` when given."""
     if report_path:
-        H.skipped_lines(logs).write.mode("overwrite").parquet(report_path)
+        sinks.write_new(H.skipped_lines(logs), report_path)
     parsed = H.parse_lines(logs).where(F.col("matched"))
-    return sinks.merge_latest(parsed, history_path, H.HISTORY_KEY, "line_no",
+    return sinks.append_newer(parsed, history_path, H.HISTORY_KEY, "line_no",
                               H.HISTORY_COLUMNS, ["run_id", "fold"])
 
 
@@ -60,10 +63,9 @@ def select_checkpoints(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the selected checkpoints table and the report of retained
     checkpoints without weights; return the written table."""
     out_dir = out_dir or new_work_dir(spark, "select_checkpoints")
-    table = sinks.write_and_read(selected_checkpoints(spark, data_dir),
-                                 os.path.join(out_dir, "selected"), ["run_id"])
-    table.where(~F.col("has_weights")).write.mode("overwrite") \
-        .parquet(os.path.join(out_dir, "without_weights"))
+    table = sinks.write_new(selected_checkpoints(spark, data_dir),
+                            os.path.join(out_dir, "selected"), ["run_id"])
+    sinks.write_new(table.where(~F.col("has_weights")), os.path.join(out_dir, "without_weights"))
     return table.select("run_id", "fold", "epoch", "keep_rank", "is_best", "n_classes",
                         "has_weights", "dim")
 

@@ -18,6 +18,7 @@ from canopy.operators.ensemble import name_classes
 from canopy.operators.manifests import resolve_test_manifest
 from canopy.plans.ensemble import write_submission
 from canopy.session import new_work_dir, ship_package
+from canopy.sources import sinks
 from canopy.sources.tables import load
 
 
@@ -61,12 +62,10 @@ def infer_with_model(spark: SparkSession, data_dir: str, make_predict_fn: Callab
     scored = outputs.select(F.col("id").alias("row_no"),
                             F.when(A.usable("outputs"), A.sigmoid_array("outputs")).alias("scores"),
                             A.guarded_argmax("outputs").alias("class_id"))
-    scored.write.mode("overwrite").parquet(os.path.join(out_dir, "scores"))
-    scored = spark.read.parquet(os.path.join(out_dir, "scores"))
+    scored = sinks.write_new(scored, os.path.join(out_dir, "scores"))
     lines = resolve_test_manifest(load(spark, data_dir, "test_manifest")).select("row_no", "position")
     rows = name_classes(lines.join(scored, "row_no", "left"), load(spark, data_dir, "class_names"))
     rows = rows.select("row_no", "position", "scores", "class_id", "class_name")
-    rows.write.mode("overwrite").parquet(os.path.join(out_dir, "named"))
-    rows = spark.read.schema(rows.schema).parquet(os.path.join(out_dir, "named"))
+    rows = sinks.write_new(rows, os.path.join(out_dir, "named"))
     write_submission(rows, out_dir)
     return rows

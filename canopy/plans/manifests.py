@@ -27,9 +27,8 @@ def ingest_train_manifest(spark: SparkSession, data_dir: str, out_dir: str | Non
     quarantined lines with their reasons; return the typed manifest."""
     out_dir = out_dir or new_work_dir(spark, "ingest_train_manifest")
     manifest = load(spark, data_dir, "train_manifest")
-    M.quarantined_rows(manifest).write.mode("overwrite") \
-        .parquet(os.path.join(out_dir, "quarantine"))
-    return sinks.write_and_read(M.typed_manifest(manifest, root),
+    sinks.write_new(M.quarantined_rows(manifest), os.path.join(out_dir, "quarantine"))
+    return sinks.write_new(M.typed_manifest(manifest, root),
                                 os.path.join(out_dir, "manifest"))
 
 
@@ -39,7 +38,7 @@ def ingest_test_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
     ``position`` and write the resolved manifest."""
     out_dir = out_dir or new_work_dir(spark, "ingest_test_manifest")
     resolved = M.resolve_test_manifest(load(spark, data_dir, "test_manifest"), root)
-    return sinks.write_and_read(resolved, os.path.join(out_dir, "manifest"))
+    return sinks.write_new(resolved, os.path.join(out_dir, "manifest"))
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def assign_cv_folds(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     seed: int = 42, k: int = 5) -> DataFrame:
     """Write the fold table partitioned by fold and return it."""
     out_dir = out_dir or new_work_dir(spark, "assign_cv_folds")
-    return sinks.write_and_read(fold_table(spark, data_dir, seed, k),
+    return sinks.write_new(fold_table(spark, data_dir, seed, k),
                                 os.path.join(out_dir, "folds"), ["fold"])
 
 

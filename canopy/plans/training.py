@@ -93,7 +93,7 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "cross_validate_heads")
     rows_path = os.path.join(out_dir, "rows")
     if not sinks.table_exists(spark, rows_path):
-        labelled_fold_rows(spark, data_dir, k=k).write.mode("overwrite").parquet(rows_path)
+        sinks.write_new(labelled_fold_rows(spark, data_dir, k=k), rows_path)
     rows = spark.read.parquet(rows_path)
     dim = len(rows.select("features").first()["features"])
     width = dim + 1
@@ -122,7 +122,7 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
         if valid_loss is not None:
             hist = spark.createDataFrame(_history_rows(stats, scan - 1, valid_loss, train),
                                          HISTORY_SCHEMA)
-            sinks.write_partitioned(hist, history_path, ["fold", "epoch"])
+            sinks.append_missing(hist, history_path, ["fold", "epoch"], hist.columns, ["fold"])
         if train_loss is None:
             break
         next_theta = theta.copy()
@@ -135,7 +135,7 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
         state = spark.createDataFrame(
             [(f, scan, [float(v) for v in theta[f].ravel()], train[f]["train_loss"],
               train[f]["n_train"]) for f in range(k)], STATE_SCHEMA)
-        sinks.write_partitioned(state, state_path, ["epoch"])
+        sinks.append_missing(state, state_path, ["fold", "epoch"], state.columns, ["epoch"])
 
     history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
     _write_retained(spark, history, out_dir, width, keep)
@@ -154,7 +154,10 @@ def _write_retained(spark: SparkSession, history: DataFrame, out_dir: str, width
     state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(out_dir, "state"))
     kept = state.join(retained.select("fold", "epoch", "keep_rank", "is_best"),
                       ["fold", "epoch"])
-    sinks.write_partitioned(kept, os.path.join(out_dir, "retained"), ["fold"])
+    retained_path = os.path.join(out_dir, "retained")
+    if sinks.table_exists(spark, retained_path):
+        return
+    sinks.write_new(kept, retained_path, ["fold"])
     best = {r["fold"]: np.array(r["theta"]).reshape(N_CLASSES, width)
             for r in kept.where(F.col("is_best")).collect()}
     if not best:
@@ -170,5 +173,5 @@ def _write_retained(spark: SparkSession, history: DataFrame, out_dir: str, width
          ((r["fold"], r["epoch"]) for r in retained.where(F.col("is_best")).collect())],
         "fold int, epoch int")
     oof = T.head_logits(rows, theta).join(F.broadcast(epochs), "fold")
-    oof.select("row_no", "image_id", "fold", "epoch", "label", "logits") \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "oof"))
+    sinks.write_new(oof.select("row_no", "image_id", "fold", "epoch", "label", "logits"),
+                    os.path.join(out_dir, "oof"))

@@ -136,8 +136,8 @@ def validation_metrics(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Compute the metrics table, write it partitioned by run_id, and return
     the written table."""
     out_dir = out_dir or new_work_dir(spark, "validation_metrics")
-    return sinks.write_and_read(validation_metrics_table(spark, data_dir),
-                                os.path.join(out_dir, "metrics"), ["run_id"])
+    return sinks.write_new(validation_metrics_table(spark, data_dir),
+                           os.path.join(out_dir, "metrics"), ["run_id"])
 
 
 def epoch_loss(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:

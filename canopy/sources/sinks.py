@@ -1,27 +1,91 @@
-"""Writers: partitioned tables, idempotent merges and ordered text files."""
+"""Writers: new tables, append-only keyed tables and ordered text files.
+
+Nothing here deletes or overwrites existing files. A job writes its outputs
+into a new folder (``errorifexists``), and tables that are updated over
+time (histories, score tables, stream state) are append-only: an update
+appends only the rows that are new or newer for their key, and readers
+resolve each key to its latest row. Appending the same rows again therefore
+appends nothing, and a failed update leaves at most rows that the next
+resolution hides.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.operators.ordering import latest_per_key
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
-                      mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_by``.
 
-    With ``spark.sql.sources.partitionOverwriteMode=dynamic`` an overwrite
-    replaces only the partitions present in ``df``, so re-running a job for
-    some runs leaves the others alone.
-    """
-    df.write.mode(mode).option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*partition_by).parquet(path)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a path that must not exist yet, and return the written
+    table read back with ``df``'s schema and column order."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+def read_latest(spark: SparkSession, path: str, schema, key: Sequence[str], order: str,
+                columns: Sequence[str]) -> DataFrame:
+    """The resolved view of an append-only keyed table."""
+    return latest_per_key(spark.read.schema(schema).parquet(path), key, order, columns)
+
+
+def append_newer(new: DataFrame, path: str, key: Sequence[str], order: str,
+                 columns: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """Append to the keyed table at ``path`` the rows of ``new`` whose key is
+    not stored yet or whose ``order`` is greater than the stored one; return
+    the resolved table (latest row per key).
+
+    The rows to append are checkpointed to the shared checkpoint folder
+    first, so the append does not depend on the files it adds to.
+    """
+    spark = new.sparkSession
+    incoming = latest_per_key(new.select(*columns), key, order, columns)
+    schema = incoming.schema
+    if table_exists(spark, path):
+        touched = incoming.select(*partition_by).distinct()
+        stored = latest_per_key(
+            spark.read.schema(schema).parquet(path).join(touched, list(partition_by), "left_semi"),
+            key, order, columns).select(*key, F.col(order).alias("_stored"))
+        incoming = (incoming.join(stored, list(key), "left")
+                    .where(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
+                    .select(*columns))
+    additions = incoming.checkpoint(eager=True)
+    additions.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return read_latest(spark, path, schema, key, order, columns)
+
+
+def append_missing(new: DataFrame, path: str, key: Sequence[str], columns: Sequence[str],
+                   partition_by: Sequence[str]) -> DataFrame:
+    """Append the rows of ``new`` whose key is not stored yet, for tables
+    whose rows equal in ``key`` are copies; return the whole table."""
+    spark = new.sparkSession
+    incoming = new.select(*columns).dropDuplicates(list(key))
+    schema = incoming.schema
+    if table_exists(spark, path):
+        touched = incoming.select(*partition_by).distinct()
+        stored = spark.read.schema(schema).parquet(path) \
+            .join(touched, list(partition_by), "left_semi").select(*key)
+        incoming = incoming.join(stored, list(key), "left_anti")
+    additions = incoming.checkpoint(eager=True)
+    additions.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 class NullLinesError(ValueError):
@@ -36,7 +100,7 @@ class NullLinesError(ValueError):
 def write_lines(df: DataFrame, text_col: str, order_col: str, path: str,
                 report_limit: int = 20) -> None:
     """Write one ``text_col`` value per line in ``order_col`` order, with no
-    header or index, as a single text file in folder ``path``.
+    header or index, as a single text file in the new folder ``path``.
 
     Refuses to write when any value is null, since a silently skipped line
     would shift every later one; the error lists the first positions.
@@ -47,70 +111,7 @@ def write_lines(df: DataFrame, text_col: str, order_col: str, path: str,
         first = [r[0] for r in missing.select(order_col).orderBy(order_col)
                  .limit(report_limit).collect()]
         raise NullLinesError(first, n_missing)
-    # One output file is the requested format; rows are range-sorted by many
-    # tasks and only the final, already ordered write runs in one task.
+    # A single file is the requested format: many tasks range-sort the rows
+    # and one writer task streams them out in order.
     df.orderBy(order_col).select(text_col).coalesce(1) \
-        .write.mode("overwrite").text(path)
-
-
-def table_exists(spark, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` (partitioned when asked) and return the written table,
-    read back with ``df``'s own schema and column order."""
-    if partition_by:
-        write_partitioned(df, path, partition_by)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def merge_latest(new: DataFrame, path: str, key: Sequence[str], order: str,
-                 columns: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
-    """Upsert ``new`` into the partitioned table at ``path``: per ``key`` the
-    row with the greatest ``order`` wins, old or new.
-
-    Only partitions that ``new`` touches are read and rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed to the shared
-    checkpoint folder first, which cuts the lineage back to the files being
-    replaced. Merging the same rows twice leaves the table unchanged.
-    """
-    from canopy.operators.history import latest_per_key
-
-    spark = new.sparkSession
-    rows = new.select(*columns)
-    schema = rows.schema
-    if table_exists(spark, path):
-        touched = rows.select(*partition_by).distinct()
-        old = spark.read.schema(schema).parquet(path) \
-            .join(touched, list(partition_by), "left_semi").select(*columns)
-        rows = old.unionByName(rows)
-    merged = latest_per_key(rows, key, order, columns).checkpoint(eager=True)
-    write_partitioned(merged, path, partition_by)
-    return spark.read.schema(schema).parquet(path).select(*columns)
-
-
-def merge_distinct(new: DataFrame, path: str, key: Sequence[str], columns: Sequence[str],
-                   partition_by: Sequence[str]) -> DataFrame:
-    """Upsert rows whose copies agree on ``key``: each key is kept once,
-    however many times it is delivered. Touched partitions are rewritten."""
-    spark = new.sparkSession
-    rows = new.select(*columns)
-    schema = rows.schema
-    if table_exists(spark, path):
-        touched = rows.select(*partition_by).distinct()
-        old = spark.read.schema(schema).parquet(path) \
-            .join(touched, list(partition_by), "left_semi").select(*columns)
-        rows = old.unionByName(rows)
-    merged = rows.dropDuplicates(list(key)).checkpoint(eager=True)
-    write_partitioned(merged, path, partition_by)
-    return spark.read.schema(schema).parquet(path).select(*columns)
+        .write.mode("errorifexists").text(path)

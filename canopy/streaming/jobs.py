@@ -53,7 +53,7 @@ def run_available(stream: DataFrame, handle, checkpoint: str) -> None:
 def history_handler(history_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = H.parse_lines(batch).where(F.col("matched"))
-        sinks.merge_latest(parsed, history_path, H.HISTORY_KEY, "line_no",
+        sinks.append_newer(parsed, history_path, H.HISTORY_KEY, "line_no",
                            H.HISTORY_COLUMNS, ["run_id", "fold"])
     return handle
 
@@ -65,7 +65,9 @@ def stream_history(spark: SparkSession, folder: str, work_dir: str,
     history_path = os.path.join(work_dir, "history")
     run_available(table_stream(spark, folder, "train_logs", max_files_per_trigger),
                   history_handler(history_path), os.path.join(work_dir, "checkpoint"))
-    return spark.read.parquet(history_path).select(*H.HISTORY_COLUMNS)
+    schema = spark.read.parquet(history_path).select(*H.HISTORY_COLUMNS).schema
+    return sinks.read_latest(spark, history_path, schema, H.HISTORY_KEY, "line_no",
+                             H.HISTORY_COLUMNS)
 
 
 def streaming_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +87,16 @@ def ensemble_handler(state_path: str, ensemble_path: str, test_lines: DataFrame)
     def handle(batch: DataFrame, batch_id: int) -> None:
         incoming = X.current_member_rows(batch) \
             .withColumn("has_logits", F.col("logits").isNotNull()).select(*current_columns)
-        state = sinks.merge_latest(incoming, state_path, X.MEMBER_KEY, "scored_at",
+        state = sinks.append_newer(incoming, state_path, X.MEMBER_KEY, "scored_at",
                                    current_columns, ["model_id"])
         touched = batch.select("row_no").distinct()
         rows = state.join(touched, "row_no", "left_semi")
         lines = test_lines.join(touched, "row_no", "left_semi")
         fresh = X.ensemble_average(rows, lines).withColumn(
             "bucket", F.pmod(F.xxhash64("row_no"), F.lit(ROW_BUCKETS)))
-        sinks.merge_latest(fresh.withColumn("version", F.lit(batch_id)), ensemble_path,
-                           ["row_no"], "version", [*ENSEMBLE_COLUMNS, "bucket", "version"],
-                           ["bucket"])
+        sinks.append_newer(fresh.withColumn("version", F.lit(batch_id)), ensemble_path,
+                           ["row_no"], "version", ["row_no", "version", "n_models", "scores",
+                                                   "class_id", "bucket"], ["bucket"])
     return handle
 
 
@@ -107,8 +109,12 @@ def stream_ensemble(spark: SparkSession, folder: str, test_lines: DataFrame, wor
     run_available(table_stream(spark, folder, "member_scores", max_files_per_trigger),
                   ensemble_handler(state_path, ensemble_path, test_lines),
                   os.path.join(work_dir, "checkpoint"))
-    scored = spark.read.parquet(ensemble_path).select(*ENSEMBLE_COLUMNS) \
-        if sinks.table_exists(spark, ensemble_path) else None
+    columns = ["row_no", "version", "n_models", "scores", "class_id", "bucket"]
+    scored = None
+    if sinks.table_exists(spark, ensemble_path):
+        schema = spark.read.parquet(ensemble_path).select(*columns).schema
+        scored = sinks.read_latest(spark, ensemble_path, schema, ["row_no"], "version", columns) \
+            .select(*ENSEMBLE_COLUMNS)
     lines = test_lines.select("row_no")
     if scored is None:
         return lines.select("row_no", F.lit(0).alias("n_models"),
@@ -132,13 +138,14 @@ LABELLED_COLUMNS = ("run_id", "fold", "epoch", "image_id", "logits", "label")
 def metrics_handler(rows_path: str, metrics_path: str, manifest: DataFrame):
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = E.attach_labels(batch, manifest)
-        stored = sinks.merge_distinct(labelled, rows_path, E.LOGIT_KEY, LABELLED_COLUMNS,
+        stored = sinks.append_missing(labelled, rows_path, E.LOGIT_KEY, LABELLED_COLUMNS,
                                       ["run_id"])
         touched = batch.select("run_id").distinct()
         rows = stored.join(touched, "run_id", "left_semi")
         cells = E.batch_cells(E.score_rows(rows, "CE", "Label", 5, 0.4))
-        sinks.write_partitioned(E.metrics_table(cells).select(*METRIC_COLUMNS),
-                                metrics_path, ["run_id"])
+        fresh = E.metrics_table(cells).select(*METRIC_COLUMNS).withColumn("version", F.lit(batch_id))
+        sinks.append_newer(fresh, metrics_path, ["run_id", "fold", "epoch"], "version",
+                           [*METRIC_COLUMNS, "version"], ["run_id"])
     return handle
 
 
@@ -151,7 +158,10 @@ def stream_validation_metrics(spark: SparkSession, folder: str, manifest: DataFr
     run_available(table_stream(spark, folder, "val_logits", max_files_per_trigger),
                   metrics_handler(rows_path, metrics_path, manifest),
                   os.path.join(work_dir, "checkpoint"))
-    return spark.read.parquet(metrics_path).select(*METRIC_COLUMNS)
+    columns = [*METRIC_COLUMNS, "version"]
+    schema = spark.read.parquet(metrics_path).select(*columns).schema
+    return sinks.read_latest(spark, metrics_path, schema, ["run_id", "fold", "epoch"], "version",
+                             columns).select(*METRIC_COLUMNS)
 
 
 def streaming_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
