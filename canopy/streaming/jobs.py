@@ -30,13 +30,11 @@ ROW_BUCKETS = 64
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: files named
-    ``name.parquet`` or ``name*.parquet`` parts, with the batch schema."""
-    schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema \
-        if sinks.table_exists(spark, os.path.join(folder, f"{name}.parquet")) else None
-    reader = spark.readStream.option("pathGlobFilter", f"{name}*.parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
+    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet``
+    or parts named ``name*.parquet``); the schema is read from those files."""
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
