@@ -38,15 +38,16 @@ def label_smoothing(z, y, eps: float, n_classes: int, lse=None) -> Column:
     return lse - F.lit(1.0 - eps) * zy - F.lit(off) * (total - zy)
 
 
-def symmetric_cross_entropy(z, y, alpha: float = 1.0, beta: float = 1.0, lse=None) -> Column:
+def symmetric_cross_entropy(z, y, alpha: float = 1.0, beta: float = 1.0, lse=None,
+                            p=None) -> Column:
     """``alpha * CE + beta * ln(1e4) * sum_{j != y} max(p_j, 1e-7)``.
 
     The reverse term is the cross-entropy of the clamped softmax against a
-    one-hot target clamped at 1e-4.
+    one-hot target clamped at 1e-4. ``p`` may be a precomputed softmax column.
     """
     z = col(z)
     y = col(y)
-    p = softmax(z)
+    p = softmax(z) if p is None else col(p)
     reverse = F.aggregate(
         F.filter(F.arrays_zip(p.alias("p"), F.sequence(F.lit(0), F.size(z) - 1).alias("j")),
                  lambda e: e["j"] != y),
@@ -70,13 +71,14 @@ def check_temperatures(t1: float, t2: float) -> None:
 
 
 def bi_tempered(z, q, t1: float, t2: float, eps: float = 0.0, num_iters: int = 5,
-                n_classes: int | None = None) -> Column:
+                n_classes: int | None = None, p=None) -> Column:
     """Bi-tempered logistic loss of logits ``z`` against target distribution ``q``.
 
     ``sum_j [q log_t1(q + 1e-10) - q log_t1(p) + (p^(2-t1) - q^(2-t1)) / (2-t1)]``
     with ``p`` the tempered softmax at ``t2``. With ``eps > 0`` the target is
     first smoothed to ``(1 - eps C/(C-1)) q + eps/(C-1)``. At ``t1 = t2 = 1``
-    ``ln p`` comes from the shifted logits so it cannot underflow.
+    ``ln p`` comes from the shifted logits so it cannot underflow. ``p`` may
+    be a precomputed column holding the tempered softmax of ``z`` at ``t2``.
     """
     check_temperatures(t1, t2)
     z = col(z)
@@ -91,7 +93,7 @@ def bi_tempered(z, q, t1: float, t2: float, eps: float = 0.0, num_iters: int = 5
         logp = F.transform(z, lambda v: v - lse)
         p = F.transform(logp, F.exp)
     else:
-        p = tempered_softmax(z, t2, num_iters)
+        p = tempered_softmax(z, t2, num_iters) if p is None else col(p)
         logp = None
     pairs = F.arrays_zip(p.alias("p"), q.alias("q")) if logp is None else \
         F.arrays_zip(p.alias("p"), q.alias("q"), logp.alias("lp"))

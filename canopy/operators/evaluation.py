@@ -55,10 +55,11 @@ def score_rows(labelled: DataFrame, first: str = "CE", second: str | None = None
     return (labelled
             .withColumn("ok", A.usable("logits", n_classes))
             .withColumn("loss_name", L.scheduled("epoch", first, second, threshold))
-            .withColumn("_lse", F.when(F.col("ok"), A.logsumexp("logits")))
+            .withColumn("_m", F.when(F.col("ok"), F.array_max("logits")))
+            .withColumn("_lse", F.when(F.col("ok"), A.logsumexp("logits", "_m")))
             .withColumn("prediction", F.when(F.col("ok"), A.argmax("logits")))
             .withColumn("loss", F.when(F.col("ok"), chosen))
-            .drop("_lse"))
+            .drop("_m", "_lse"))
 
 
 def batch_cells(scored: DataFrame, batch_size: int = 32, seed: int = 42,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from canopy.functions import arrays as A
 from canopy.functions import losses as L
 from canopy.operators import evaluation as E
+from canopy.operators import probabilities as Pr
 from canopy.session import new_work_dir
 from canopy.sources import sinks
 from canopy.sources.tables import load
@@ -42,24 +43,30 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def softmax_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinary softmax of every distinct logit row, shifted by its maximum."""
-    return _distinct_logits(spark, data_dir).select(
-        *KEY, F.when(A.usable("logits"), A.softmax("logits")).alias("p"))
+    rows = _distinct_logits(spark, data_dir).where(A.usable("logits"))
+    scored = Pr.with_softmax(rows, "logits", "p")
+    return _distinct_logits(spark, data_dir).where(~A.usable("logits")) \
+        .select(*KEY, F.lit(None).cast("array<double>").alias("p")) \
+        .unionByName(scored.select(*KEY, "p"))
 
 
 def tempered_softmax(spark: SparkSession, data_dir: str, t: float = 1.2,
                      num_iters: int = 5) -> DataFrame:
     """Tempered softmax at temperature ``t`` with ``num_iters`` normaliser steps."""
-    return _distinct_logits(spark, data_dir).select(
-        *KEY, F.when(A.usable("logits"), A.tempered_softmax("logits", t, num_iters)).alias("p"))
+    rows = _distinct_logits(spark, data_dir).withColumn("_ok", A.usable("logits"))
+    staged = Pr.with_tempered_softmax(
+        rows.withColumn("_z", F.when(F.col("_ok"), F.col("logits"))), "_z", "p", t, num_iters)
+    return staged.select(*KEY, "p")
 
 
 def tempered_sigmoid(spark: SparkSession, data_dir: str, t: float = 1.2,
                      num_iters: int = 5) -> DataFrame:
     """Tempered sigmoid of class 0 against the rest, from the first logit."""
     x = F.get(F.col("logits"), 0)
-    return _distinct_logits(spark, data_dir).select(
-        *KEY, x.alias("x"),
-        F.when(A.is_finite(x), A.tempered_sigmoid(x, t, num_iters)).alias("p"))
+    rows = _distinct_logits(spark, data_dir).select(*KEY, x.alias("x"))
+    pair = F.when(A.is_finite(F.col("x")), F.array(F.col("x"), F.lit(0.0)))
+    staged = Pr.with_tempered_softmax(rows.withColumn("_z", pair), "_z", "_p", t, num_iters)
+    return staged.select(*KEY, "x", F.get(F.col("_p"), 0).alias("p"))
 
 
 def _row_losses(labelled: DataFrame, loss) -> DataFrame:
@@ -67,43 +74,59 @@ def _row_losses(labelled: DataFrame, loss) -> DataFrame:
     return labelled.select(*KEY, "label", F.when(ok, loss).alias("loss"))
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows with ``_z`` (usable logits, else null) and its log-sum-exp."""
+    rows = _labelled(spark, data_dir).withColumn(
+        "_z", F.when(A.usable("logits", E.N_CLASSES), F.col("logits")))
+    return Pr.with_lse(rows, "_z")
+
+
 def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """``logsumexp(z) - z[label]`` per labelled row."""
-    return _row_losses(_labelled(spark, data_dir), L.cross_entropy("logits", "label"))
+    rows = _staged(spark, data_dir)
+    return rows.select(*KEY, "label", L.cross_entropy("_z", "label", "_lse").alias("loss"))
 
 
 def label_smoothing_loss(spark: SparkSession, data_dir: str, eps: float = 0.4) -> DataFrame:
     """Cross-entropy against a target with ``1 - eps`` on the label and
     ``eps / (C - 1)`` on every other class."""
-    return _row_losses(_labelled(spark, data_dir),
-                       L.label_smoothing("logits", "label", eps, E.N_CLASSES))
+    rows = _staged(spark, data_dir)
+    return rows.select(*KEY, "label", L.label_smoothing("_z", "label", eps, E.N_CLASSES, "_lse")
+                       .alias("loss"))
 
 
 def symmetric_cross_entropy_loss(spark: SparkSession, data_dir: str, alpha: float = 1.0,
                                  beta: float = 1.0) -> DataFrame:
     """Forward cross-entropy plus the clamped reverse term."""
-    return _row_losses(_labelled(spark, data_dir),
-                       L.symmetric_cross_entropy("logits", "label", alpha, beta))
+    rows = Pr.with_softmax(_staged(spark, data_dir), "_z", "_p")
+    return rows.select(*KEY, "label", L.symmetric_cross_entropy(
+        "_z", "label", alpha, beta, lse="_lse", p="_p").alias("loss"))
 
 
 def bi_tempered_loss(spark: SparkSession, data_dir: str, t1: float = 0.2, t2: float = 1.0,
                      eps: float = 0.0, num_iters: int = 5) -> DataFrame:
     """Bi-tempered logistic loss against the one-hot label."""
-    loss = L.bi_tempered("logits", L.one_hot("label", E.N_CLASSES), t1, t2, eps, num_iters,
-                         n_classes=E.N_CLASSES)
-    return _row_losses(_labelled(spark, data_dir), loss)
+    L.check_temperatures(t1, t2)
+    rows = _labelled(spark, data_dir).withColumn(
+        "_z", F.when(A.usable("logits", E.N_CLASSES), F.col("logits")))
+    staged = Pr.with_tempered_softmax(rows, "_z", "_p", t2, num_iters)
+    loss = L.bi_tempered("_z", L.one_hot("label", E.N_CLASSES), t1, t2, eps, num_iters,
+                         n_classes=E.N_CLASSES, p="_p")
+    return staged.select(*KEY, "label", F.when(F.col("_z").isNotNull(), loss).alias("loss"))
 
 
 def bi_tempered_binary_loss(spark: SparkSession, data_dir: str, t1: float = 0.2,
                             t2: float = 1.0, eps: float = 0.0, num_iters: int = 5) -> DataFrame:
     """Bi-tempered binary loss of class 0 against the rest."""
+    L.check_temperatures(t1, t2)
     x = F.get(F.col("logits"), 0)
     target = F.when(F.col("label") == 0, F.lit(1.0)).otherwise(F.lit(0.0))
     rows = _labelled(spark, data_dir).select(*KEY, x.alias("x"), target.alias("target"))
-    return rows.select(*KEY, "x", "target",
-                       F.when(A.is_finite(F.col("x")),
-                              L.bi_tempered_binary("x", "target", t1, t2, eps, num_iters))
-                       .alias("loss"))
+    pair = F.when(A.is_finite(F.col("x")), F.array(F.col("x"), F.lit(0.0)))
+    staged = Pr.with_tempered_softmax(rows.withColumn("_z", pair), "_z", "_p", t2, num_iters)
+    q = F.array(F.col("target"), F.lit(1.0) - F.col("target"))
+    loss = L.bi_tempered("_z", q, t1, t2, eps, num_iters, n_classes=2, p="_p")
+    return staged.select(*KEY, "x", "target", F.when(F.col("_z").isNotNull(), loss).alias("loss"))
 
 
 def scheduled_loss(spark: SparkSession, data_dir: str, first: str = "CE",
