@@ -52,12 +52,15 @@ def stratified_folds(rows: DataFrame, order_col: str, k: int = 5,
     class uses ordered buckets, so a dominant class is not one task.
     """
     stats = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"),
-                                        F.min(order_col).alias("first")).collect()
+                                        F.min(order_col).alias("first"),
+                                        F.max(order_col).alias("last")).collect()
     bounds = fold_bounds([(r[label_col], r["n"], r["first"]) for r in stats], k)
     table = rows.sparkSession.createDataFrame(
         [(label, ends) for label, ends in bounds.items()],
         f"{label_col} {rows.schema[label_col].dataType.simpleString()}, _ends array<bigint>")
-    ranked = rank_by_number(rows, [order_col], groups=[label_col], out="_class_rank")
+    span = (min(r["first"] for r in stats), max(r["last"] for r in stats))
+    ranked = rank_by_number(rows, [order_col], groups=[label_col], out="_class_rank",
+                            bounds=span)
     return (ranked.join(F.broadcast(table), label_col)
             .withColumn("fold", F.size(F.filter("_ends", lambda e: e <= F.col("_class_rank")))
                         .cast("int"))

@@ -135,8 +135,9 @@ def collect_statistics(stats: DataFrame, n_folds: int, n_classes: int, width: in
              "hess": (n_classes * width) ** 2, "vn": 1, "vloss": 1,
              "conf": n_classes * n_classes}
     out = {k: {part: np.zeros(size) for part, size in sizes.items()} for k in range(n_folds)}
-    for r in stats.toLocalIterator():
-        out[r["k"]][r["part"]][r["idx"]] = r["value"]
+    table = stats.toPandas()
+    for (k, part), group in table.groupby(["k", "part"]):
+        out[int(k)][part][group["idx"].to_numpy()] = group["value"].to_numpy()
     return out
 
 

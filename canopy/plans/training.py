@@ -31,7 +31,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_head(spark: SparkSession, data_dir: str, reg: float = 1e-4,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 100) -> DataFrame:
     """Minimise mean cross-entropy + (reg/2)|W|^2 over linear heads with
     MLlib's multinomial logistic regression (L-BFGS over distributed
     gradient sums; features unscaled, bias unpenalised)."""
@@ -103,6 +103,10 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
     theta = np.zeros((k, N_CLASSES, width))
     train: dict = {}
     start = 0
+    logged: set[int] = set()
+    if sinks.table_exists(spark, history_path):
+        logged = {r["epoch"] for r in spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+                  .select("epoch").distinct().collect()}
     if sinks.table_exists(spark, state_path):
         state = spark.read.schema(STATE_SCHEMA).parquet(state_path)
         last = state.agg(F.max("epoch")).first()[0]
@@ -119,10 +123,12 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
         valid_loss = name(scan - 1) if scan >= 1 else None
         stats = T.collect_statistics(
             T.epoch_statistics(rows, theta, train_loss, valid_loss, eps), k, N_CLASSES, width)
-        if valid_loss is not None:
-            hist = spark.createDataFrame(_history_rows(stats, scan - 1, valid_loss, train),
-                                         HISTORY_SCHEMA)
-            sinks.append_missing(hist, history_path, ["fold", "epoch"], hist.columns, ["fold"])
+        if valid_loss is not None and scan - 1 not in logged:
+            # One small append per epoch; epochs already logged before a
+            # restart are skipped, so no epoch is logged twice.
+            spark.createDataFrame(_history_rows(stats, scan - 1, valid_loss, train),
+                                  HISTORY_SCHEMA).coalesce(1) \
+                .write.mode("append").partitionBy("fold").parquet(history_path)
         if train_loss is None:
             break
         next_theta = theta.copy()
@@ -135,7 +141,7 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
         state = spark.createDataFrame(
             [(f, scan, [float(v) for v in theta[f].ravel()], train[f]["train_loss"],
               train[f]["n_train"]) for f in range(k)], STATE_SCHEMA)
-        sinks.append_missing(state, state_path, ["fold", "epoch"], state.columns, ["epoch"])
+        state.coalesce(1).write.mode("append").partitionBy("epoch").parquet(state_path)
 
     history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
     _write_retained(spark, history, out_dir, width, keep)
