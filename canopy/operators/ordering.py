@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from canopy.functions.arrays import col
 
-# Number of leading hex digits of an MD5 key used as the bucket: 16**3 = 4096
-# ordered buckets, equally filled since MD5 is uniform.
-KEY_DIGITS = 3
+# Rows aimed at per ordered bucket. Buckets of an MD5 key are its leading hex
+# digits, equally filled since MD5 is uniform; the digit count is chosen so
+# the largest group's buckets hold about this many rows.
+ROWS_PER_BUCKET = 1_000_000
+MAX_KEY_DIGITS = 8
 
 
 def _rank_in_buckets(df: DataFrame, bucket: Column, order: Sequence, groups: Sequence[str],
@@ -39,11 +41,27 @@ def _rank_in_buckets(df: DataFrame, bucket: Column, order: Sequence, groups: Seq
         .drop("_bucket", "_offset")
 
 
+def key_digits(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hex digits of bucket key so that ``largest_group`` rows spread into
+    buckets of about ``rows_per_bucket``."""
+    digits = 1
+    while digits < MAX_KEY_DIGITS and largest_group > rows_per_bucket * 16 ** digits:
+        digits += 1
+    return digits
+
+
 def rank_by_hex_key(df: DataFrame, key: str, tie: str, groups: Sequence[str] = (),
-                    out: str = "position", digits: int = KEY_DIGITS) -> DataFrame:
+                    out: str = "position", digits: int | None = None) -> DataFrame:
     """0-based rank by ``(key, tie)`` within ``groups``, where ``key`` is a
-    lower-case hex digest (uniformly spread), such as a seeded MD5."""
-    bucket = F.conv(F.substring(F.col(key), 1, digits), 16, 10).cast("int")
+    lower-case hex digest (uniformly spread), such as a seeded MD5.
+
+    Without ``digits``, one small aggregate finds the largest group and the
+    bucket width follows from it."""
+    if digits is None:
+        sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")) if groups else \
+            df.agg(F.count(F.lit(1)).alias("_n"))
+        digits = key_digits(sizes.agg(F.max("_n")).first()[0] or 0)
+    bucket = F.conv(F.substring(F.col(key), 1, digits), 16, 10).cast("bigint")
     return _rank_in_buckets(df, bucket, [key, tie], groups, out, bounded_buckets=True)
 
 

@@ -14,6 +14,7 @@ from canopy.operators import heads as Hd
 from canopy.operators.ensemble import name_classes
 from canopy.operators.manifests import image_labels, valid_rows
 from canopy.plans.history import best_heads
+from canopy.session import materialize
 from canopy.sources.tables import load
 
 CKPT = ("run_id", "fold", "epoch")
@@ -86,9 +87,9 @@ def evaluate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
         cells = parts[0]
         for p in parts[1:]:
             cells = cells.unionByName(p)
-        cells = (cells.groupBy(*CKPT, "label", "prediction")
-                 .agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"))
-                 .withColumn("ok", F.lit(True)).withColumn("loss_name", F.lit("CE")))
+        cells = materialize(cells.groupBy(*CKPT, "label", "prediction")
+                            .agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"))
+                            .withColumn("ok", F.lit(True)).withColumn("loss_name", F.lit("CE")))
         table = E.metrics_table(cells, CKPT, batched=False)
     else:
         table = None

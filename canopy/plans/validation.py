@@ -12,7 +12,7 @@ from canopy.functions import arrays as A
 from canopy.functions import losses as L
 from canopy.operators import evaluation as E
 from canopy.operators import probabilities as Pr
-from canopy.session import new_work_dir
+from canopy.session import materialize, new_work_dir
 from canopy.sources import sinks
 from canopy.sources.tables import load
 
@@ -139,11 +139,11 @@ def scheduled_loss(spark: SparkSession, data_dir: str, first: str = "CE",
 def _cells(spark: SparkSession, data_dir: str, second: str | None = "Label",
            batch_size: int = 32) -> DataFrame:
     scored = E.score_rows(_labelled(spark, data_dir), "CE", second, 5, 0.4)
-    return E.batch_cells(scored, batch_size)
+    return materialize(E.batch_cells(scored, batch_size))
 
 
 def _plain_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.plain_cells(E.score_rows(_labelled(spark, data_dir)))
+    return materialize(E.plain_cells(E.score_rows(_labelled(spark, data_dir))))
 
 
 def validation_metrics_table(spark: SparkSession, data_dir: str,
@@ -211,7 +211,7 @@ def oof_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = E.attach_labels(oof, load(spark, data_dir, "train_manifest"))
     scored = E.score_rows(labelled)
     groups = ["run_id"]
-    cells = E.plain_cells(scored, groups)
+    cells = materialize(E.plain_cells(scored, groups))
     table = E.metrics_table(cells, groups, batched=False)
     folds = labelled.groupBy("run_id").agg(F.countDistinct("fold").cast("int").alias("n_folds"))
     return table.join(folds, "run_id").select("run_id", "n_rows", "n_skipped", "n_folds",

@@ -94,3 +94,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder. Used for small aggregates that several
+    branches of one job read, so the scan below them runs once."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
