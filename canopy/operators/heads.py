@@ -141,9 +141,11 @@ def _features_matrix(col: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def mean_head_probabilities(rows: DataFrame, w: np.ndarray, b: np.ndarray) -> DataFrame:
-    """Add ``prob``: the mean over heads of ``softmax(W_h x + b_h)``, for a
-    ``features`` column; null where the features are null or mis-sized."""
+def mean_head_probabilities(rows: DataFrame, w: np.ndarray, b: np.ndarray,
+                            total: bool = False) -> DataFrame:
+    """Add ``prob``: the mean over heads of ``softmax(W_h x + b_h)`` (the sum
+    with ``total``), for a ``features`` column; null where the features are
+    null or mis-sized."""
     spark = rows.sparkSession
     ship_package(spark)
     bw = spark.sparkContext.broadcast((w, b))
@@ -155,7 +157,7 @@ def mean_head_probabilities(rows: DataFrame, w: np.ndarray, b: np.ndarray) -> Da
         for batch in batches:
             x, mask = _features_matrix(batch.column("features"), dim)
             z = np.einsum("nd,hcd->nhc", x, wv) + bv[None, :, :]
-            prob = _softmax_rows(z).mean(axis=1)
+            prob = _softmax_rows(z).sum(axis=1) if total else _softmax_rows(z).mean(axis=1)
             values = [list(p) if m else None for p, m in zip(prob, mask)]
             yield batch.append_column("prob", pa.array(values, type=pa.list_(pa.float64())))
 

@@ -105,20 +105,41 @@ def evaluate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_retained_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean softmax of every logged run's best retained head for each test
-    line's pooled features, with the class and its name."""
+    line's pooled features, with the class and its name.
+
+    Heads are broadcast in passes of bounded size; with more than one pass,
+    each pass adds its probability sums per line and a partial aggregate
+    totals them.
+    """
     heads = best_heads(spark, data_dir)
-    keys, w, b = Hd.head_arrays(heads, CKPT)
-    n_heads = len(keys)
+    keys = heads.select(*CKPT).distinct()
+    n_heads = keys.count()
     lines = load(spark, data_dir, "test_manifest").select(
         "row_no", file_name("file").alias("image_id"))
     lines = lines.withColumn("image_id", F.when(F.col("image_id") != "", F.col("image_id")))
     rows = lines.join(image_features(spark, data_dir).select("image_id", "features"),
                       "image_id", "left")
-    if n_heads:
-        scored = Hd.mean_head_probabilities(rows, w, b)
-    else:
+    if n_heads == 0:
         scored = rows.withColumn("prob", F.lit(None).cast("array<double>"))
-    classes = scored.select("row_no", "image_id", F.lit(n_heads).alias("n_heads"), "prob",
-                            A.guarded_argmax("prob").alias("class_id"))
+    else:
+        dim = heads.agg(F.max(F.size("weights"))).first()[0]
+        passes = []
+        for chunk in _chunks(spark, heads, keys, dim):
+            _, w, b = Hd.head_arrays(chunk, CKPT)
+            if len(w):
+                passes.append(Hd.mean_head_probabilities(rows, w, b, total=True))
+        if len(passes) == 1:
+            scored = passes[0]
+        else:
+            union = passes[0]
+            for p in passes[1:]:
+                union = union.unionByName(p)
+            scored = union.groupBy("row_no", "image_id").agg(
+                F.array(*[F.sum(F.get(F.col("prob"), c)) for c in range(Hd.N_CLASSES)])
+                .alias("prob"), F.count(F.col("prob")).alias("_n"))
+            scored = scored.withColumn("prob", F.when(F.col("_n") > 0, F.col("prob")))
+        scored = scored.withColumn("prob", F.transform("prob", lambda v: v / F.lit(float(n_heads))))
+    classes = scored.select("row_no", "image_id", F.lit(n_heads).cast("int").alias("n_heads"),
+                            "prob", A.guarded_argmax("prob").alias("class_id"))
     return name_classes(classes, load(spark, data_dir, "class_names")) \
         .select("row_no", "image_id", "n_heads", "prob", "class_id", "class_name")

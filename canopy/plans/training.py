@@ -40,7 +40,7 @@ def fit_head(spark: SparkSession, data_dir: str, reg: float = 1e-4,
                         F.col("label").cast("double").alias("y"))
     model = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial",
                                regParam=reg, elasticNetParam=0.0, standardization=False,
-                               maxIter=max_iter, tol=1e-12).fit(train)
+                               maxIter=max_iter, tol=1e-7).fit(train)
     w = model.coefficientMatrix.toArray()
     b = model.interceptVector.toArray()
     n_classes = w.shape[0]

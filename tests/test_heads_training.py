@@ -109,3 +109,27 @@ def test_cross_validation_resumes(spark, small, tmp_path):
     assert a == pytest.approx(b)
     oof = spark.read.parquet(out + "/oof")
     assert oof.where(F.col("logits").isNull()).count() == 0
+
+
+def _rows_by(df, key):
+    return {tuple(r[k] for k in key): r for r in df.collect()}
+
+
+def test_head_passes_of_bounded_size_agree(spark, small, monkeypatch):
+    from canopy.plans import heads as PH
+
+    one = _rows_by(PH.score_with_retained_heads(spark, small), ["row_no"])
+    ev1 = _rows_by(PH.evaluate_checkpoints(spark, small), ["run_id", "fold", "epoch"])
+    monkeypatch.setattr(Hd, "MAX_BROADCAST_BYTES", 1500)
+    many = _rows_by(PH.score_with_retained_heads(spark, small), ["row_no"])
+    ev2 = _rows_by(PH.evaluate_checkpoints(spark, small), ["run_id", "fold", "epoch"])
+    assert one.keys() == many.keys() and ev1.keys() == ev2.keys()
+    for k, r in one.items():
+        assert r.class_id == many[k].class_id and r.n_heads == many[k].n_heads
+        assert (r.prob is None) == (many[k].prob is None)
+        if r.prob is not None:
+            assert r.prob == pytest.approx(many[k].prob, abs=1e-12)
+    for k, r in ev1.items():
+        assert r.n_rows == ev2[k].n_rows
+        assert r.accuracy == pytest.approx(ev2[k].accuracy)
+        assert r.val_loss == pytest.approx(ev2[k].val_loss)
