@@ -115,9 +115,12 @@ def bi_tempered_binary(x, target, t1: float, t2: float, eps: float = 0.0,
                        t1, t2, eps, num_iters, n_classes=2)
 
 
-def loss_by_name(name: str, z, y, n_classes: int, eps: float = 0.4, lse=None,
+def loss_by_name(name, z, y, n_classes: int, eps: float = 0.4, lse=None,
                  t1: float = 0.2, t2: float = 1.0, num_iters: int = 5) -> Column:
-    """The per-row loss a training run logs under ``name``."""
+    """The per-row loss a training run logs under ``name``; ``name`` may also
+    be a function ``(logits, label) -> Column`` supplying a loss of its own."""
+    if callable(name):
+        return name(col(z), col(y))
     if name == "CE":
         return cross_entropy(z, y, lse)
     if name == "Label":

@@ -39,14 +39,18 @@ def attach_labels(val_logits: DataFrame, manifest: DataFrame) -> DataFrame:
         .select("run_id", "fold", "epoch", "image_id", "logits", "label")
 
 
-def score_rows(labelled: DataFrame, first: str = "CE", second: str | None = None,
+def score_rows(labelled: DataFrame, first="CE", second=None,
                threshold: int = 5, eps: float = 0.4, n_classes: int = N_CLASSES) -> DataFrame:
     """Add ``ok`` (usable logits), ``loss_name``, ``prediction`` and ``loss``.
 
     The loss is ``first`` while ``epoch < threshold`` and ``second`` after it
-    (``first`` throughout when ``second`` is None). ``prediction`` and
+    (``first`` throughout when ``second`` is None). Either may be a loss
+    name or a function ``(logits, label) -> Column``. ``prediction`` and
     ``loss`` are null for rows that are not usable.
     """
+    first_name = first if isinstance(first, str) else getattr(first, "__name__", "custom")
+    second_name = second if second is None or isinstance(second, str) else \
+        getattr(second, "__name__", "custom")
     def loss(name):
         return L.loss_by_name(name, "logits", "label", n_classes, eps, lse="_lse")
 
@@ -54,7 +58,7 @@ def score_rows(labelled: DataFrame, first: str = "CE", second: str | None = None
         F.when(F.col("epoch") < threshold, loss(first)).otherwise(loss(second))
     return (labelled
             .withColumn("ok", A.usable("logits", n_classes))
-            .withColumn("loss_name", L.scheduled("epoch", first, second, threshold))
+            .withColumn("loss_name", L.scheduled("epoch", first_name, second_name, threshold))
             .withColumn("_m", F.when(F.col("ok"), F.array_max("logits")))
             .withColumn("_lse", F.when(F.col("ok"), A.logsumexp("logits", "_m")))
             .withColumn("prediction", F.when(F.col("ok"), A.argmax("logits")))

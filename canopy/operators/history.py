@@ -134,3 +134,33 @@ def select_checkpoints(retained: DataFrame, head_weights: DataFrame,
             .select("run_id", "fold", "epoch", "keep_rank", "is_best",
                     n.alias("n_classes"), (n == n_classes).alias("has_weights"),
                     F.when(n > 0, F.col("dim")).alias("dim")))
+
+
+def cv_run(run_id):
+    """The cross-validation run of a per-fold log directory: its name
+    without the trailing ``_fold<f>``."""
+    return F.regexp_replace(run_id, r"_fold[0-9]+$", "")
+
+
+def run_summary(hist: DataFrame) -> DataFrame:
+    """Per cross-validation run: folds logged, folds complete, the best
+    checkpoint's val_f1 per fold summarised across folds, and training time."""
+    per_fold = best_epoch_per_fold(hist).withColumn("cv_run", cv_run(F.col("run_id")))
+    seconds = hist.groupBy(cv_run(F.col("run_id")).alias("cv_run")).agg(
+        F.sum("seconds").alias("total_seconds"))
+    return (per_fold.groupBy("cv_run").agg(
+                F.countDistinct("fold").cast("int").alias("n_folds"),
+                F.sum(F.col("complete").cast("int")).cast("int").alias("complete_folds"),
+                F.avg("best_val_f1").alias("mean_best_val_f1"),
+                F.min("best_val_f1").alias("min_best_val_f1"))
+            .join(seconds, "cv_run")
+            .select("cv_run", "n_folds", "complete_folds", "mean_best_val_f1",
+                    "min_best_val_f1", "total_seconds"))
+
+
+def pruning_report(retained: DataFrame, head_weights: DataFrame) -> DataFrame:
+    """Stored checkpoints that are not among the retained ones: what keeping
+    only the retained checkpoints would remove."""
+    stored = checkpoint_inventory(head_weights).select("run_id", "fold", "epoch", "n_classes")
+    return stored.join(retained.select("run_id", "fold", "epoch"), ["run_id", "fold", "epoch"],
+                       "left_anti")

@@ -22,6 +22,9 @@ from canopy.functions.arrays import col
 # the largest group's buckets hold about this many rows.
 ROWS_PER_BUCKET = 1_000_000
 MAX_KEY_DIGITS = 8
+# Bucket-offset tables up to this many rows are broadcast; larger ones join
+# by shuffle.
+MAX_BROADCAST_BUCKETS = 1 << 20
 
 
 def _rank_in_buckets(df: DataFrame, bucket: Column, order: Sequence, groups: Sequence[str],
@@ -33,7 +36,7 @@ def _rank_in_buckets(df: DataFrame, bucket: Column, order: Sequence, groups: Seq
     offsets = counts.select(*groups, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if bounded_buckets and not groups:
-        # At most 16**KEY_DIGITS (or n_buckets) rows, whatever the data size.
+        # One row per bucket, and the caller bounds the bucket count.
         offsets = F.broadcast(offsets)
     joined = b.join(offsets, [*groups, "_bucket"])
     within = Window.partitionBy(*groups, "_bucket").orderBy(*[col(c) for c in order])
@@ -62,7 +65,8 @@ def rank_by_hex_key(df: DataFrame, key: str, tie: str, groups: Sequence[str] = (
             df.agg(F.count(F.lit(1)).alias("_n"))
         digits = key_digits(sizes.agg(F.max("_n")).first()[0] or 0)
     bucket = F.conv(F.substring(F.col(key), 1, digits), 16, 10).cast("bigint")
-    return _rank_in_buckets(df, bucket, [key, tie], groups, out, bounded_buckets=True)
+    return _rank_in_buckets(df, bucket, [key, tie], groups, out,
+                            bounded_buckets=16 ** digits <= MAX_BROADCAST_BUCKETS)
 
 
 def rank_by_number(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (),
@@ -82,7 +86,8 @@ def rank_by_number(df: DataFrame, order: Sequence[str], groups: Sequence[str] =
     lo, hi = int(bounds[0]), int(bounds[1])
     width = max(1, -(-(hi - lo + 1) // n_buckets))
     bucket = F.floor((F.col(first) - F.lit(lo)) / F.lit(width)).cast("long")
-    return _rank_in_buckets(df, bucket, order, groups, out, bounded_buckets=True)
+    return _rank_in_buckets(df, bucket, order, groups, out,
+                            bounded_buckets=n_buckets <= MAX_BROADCAST_BUCKETS)
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:

@@ -78,3 +78,14 @@ def best_heads(spark: SparkSession, data_dir: str) -> DataFrame:
         ["run_id", "fold", "epoch", "class_id"])
     return weights.join(best.select("run_id", "fold", "epoch"), ["run_id", "fold", "epoch"],
                         "left_semi")
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cross-validation run: folds, completeness, best macro-F1 and time."""
+    return H.run_summary(history_table(spark, data_dir))
+
+
+def checkpoint_pruning_report(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Stored head checkpoints outside the last ``keep`` improving epochs."""
+    return H.pruning_report(retained_checkpoints(spark, data_dir, keep),
+                            load(spark, data_dir, "head_weights"))

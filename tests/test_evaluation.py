@@ -62,3 +62,15 @@ def test_batch_mean_example_values(spark):
     got = E.batch_losses(cells).first()
     assert got.batch_mean_loss == pytest.approx(5.0)
     assert got.row_mean_loss == pytest.approx(4.0)
+
+
+def test_custom_loss_function(spark):
+    rows = [("r", 0, 0, "a", [2.0, 1.0, 0.0, -1.0, -2.0], 0)]
+    df = spark.createDataFrame(rows, "run_id string, fold int, epoch int, image_id string, "
+                                     "logits array<double>, label int")
+
+    def margin(z, y):
+        return F.array_max(z) - F.get(z, y)
+
+    got = E.score_rows(df, first=margin).first()
+    assert got.loss == 0.0 and got.loss_name == "margin"

@@ -136,3 +136,16 @@ def test_augmentation_repeats(spark):
     assert (a.height, a.width, a.channels) == (6, 6, 3) and bytes(a.data) == bytes(b.data)
     views = I.tta_views(decoded, size=6).collect()
     assert sorted(v.view for v in views) == [0, 1, 2, 3]
+
+
+def test_extra_augmentation_step(spark):
+    good = encode_png(RGB, 2)
+    files = spark.createDataFrame([("/d/a.png", good)], "path string, content binary")
+    inputs = spark.createDataFrame([("train", 1, "/d/a.png", 1)],
+                                   "split string, id long, path string, label int")
+    decoded = I.decode_images(inputs, files)
+    plain = I.augment(decoded, epoch=1, size=6).first()
+    inverted = I.augment(decoded, epoch=1, size=6, extra_steps=[lambda im: 255 - im]).first()
+    a = np.frombuffer(bytes(plain.data), np.uint8)
+    b = np.frombuffer(bytes(inverted.data), np.uint8)
+    assert np.array_equal(255 - a, b)
