@@ -1,5 +1,6 @@
-"""Reference SQL for DuckDB: one ``sql/<query>.sql`` file per query whose
-result plain SQL can state, over views named after the tables."""
+"""DuckDB SQL stating the expected rows of a query: one ``sql/<query>.sql``
+file per query whose result plain SQL can state, over views named after
+the tables."""
 
 from __future__ import annotations
 

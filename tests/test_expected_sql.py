@@ -1,9 +1,9 @@
-"""Every query with reference SQL returns the same rows as DuckDB running
+"""Every query with expected-result SQL returns the same rows as DuckDB running
 that SQL over the same tables, on clean and on odd data."""
 
 import pytest
 
-from canopy.plans import ensemble, heads, history, manifests, oracles, validation
+from canopy.plans import ensemble, heads, history, manifests, expected_sql, validation
 from compare import assert_same_rows
 
 MODULES = (manifests, validation, history, ensemble, heads)
@@ -17,7 +17,7 @@ def _job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(oracles.SQL))
-def test_matches_reference_sql(spark, data_root, folder, name):
+@pytest.mark.parametrize("name", sorted(expected_sql.SQL))
+def test_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
-    assert_same_rows(_job(name)(spark, data_dir), data_dir, oracles.SQL[name])
+    assert_same_rows(_job(name)(spark, data_dir), data_dir, expected_sql.SQL[name])

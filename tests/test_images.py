@@ -83,7 +83,7 @@ def test_kernels():
     assert K.normalize(px)[:, 0, 0] == pytest.approx([2.248908, -2.035714, 0.426492], abs=1e-5)
 
 
-def _resize_reference(img, oh, ow):
+def _resize_per_pixel(img, oh, ow):
     h, w, c = img.shape
     out = np.zeros((oh, ow, c))
     for y in range(oh):
@@ -102,7 +102,7 @@ def test_resize_matches_per_pixel_loop():
     img = RNG.integers(0, 256, size=(7, 11, 3), dtype=np.uint8)
     for oh, ow in ((13, 5), (7, 11), (3, 20)):
         got = K.resize_bilinear(img, oh, ow).astype(int)
-        assert np.abs(got - _resize_reference(img, oh, ow).astype(int)).max() <= 1
+        assert np.abs(got - _resize_per_pixel(img, oh, ow).astype(int)).max() <= 1
 
 
 def test_decode_statuses_through_spark(spark):

@@ -4,6 +4,7 @@ from canopy.sources import manifests as S
 
 
 def test_headerless_manifest_keeps_line_order(spark, tmp_path):
+    # Made-up manifest lines split over four files.
     folder = tmp_path / "test_csv"
     folder.mkdir()
     lines = [(f"test_images/batch_{i % 3:02d}", f"{2000000 + i}.png") for i in range(250)]

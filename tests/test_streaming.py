@@ -30,7 +30,7 @@ def _chunks(src: str, name: str, folder: str, n_chunks: int, seed: int):
 
 
 def _staged(src, name, tmp_path, seed):
-    """Part files written to a hidden staging folder, to be revealed in rounds."""
+    """Part files written to a hidden staging folder, to be revealed in two steps."""
     staging = tmp_path / f"staging-{name}"
     staging.mkdir()
     live = tmp_path / f"live-{name}"
