@@ -57,9 +57,14 @@ def apply_head(spark: SparkSession, data_dir: str, run_id: str | None = None,
         .select("fmap_id", "image_id", "logits")
 
 
-def _chunks(spark: SparkSession, heads: DataFrame, keys: DataFrame, dim_hint: int):
+def _key_stats(keys: DataFrame) -> tuple[int, int]:
+    """Number of checkpoint keys and their largest weight width, in one pass."""
+    row = keys.agg(F.count(F.lit(1)).alias("n"), F.max("dim").alias("dim")).first()
+    return row["n"], row["dim"] or 0
+
+
+def _chunks(spark: SparkSession, heads: DataFrame, keys: DataFrame, n: int, dim_hint: int):
     """Split checkpoint keys into passes whose weights fit one broadcast."""
-    n = keys.count()
     n_chunks = Hd.chunk_ids(n, dim_hint)
     part = F.pmod(F.xxhash64(*CKPT), F.lit(n_chunks))
     for i in range(n_chunks):
@@ -73,9 +78,9 @@ def evaluate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = load(spark, data_dir, "head_weights").dropDuplicates([*CKPT, "class_id"])
     checkpoints = Hd.valid_checkpoints(weights)
     rows = labelled_fold_rows(spark, data_dir)
-    dim_row = checkpoints.agg(F.max("dim")).first()[0] or 0
+    n_keys, dim = _key_stats(checkpoints)
     parts = []
-    for chunk in _chunks(spark, weights, checkpoints, dim_row):
+    for chunk in _chunks(spark, weights, checkpoints, n_keys, dim):
         keys, w, b = Hd.head_arrays(chunk, CKPT)
         if not keys:
             continue
@@ -112,8 +117,8 @@ def score_with_retained_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     totals them.
     """
     heads = best_heads(spark, data_dir)
-    keys = heads.select(*CKPT).distinct()
-    n_heads = keys.count()
+    keys = heads.groupBy(*CKPT).agg(F.max(F.size("weights")).alias("dim"))
+    n_heads, dim = _key_stats(keys)
     lines = load(spark, data_dir, "test_manifest").select(
         "row_no", file_name("file").alias("image_id"))
     lines = lines.withColumn("image_id", F.when(F.col("image_id") != "", F.col("image_id")))
@@ -122,9 +127,8 @@ def score_with_retained_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     if n_heads == 0:
         scored = rows.withColumn("prob", F.lit(None).cast("array<double>"))
     else:
-        dim = heads.agg(F.max(F.size("weights"))).first()[0]
         passes = []
-        for chunk in _chunks(spark, heads, keys, dim):
+        for chunk in _chunks(spark, heads, keys, n_heads, dim):
             _, w, b = Hd.head_arrays(chunk, CKPT)
             if len(w):
                 passes.append(Hd.mean_head_probabilities(rows, w, b, total=True))
