@@ -60,21 +60,27 @@ def fit_head(spark: SparkSession, data_dir: str, reg: float = 1e-4,
         "train_accuracy double, n_rows bigint")
 
 
-def _history_rows(fold_stats: dict, epoch: int, loss_name: str, train: dict) -> list[tuple]:
+def _epoch_records(fold_stats: dict, epoch: int, loss_name: str, train: dict,
+                   theta: np.ndarray) -> list[tuple]:
+    """One record per fold for a finished epoch: the head after it, its
+    training loss and its held-out metrics."""
     rows = []
     for k, s in fold_stats.items():
-        vn = s.get("vn", np.zeros(1))[0]
-        conf = s.get("conf", np.zeros(N_CLASSES * N_CLASSES)).reshape(N_CLASSES, N_CLASSES)
+        vn = s["vn"][0]
+        conf = s["conf"].reshape(N_CLASSES, N_CLASSES)
         rows.append((k, epoch, loss_name, train[k]["train_loss"],
                      float(s["vloss"][0] / vn) if vn else None,
                      float(np.trace(conf) / vn) if vn else None,
-                     T.macro_f1_from_confusion(conf), int(train[k]["n_train"]), int(vn)))
+                     T.macro_f1_from_confusion(conf), int(train[k]["n_train"]), int(vn),
+                     [float(v) for v in theta[k].ravel()]))
     return rows
 
 
-HISTORY_SCHEMA = ("fold int, epoch int, loss_name string, train_loss double, val_loss double, "
-                  "val_acc double, val_f1 double, n_train bigint, n_valid bigint")
-STATE_SCHEMA = ("fold int, epoch int, theta array<double>, train_loss double, n_train bigint")
+HISTORY_COLUMNS = ("fold", "epoch", "loss_name", "train_loss", "val_loss", "val_acc", "val_f1",
+                   "n_train", "n_valid")
+EPOCH_SCHEMA = ("fold int, epoch int, loss_name string, train_loss double, val_loss double, "
+                "val_acc double, val_f1 double, n_train bigint, n_valid bigint, "
+                "theta array<double>")
 
 
 def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -84,11 +90,12 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
     """Train a fresh head per fold for ``epochs`` epochs and evaluate it on
     its held-out fold after every epoch.
 
-    Writes, under ``out_dir``: the fold rows used (``rows``), the history per
-    fold and epoch (``history``), every epoch's head (``state``, for resuming
-    a stopped run from its last completed epoch), the weights of the last
-    ``keep`` improving epochs per fold (``retained``), and out-of-fold logits
-    of each fold's best epoch (``oof``). Returns the history.
+    Writes, under ``out_dir``: the fold rows used (``rows``); one record per
+    fold and finished epoch (``epochs``: history and the head after the
+    epoch, appended as each epoch completes, so a stopped run resumes from
+    its last completed epoch); the heads of the last ``keep`` improving
+    epochs per fold (``retained_after_epoch_<e>``); and out-of-fold logits of each fold's
+    best epoch (``oof_after_epoch_<e>``). Returns the history.
     """
     out_dir = out_dir or new_work_dir(spark, "cross_validate_heads")
     rows_path = os.path.join(out_dir, "rows")
@@ -97,70 +104,62 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = spark.read.parquet(rows_path)
     dim = len(rows.select("features").first()["features"])
     width = dim + 1
-    state_path = os.path.join(out_dir, "state")
-    history_path = os.path.join(out_dir, "history")
+    epochs_path = os.path.join(out_dir, "epochs")
 
     theta = np.zeros((k, N_CLASSES, width))
-    train: dict = {}
     start = 0
-    logged: set[int] = set()
-    if sinks.table_exists(spark, history_path):
-        logged = {r["epoch"] for r in spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-                  .select("epoch").distinct().collect()}
-    if sinks.table_exists(spark, state_path):
-        state = spark.read.schema(STATE_SCHEMA).parquet(state_path)
-        last = state.agg(F.max("epoch")).first()[0]
-        for r in state.where(F.col("epoch") == last).collect():
+    if sinks.table_exists(spark, epochs_path):
+        done = spark.read.schema(EPOCH_SCHEMA).parquet(epochs_path)
+        last = done.agg(F.max("epoch")).first()[0]
+        for r in done.where(F.col("epoch") == last).collect():
             theta[r["fold"]] = np.array(r["theta"]).reshape(N_CLASSES, width)
-            train[r["fold"]] = {"train_loss": r["train_loss"], "n_train": r["n_train"]}
         start = last + 1
 
     def name(e):
         return first if e < threshold else second
 
+    pending = None
     for scan in range(start, epochs + 1):
         train_loss = name(scan) if scan < epochs else None
-        valid_loss = name(scan - 1) if scan >= 1 else None
+        valid_loss = name(scan - 1) if pending is not None else None
+        if train_loss is None and valid_loss is None:
+            break
         stats = T.collect_statistics(
             T.epoch_statistics(rows, theta, train_loss, valid_loss, eps), k, N_CLASSES, width)
-        if valid_loss is not None and scan - 1 not in logged:
-            # One small append per epoch; epochs already logged before a
-            # restart are skipped, so no epoch is logged twice.
-            spark.createDataFrame(_history_rows(stats, scan - 1, valid_loss, train),
-                                  HISTORY_SCHEMA).coalesce(1) \
-                .write.mode("append").partitionBy("fold").parquet(history_path)
+        if pending is not None:
+            # The epoch before this scan is now complete: one small append.
+            spark.createDataFrame(_epoch_records(stats, scan - 1, valid_loss, pending, theta),
+                                  EPOCH_SCHEMA).coalesce(1) \
+                .write.mode("append").partitionBy("epoch").parquet(epochs_path)
         if train_loss is None:
             break
+        pending = {}
         next_theta = theta.copy()
-        train = {}
         for f in range(k):
             s = stats[f]
-            train[f] = {"train_loss": float(s["loss"][0] / s["n"][0]), "n_train": int(s["n"][0])}
+            pending[f] = {"train_loss": float(s["loss"][0] / s["n"][0]), "n_train": int(s["n"][0])}
             next_theta[f] = T.newton_step(theta[f], s, reg)
         theta = next_theta
-        state = spark.createDataFrame(
-            [(f, scan, [float(v) for v in theta[f].ravel()], train[f]["train_loss"],
-              train[f]["n_train"]) for f in range(k)], STATE_SCHEMA)
-        state.coalesce(1).write.mode("append").partitionBy("epoch").parquet(state_path)
 
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    history = spark.read.schema(EPOCH_SCHEMA).parquet(epochs_path)
     _write_retained(spark, history, out_dir, width, keep)
-    return history.select("fold", "epoch", "loss_name", "train_loss", "val_loss", "val_acc",
-                          "val_f1", "n_train", "n_valid")
+    return history.select(*HISTORY_COLUMNS)
 
 
 def _write_retained(spark: SparkSession, history: DataFrame, out_dir: str, width: int,
                     keep: int) -> None:
     """Keep the heads of the last ``keep`` improving epochs per fold and the
-    out-of-fold logits of each fold's best (latest improving) epoch."""
+    out-of-fold logits of each fold's best (latest improving) epoch, in
+    folders named for the last trained epoch (a longer resumed run writes
+    its own)."""
     from canopy.operators.history import improving_epochs, retained_checkpoints
 
     hist = history.withColumn("run_id", F.lit("cv"))
     retained = retained_checkpoints(improving_epochs(hist), keep).drop("run_id")
-    state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(out_dir, "state"))
-    kept = state.join(retained.select("fold", "epoch", "keep_rank", "is_best"),
-                      ["fold", "epoch"])
-    retained_path = os.path.join(out_dir, "retained")
+    kept = history.select("fold", "epoch", "theta", "train_loss", "n_train") \
+        .join(retained.select("fold", "epoch", "keep_rank", "is_best"), ["fold", "epoch"])
+    last = history.agg(F.max("epoch")).first()[0]
+    retained_path = os.path.join(out_dir, f"retained_after_epoch_{last}")
     if sinks.table_exists(spark, retained_path):
         return
     sinks.write_new(kept, retained_path, ["fold"])
@@ -180,4 +179,4 @@ def _write_retained(spark: SparkSession, history: DataFrame, out_dir: str, width
         "fold int, epoch int")
     oof = T.head_logits(rows, theta).join(F.broadcast(epochs), "fold")
     sinks.write_new(oof.select("row_no", "image_id", "fold", "epoch", "label", "logits"),
-                    os.path.join(out_dir, "oof"))
+                    os.path.join(out_dir, f"oof_after_epoch_{last}"))

@@ -107,7 +107,7 @@ def test_cross_validation_resumes(spark, small, tmp_path):
     a = {(r.fold, r.epoch): r.val_f1 for r in rows}
     b = {(r.fold, r.epoch): r.val_f1 for r in fresh.collect()}
     assert a == pytest.approx(b)
-    oof = spark.read.parquet(out + "/oof")
+    oof = spark.read.parquet(out + "/oof_after_epoch_3")
     assert oof.where(F.col("logits").isNull()).count() == 0
 
 
@@ -133,3 +133,24 @@ def test_head_passes_of_bounded_size_agree(spark, small, monkeypatch):
         assert r.n_rows == ev2[k].n_rows
         assert r.accuracy == pytest.approx(ev2[k].accuracy)
         assert r.val_loss == pytest.approx(ev2[k].val_loss)
+
+
+def test_out_of_fold_logits_reproduce_the_best_epoch(spark, medium, tmp_path):
+    out = str(tmp_path / "cv")
+    history = {(r.fold, r.epoch): r for r in
+               P.cross_validate_heads(spark, medium, out_dir=out, epochs=6).collect()}
+    oof = spark.read.parquet(out + "/oof_after_epoch_5").collect()
+    by_fold = {}
+    for r in oof:
+        by_fold.setdefault(r.fold, []).append(r)
+    assert by_fold
+    for fold, rows in by_fold.items():
+        epoch = rows[0].epoch
+        labels = np.array([r.label for r in rows])
+        preds = np.array([int(np.argmax(r.logits)) for r in rows])
+        conf = np.zeros((5, 5))
+        np.add.at(conf, (labels, preds), 1)
+        h = history[(fold, epoch)]
+        assert h.n_valid == len(rows)
+        assert (preds == labels).mean() == h.val_acc
+        assert T.macro_f1_from_confusion(conf) == h.val_f1
