@@ -100,3 +100,19 @@ def flag_top_n(ensemble: DataFrame, n: int, class_id: int = 0) -> DataFrame:
                           [F.col("_s").desc_nulls_last(), F.col("row_no").asc()], out="_rank")
     return ranked.select("row_no", "score",
                          F.when(F.col("_rank") < n, 1).otherwise(0).alias("flag"))
+
+
+def member_agreement(current: DataFrame, ensemble: DataFrame, width: int = N_CLASSES) -> DataFrame:
+    """Per test line, how many models' own averaged scores (views, then
+    folds) pick the ensemble's class, and that share of the models."""
+    per_model = average_views(current, width).groupBy("row_no", "model_id").agg(
+        elementwise_avg("scores", width).alias("scores"))
+    votes = per_model.select("row_no", A.guarded_argmax("scores").alias("model_class"))
+    chosen = ensemble.select("row_no", "class_id", "n_models")
+    counted = votes.join(chosen, "row_no").groupBy("row_no").agg(
+        F.sum((F.col("model_class") == F.col("class_id")).cast("int")).alias("n_agree"))
+    return (chosen.join(counted, "row_no", "left")
+            .select("row_no", "class_id", "n_models",
+                    F.coalesce("n_agree", F.lit(0)).cast("int").alias("n_agree"),
+                    F.when(F.col("n_models") > 0, F.coalesce("n_agree", F.lit(0)) / F.col("n_models"))
+                    .alias("agreement")))

@@ -81,3 +81,14 @@ def resolve_test_manifest(test: DataFrame, root: str = DATA_ROOT) -> DataFrame:
                                                  F.col("file")))
     return rank_by_number(resolved, ["row_no"], out="position") \
         .select("row_no", "position", "dir", "file", "path")
+
+
+def class_balance(valid: DataFrame) -> DataFrame:
+    """Valid lines and distinct images per source and label, with each
+    label's share of its source's lines (a null source is its own group)."""
+    per = valid.groupBy("source", "label").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("image_id").alias("n_images"))
+    totals = valid.groupBy("source").agg(F.count(F.lit(1)).alias("_total"))
+    return (per.join(totals, per["source"].eqNullSafe(totals["source"]))
+            .select(per["source"], "label", "n_lines", "n_images",
+                    (F.col("n_lines") / F.col("_total")).alias("share")))

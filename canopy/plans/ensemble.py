@@ -127,3 +127,10 @@ def single_checkpoint_submission(spark: SparkSession, data_dir: str,
                            os.path.join(out_dir, "named"))
     write_submission(rows, out_dir)
     return rows
+
+
+def member_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test line, the share of ensemble models that pick the ensemble's class."""
+    current = current_scores(spark, data_dir)
+    ensemble = X.ensemble_average(current, load(spark, data_dir, "test_manifest"))
+    return X.member_agreement(current, ensemble)

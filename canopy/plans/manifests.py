@@ -100,3 +100,8 @@ def assign_batches(spark: SparkSession, data_dir: str, train_batch: int = 12,
 def head_per_split(spark: SparkSession, data_dir: str, k: int = 0) -> DataFrame:
     """First 100 training, 100 validation and 500 test rows, for smoke runs."""
     return Fo.head_per_split(fold_table(spark, data_dir), load(spark, data_dir, "test_manifest"), k)
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label distribution of the valid manifest lines per source."""
+    return M.class_balance(_valid(spark, data_dir))
