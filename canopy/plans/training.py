@@ -97,6 +97,8 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
     epochs per fold (``retained_after_epoch_<e>``); and out-of-fold logits of each fold's
     best epoch (``oof_after_epoch_<e>``). Returns the history.
     """
+    if epochs < 1:
+        raise ValueError("train for at least one epoch")
     out_dir = out_dir or new_work_dir(spark, "cross_validate_heads")
     rows_path = os.path.join(out_dir, "rows")
     if not sinks.table_exists(spark, rows_path):
