@@ -53,6 +53,14 @@ def key_digits(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> in
     return digits
 
 
+def group_key_digits(df: DataFrame, groups: Sequence[str] = ()) -> int:
+    """Bucket digits for the largest group of ``df``; counting rows of the
+    raw table gives an upper bound before any de-duplication or join."""
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")) if groups else \
+        df.agg(F.count(F.lit(1)).alias("_n"))
+    return key_digits(sizes.agg(F.max("_n")).first()[0] or 0)
+
+
 def rank_by_hex_key(df: DataFrame, key: str, tie: str, groups: Sequence[str] = (),
                     out: str = "position", digits: int | None = None) -> DataFrame:
     """0-based rank by ``(key, tie)`` within ``groups``, where ``key`` is a
@@ -61,9 +69,7 @@ def rank_by_hex_key(df: DataFrame, key: str, tie: str, groups: Sequence[str] = (
     Without ``digits``, one small aggregate finds the largest group and the
     bucket width follows from it."""
     if digits is None:
-        sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")) if groups else \
-            df.agg(F.count(F.lit(1)).alias("_n"))
-        digits = key_digits(sizes.agg(F.max("_n")).first()[0] or 0)
+        digits = group_key_digits(df, groups)
     bucket = F.conv(F.substring(F.col(key), 1, digits), 16, 10).cast("bigint")
     return _rank_in_buckets(df, bucket, [key, tie], groups, out,
                             bounded_buckets=16 ** digits <= MAX_BROADCAST_BUCKETS)

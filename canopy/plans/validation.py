@@ -12,6 +12,7 @@ from canopy.functions import arrays as A
 from canopy.functions import losses as L
 from canopy.operators import evaluation as E
 from canopy.operators import probabilities as Pr
+from canopy.operators.ordering import group_key_digits
 from canopy.session import materialize, new_work_dir
 from canopy.sources import sinks
 from canopy.sources.tables import load
@@ -139,7 +140,8 @@ def scheduled_loss(spark: SparkSession, data_dir: str, first: str = "CE",
 def _cells(spark: SparkSession, data_dir: str, second: str | None = "Label",
            batch_size: int = 32) -> DataFrame:
     scored = E.score_rows(_labelled(spark, data_dir), "CE", second, 5, 0.4)
-    return materialize(E.batch_cells(scored, batch_size))
+    digits = group_key_digits(load(spark, data_dir, "val_logits"), E.GROUP)
+    return materialize(E.batch_cells(scored, batch_size, digits=digits))
 
 
 def _plain_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from canopy.operators import ensemble as X
 from canopy.operators import evaluation as E
 from canopy.operators import history as H
+from canopy.operators.ordering import group_key_digits
 from canopy.session import materialize, new_work_dir
 from canopy.sources import sinks
 from canopy.sources.tables import load
@@ -140,7 +141,9 @@ def metrics_handler(rows_path: str, metrics_path: str, manifest: DataFrame):
                                       ["run_id"])
         touched = batch.select("run_id").distinct()
         rows = stored.join(touched, "run_id", "left_semi")
-        cells = materialize(E.batch_cells(E.score_rows(rows, "CE", "Label", 5, 0.4)))
+        digits = group_key_digits(rows, E.GROUP)
+        cells = materialize(E.batch_cells(E.score_rows(rows, "CE", "Label", 5, 0.4),
+                                          digits=digits))
         fresh = E.metrics_table(cells).select(*METRIC_COLUMNS).withColumn("version", F.lit(batch_id))
         sinks.append_newer(fresh, metrics_path, ["run_id", "fold", "epoch"], "version",
                            [*METRIC_COLUMNS, "version"], ["run_id"])
