@@ -65,11 +65,6 @@ def softmax(z, m=None) -> Column:
     return F.transform(z, lambda v: F.exp(v - m) / total)
 
 
-def log_softmax(z, lse) -> Column:
-    """``z[j] - logsumexp(z)`` for every element."""
-    return F.transform(col(z), lambda v: v - col(lse))
-
-
 def sigmoid(v: Column) -> Column:
     """Logistic function that does not overflow for large ``|v|``."""
     return F.when(v >= 0, F.lit(1.0) / (F.lit(1.0) + F.exp(-v))).otherwise(
@@ -80,15 +75,6 @@ def sigmoid_array(z) -> Column:
     return F.transform(col(z), sigmoid)
 
 
-def elementwise_mean(arrays: Column, width: int) -> Column:
-    """Not an aggregate: mean of a fixed-width array of arrays, per element."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.aggregate(arrays, F.lit(0.0), lambda acc, a: acc + F.get(a, i))
-        / F.size(arrays))
-
-
-# Tempered logarithm and exponential (bi-tempered logistic loss).
 def log_t(u: Column, t: float) -> Column:
     if t == 1.0:
         return F.log(u)

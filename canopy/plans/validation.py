@@ -70,11 +70,6 @@ def tempered_sigmoid(spark: SparkSession, data_dir: str, t: float = 1.2,
     return staged.select(*KEY, "x", F.get(F.col("_p"), 0).alias("p"))
 
 
-def _row_losses(labelled: DataFrame, loss) -> DataFrame:
-    ok = A.usable("logits", E.N_CLASSES)
-    return labelled.select(*KEY, "label", F.when(ok, loss).alias("loss"))
-
-
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows with ``_z`` (usable logits, else null) and its log-sum-exp."""
     rows = _labelled(spark, data_dir).withColumn(
