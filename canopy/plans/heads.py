@@ -57,19 +57,21 @@ def apply_head(spark: SparkSession, data_dir: str, run_id: str | None = None,
         .select("fmap_id", "image_id", "logits")
 
 
-def _key_stats(keys: DataFrame) -> tuple[int, int]:
-    """Number of checkpoint keys and their largest weight width, in one pass."""
-    row = keys.agg(F.count(F.lit(1)).alias("n"), F.max("dim").alias("dim")).first()
-    return row["n"], row["dim"] or 0
+def _key_stats(keys: DataFrame) -> dict[int, int]:
+    """Number of checkpoint keys per weight width (a handful of widths)."""
+    return {r["dim"]: r["n"] for r in keys.groupBy("dim").agg(F.count(F.lit(1)).alias("n"))
+            .collect()}
 
 
-def _chunks(spark: SparkSession, heads: DataFrame, keys: DataFrame, n: int, dim_hint: int):
-    """Split checkpoint keys into passes whose weights fit one broadcast."""
-    n_chunks = Hd.chunk_ids(n, dim_hint)
-    part = F.pmod(F.xxhash64(*CKPT), F.lit(n_chunks))
-    for i in range(n_chunks):
-        chunk_keys = keys.where(part == i)
-        yield heads.join(chunk_keys.select(*CKPT), list(CKPT), "left_semi")
+def _chunks(spark: SparkSession, heads: DataFrame, keys: DataFrame, widths: dict[int, int]):
+    """Split checkpoint keys into passes of one weight width whose weights
+    fit one broadcast; every key lands in exactly one pass."""
+    for dim, n in sorted(widths.items()):
+        n_chunks = Hd.chunk_ids(n, dim)
+        part = F.pmod(F.xxhash64(*CKPT), F.lit(n_chunks))
+        for i in range(n_chunks):
+            chunk_keys = keys.where((F.col("dim") == dim) & (part == i))
+            yield heads.join(chunk_keys.select(*CKPT), list(CKPT), "left_semi")
 
 
 def evaluate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +80,8 @@ def evaluate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = load(spark, data_dir, "head_weights").dropDuplicates([*CKPT, "class_id"])
     checkpoints = Hd.valid_checkpoints(weights)
     rows = labelled_fold_rows(spark, data_dir)
-    n_keys, dim = _key_stats(checkpoints)
     parts = []
-    for chunk in _chunks(spark, weights, checkpoints, n_keys, dim):
+    for chunk in _chunks(spark, weights, checkpoints, _key_stats(checkpoints)):
         keys, w, b = Hd.head_arrays(chunk, CKPT)
         if not keys:
             continue
@@ -118,7 +119,8 @@ def score_with_retained_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     heads = best_heads(spark, data_dir)
     keys = heads.groupBy(*CKPT).agg(F.max(F.size("weights")).alias("dim"))
-    n_heads, dim = _key_stats(keys)
+    widths = _key_stats(keys)
+    n_heads = sum(widths.values())
     lines = load(spark, data_dir, "test_manifest").select(
         "row_no", file_name("file").alias("image_id"))
     lines = lines.withColumn("image_id", F.when(F.col("image_id") != "", F.col("image_id")))
@@ -128,7 +130,7 @@ def score_with_retained_heads(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = rows.withColumn("prob", F.lit(None).cast("array<double>"))
     else:
         passes = []
-        for chunk in _chunks(spark, heads, keys, n_heads, dim):
+        for chunk in _chunks(spark, heads, keys, widths):
             _, w, b = Hd.head_arrays(chunk, CKPT)
             if len(w):
                 passes.append(Hd.mean_head_probabilities(rows, w, b, total=True))
