@@ -3,10 +3,11 @@ that SQL over the same tables, on clean and on odd data."""
 
 import pytest
 
-from canopy.plans import ensemble, heads, history, manifests, expected_sql, validation
+from canopy.plans import ensemble, expected_sql, heads, history, manifests, validation
+from canopy.streaming import jobs as streaming
 from compare import assert_same_rows
 
-MODULES = (manifests, validation, history, ensemble, heads)
+MODULES = (manifests, validation, history, ensemble, heads, streaming)
 
 
 def _job(name):
