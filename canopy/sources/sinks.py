@@ -115,3 +115,11 @@ def write_lines(df: DataFrame, text_col: str, order_col: str, path: str,
     # and one writer task streams them out in order.
     df.orderBy(order_col).select(text_col).coalesce(1) \
         .write.mode("errorifexists").text(path)
+
+
+def compact(spark: SparkSession, path: str, out_path: str, schema, key: Sequence[str],
+            order: str, columns: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the resolved view of the append-only table at ``path`` (one
+    latest row per key) to the new folder ``out_path``. The old table is
+    left in place; readers switch to the compacted copy."""
+    return write_new(read_latest(spark, path, schema, key, order, columns), out_path, partition_by)

@@ -95,3 +95,19 @@ def test_append_newer_is_idempotent(spark, tmp_path):
     assert again.where(F.col("row_no") == 1).count() == 1
     stored = spark.read.parquet(path)
     assert stored.count() == 3
+
+
+def test_compact_keeps_latest_rows(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    cols = ("row_no", "model_id", "fold", "view", "scored_at", "logits")
+    for hour, value in ((2, 1.0), (5, 2.0), (3, 9.0)):
+        batch = spark.createDataFrame([(1, "m", 0, 0, [value], _t(hour))], SCHEMA)
+        sinks.append_newer(batch, path, X.MEMBER_KEY, "scored_at", cols, ["model_id"])
+    stored = spark.read.parquet(path)
+    assert stored.count() == 2
+    schema = stored.select(*cols).schema
+    out = sinks.compact(spark, path, str(tmp_path / "compact"), schema, X.MEMBER_KEY,
+                        "scored_at", cols, ["model_id"])
+    rows = out.collect()
+    assert len(rows) == 1 and rows[0].logits == [2.0]
+    assert spark.read.parquet(path).count() == 2
