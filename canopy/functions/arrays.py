@@ -15,6 +15,7 @@ INF = float("inf")
 
 
 def col(c) -> Column:
+    """A column for a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -72,16 +73,19 @@ def sigmoid(v: Column) -> Column:
 
 
 def sigmoid_array(z) -> Column:
+    """Element-wise logistic of an array column."""
     return F.transform(col(z), sigmoid)
 
 
 def log_t(u: Column, t: float) -> Column:
+    """Tempered logarithm ``(u^(1-t) - 1) / (1-t)``; ``ln`` at ``t = 1``."""
     if t == 1.0:
         return F.log(u)
     return (F.pow(u, F.lit(1.0 - t)) - F.lit(1.0)) / F.lit(1.0 - t)
 
 
 def exp_t(u: Column, t: float) -> Column:
+    """Tempered exponential ``max(0, 1 + (1-t) u)^(1/(1-t))``; ``exp`` at ``t = 1``."""
     if t == 1.0:
         return F.exp(u)
     base = F.lit(1.0) + F.lit(1.0 - t) * u

@@ -57,11 +57,13 @@ def symmetric_cross_entropy(z, y, alpha: float = 1.0, beta: float = 1.0, lse=Non
 
 
 def one_hot(y, n_classes: int) -> Column:
+    """One-hot target array of ``n_classes`` doubles for label ``y``."""
     return F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)),
                        lambda j: F.when(j == col(y), F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 def check_temperatures(t1: float, t2: float) -> None:
+    """Reject temperatures the bi-tempered loss cannot use."""
     if not 0.0 <= t1 <= 1.0:
         raise ValueError("t1 must be in [0, 1]")
     if t2 <= 0.0:

@@ -26,6 +26,7 @@ def join_path(a, b) -> Column:
 
 
 def strip_space(c) -> Column:
+    """Text without leading and trailing white space."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
 
 

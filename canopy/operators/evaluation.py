@@ -129,6 +129,7 @@ def class_f1(conf: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:
 
 
 def macro_f1(per_class: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:
+    """Unweighted mean of per-class F1 and the number of classes per group."""
     return per_class.groupBy(*groups).agg(F.avg("f1").alias("macro_f1"),
                                           F.count(F.lit(1)).cast("int").alias("n_classes"))
 

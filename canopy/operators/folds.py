@@ -97,6 +97,7 @@ def split_sizes(folds: DataFrame, k: int = 5) -> DataFrame:
 
 
 def fold_class_counts(folds: DataFrame) -> DataFrame:
+    """Rows per fold and label, to show the folds are class-balanced."""
     return folds.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -41,6 +41,7 @@ def pool_expr(fmap="fmap", channels="channels", height="height", width="width")
 
 
 def pool_features(feature_maps: DataFrame) -> DataFrame:
+    """One row per feature map with its channel means as ``features``."""
     return feature_maps.select("fmap_id", "image_id", "backbone",
                                pool_expr().alias("features"))
 

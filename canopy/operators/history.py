@@ -85,6 +85,7 @@ def improving_epochs(hist: DataFrame) -> DataFrame:
 
 
 def checkpoint_name(fold, epoch):
+    """File name of a saved checkpoint: best_score_fold<f>_<epoch, 3 digits>.pth."""
     return F.format_string("best_score_fold%d_%03d.pth", fold, epoch)
 
 

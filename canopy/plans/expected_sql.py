@@ -10,6 +10,7 @@ SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
 def load_sql() -> dict[str, str]:
+    """Read every ``sql/<query>.sql`` file into a name-to-text mapping."""
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if name.endswith(".sql"):

@@ -26,6 +26,7 @@ def pool_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per image_id, the pooled features of its smallest fmap_id with non-null features."""
     return Hd.image_features(pool_features(spark, data_dir))
 
 

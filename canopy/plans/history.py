@@ -50,6 +50,7 @@ def retained_checkpoints(spark: SparkSession, data_dir: str, keep: int = 3) -> D
 
 
 def best_epoch_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and fold: the best checkpoint epoch, its val_f1 and log completeness."""
     return H.best_epoch_per_fold(history_table(spark, data_dir))
 
 

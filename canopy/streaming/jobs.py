@@ -50,6 +50,7 @@ def run_available(stream: DataFrame, handle, checkpoint: str) -> None:
 
 
 def history_handler(history_path: str):
+    """Micro-batch handler: parse log lines and append newer epochs to the history."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = H.parse_lines(batch).where(F.col("matched"))
         sinks.append_newer(parsed, history_path, H.HISTORY_KEY, "line_no",
@@ -80,6 +81,7 @@ ENSEMBLE_COLUMNS = ("row_no", "n_models", "scores", "class_id")
 def ensemble_handler(state_path: str, ensemble_path: str, test_lines: DataFrame):
     # has_logits sits before logits so that, among rows tied on scored_at,
     # the merge keeps the same row as the batch job.
+    """Micro-batch handler: update per-view state and the ensemble of touched lines."""
     current_columns = ("row_no", "model_id", "fold", "view", "scored_at", "has_logits", "logits",
                        "scores")
 
@@ -135,6 +137,7 @@ LABELLED_COLUMNS = ("run_id", "fold", "epoch", "image_id", "logits", "label")
 
 
 def metrics_handler(rows_path: str, metrics_path: str, manifest: DataFrame):
+    """Micro-batch handler: store new labelled rows and recompute touched runs' metrics."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = E.attach_labels(batch, manifest)
         stored = sinks.append_missing(labelled, rows_path, E.LOGIT_KEY, LABELLED_COLUMNS,
