@@ -73,8 +73,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 
     Jobs that run Python on executors (Arrow batch functions, stream state)
-    call this. It zips the installed package into the shared folder and adds
-    it with ``addPyFile``, as ``--py-files`` would.
+    call this. It zips the installed package into a temporary folder of the
+    driver's and adds it with ``addPyFile``, which sends it to the executors as
+    ``--py-files`` would.
     """
     import zipfile
 
@@ -82,9 +83,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_root(spark), "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "canopy.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="canopy-"), "canopy.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, dirs, files in os.walk(package_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
