@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import language, mixture, packing, page_text, quality, quality_rules, secrets, simhash, vector_search
+from canopy.llm import language, mixture, packing, page_text, quality, quality_rules, secrets, simhash, substring_dedup, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,8 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that the corpus repeats."""
+    return substring_dedup.remove_repeats(_table(spark, data_dir, "documents"))
