@@ -10,7 +10,8 @@ A search visits a tree's leaves from the least lower bound of their distance on
 and stops when no leaf can hold a better match. Stored distances to parents
 rule out leaves, and entries in them, before any distance to those is computed.
 Queries are handled together: in each step every open query takes its next
-leaf, and those at the same leaf share one matrix product.
+leaves, twice as many as before, and those at the same leaf share one matrix
+product.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def build(ids: np.ndarray, vectors: np.ndarray) -> Tree:
         for page in range(at, end, PAGE_ROWS):  # a full page splits into rings
             starts.append(page)
             leaf_of.append(route)
-    ends = np.append(starts[1:], len(points))
+    ends = np.array([*starts[1:], len(points)])
     route = routes[leaf_of]
     radius = to_route[order][ends - 1]
     top = route[_routes(route, max(1, int(np.sqrt(len(route)))))]
@@ -112,53 +113,57 @@ def search(tree: Tree, queries: np.ndarray, own: np.ndarray, top: int = TOP) ->
     length = (queries * queries).sum(axis=1) + tree.longest
     slack = 1e-6 * np.sqrt(length.max() + 1)
     to_top = _distances(points, tree.top)
-    # Bounds from stored distances alone, then exact ones where they may matter.
+    # Bounds from stored distances alone.
     bound = np.maximum(np.abs(to_top[:, tree.parent] - tree.to_parent) - tree.radius,
                        (to_top - tree.top_radius)[:, tree.parent])
-    to_leaf = np.full(bound.shape, np.nan)
     rows = np.full((n, top), -1)
     scores = np.full((n, top), -np.inf)
     reach = np.full(n, np.inf)
-    waiting = np.arange(n)
+    waiting, step = np.arange(n), 1
     while len(waiting):
-        leaf = bound[waiting].argmin(axis=1)
-        least = bound[waiting, leaf]
-        go = least <= reach[waiting] + slack
-        waiting, leaf = waiting[go], leaf[go]
-        new = np.isnan(to_leaf[waiting, leaf])
-        for page in np.unique(leaf):
-            here = leaf == page
-            first = waiting[here & new]
-            if len(first):  # measure the distance to the leaf, and queue it again
-                to_leaf[first, page] = _distances(points[first], tree.route[page:page + 1])[:, 0]
-                bound[first, page] = np.maximum(bound[first, page], to_leaf[first, page] - tree.radius[page])
-            ready = waiting[here]
-            ready = ready[bound[ready, page] <= reach[ready] + slack]
-            bound[waiting[here], page] = np.inf
+        leaves = np.argpartition(bound[waiting], min(step, bound.shape[1]) - 1, axis=1)[:, :step]
+        query, leaf = np.repeat(waiting, leaves.shape[1]), leaves.ravel()
+        go = bound[query, leaf] <= reach[query] + slack
+        order = np.argsort(leaf[go], kind="stable")
+        query, leaf = query[go][order], leaf[go][order]
+        pages, first = np.unique(leaf, return_index=True)
+        for page, ready in zip(pages, np.split(query, first[1:])):
+            to_leaf = _distances(points[ready], tree.route[page:page + 1])[:, 0]
+            bound[ready, page] = np.inf
+            near = to_leaf - tree.radius[page] <= reach[ready] + slack
+            ready, to_leaf = ready[near], to_leaf[near]
             if not len(ready):
                 continue
             start, end = tree.starts[page], tree.starts[page + 1]
             away = tree.to_route[start:end]
-            far = (to_leaf[ready, page] + reach[ready] + slack).max()
-            near = (to_leaf[ready, page] - reach[ready] - slack).min()
-            start, end = start + np.searchsorted(away, near), start + np.searchsorted(away, far, "right")
+            least, most = (to_leaf - reach[ready] - slack).min(), (to_leaf + reach[ready] + slack).max()
+            start, end = start + np.searchsorted(away, least), start + np.searchsorted(away, most, "right")
             found = queries[ready] @ tree.vectors[start:end].T
-            found[own[ready][:, None] == np.arange(start, end)] = -np.inf
+            itself = np.flatnonzero((own[ready] >= start) & (own[ready] < end))
+            found[itself, own[ready][itself] - start] = -np.inf
             _merge(rows, scores, ready, found, start, tree.ids, top)
             last = scores[ready, -1]
-            reach[ready] = np.where(np.isfinite(last), np.sqrt(np.maximum(length[ready] - 2 * last, 0)), np.inf)
-        waiting = waiting[np.isfinite(bound[waiting].min(axis=1))]
+            reach[ready] = np.sqrt(np.maximum(length[ready] - 2 * last, 0))
+        waiting = waiting[bound[waiting].min(axis=1) <= reach[waiting] + slack]
+        waiting = waiting[np.isfinite(bound[waiting]).any(axis=1)]
+        step = min(2 * step, bound.shape[1])
     return rows, scores
 
 
 def _merge(rows: np.ndarray, scores: np.ndarray, at: np.ndarray, found: np.ndarray, start: int, ids: np.ndarray, top: int) -> None:
-    better = (found >= scores[at, -1:]).any(axis=1)
-    at, found = at[better], found[better]
-    if not len(at):
+    row, column = np.nonzero(found >= scores[at, -1:])
+    if not len(row):
         return
-    number = np.broadcast_to(np.arange(start, start + found.shape[1]), found.shape)
-    all_scores = np.concatenate((scores[at], found), axis=1)
-    all_rows = np.where(np.isfinite(all_scores), np.concatenate((rows[at], number), axis=1), -1)
+    changed, row = np.unique(row, return_inverse=True)
+    at = at[changed]
+    # The new ones side by side, as many columns as the fullest row needs.
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    width = top + int(place.max()) + 1
+    all_scores, all_rows = np.full((len(at), width), -np.inf), np.full((len(at), width), -1)
+    all_scores[:, :top], all_rows[:, :top] = scores[at], rows[at]
+    all_scores[row, top + place] = found[changed[row], column]
+    all_rows[row, top + place] = start + column
+    all_rows[np.isneginf(all_scores)] = -1
     order = np.lexsort((ids[all_rows], -all_scores))[:, :top]
     rows[at], scores[at] = np.take_along_axis(all_rows, order, 1), np.take_along_axis(all_scores, order, 1)
 
