@@ -105,19 +105,33 @@ def _encoded(batch: pa.RecordBatch, column: int) -> list[bytes]:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An anchor a row. Input: key, text."""
+    """An anchor a row. Input: key, text.
+
+    Of anchors alike within a block only one keeps its bucket and counts twice,
+    which settles the others: they get buckets of their own that count twice as
+    well. So a passage found everywhere sends a row for each block to its task.
+    """
+    def block(found: list[tuple]) -> pa.RecordBatch:
+        probe, around, key, at = (np.concatenate(c) for c in zip(*found))
+        _, first, same, number = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
+        again = number[same] > 1
+        settled = again & (first[same] != np.arange(len(at)))
+        probe[settled] = around[settled] = _refine(key[settled].view(np.uint64), at[settled].view(np.uint64))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (probe.view(np.int64), around.view(np.int64), key, at, 1 + again.astype(np.int64))],
+                                          names=["probe", "around", "key", "at", "times"])
+
     for batch in batches:
         keys, found, size = batch.column(0).to_numpy(), [], 0
         for i, text in enumerate(_encoded(batch, 1)):
             if len(text) >= SPAN:
                 s = Suffixes(text)
-                found.append((s.probe.view(np.int64), s.around.view(np.int64), np.full(len(s.at), keys[i]), s.at))
+                found.append((s.probe, s.around, np.full(len(s.at), keys[i]), s.at))
                 size += len(s.at)
-            if found and (size > 200_000 or i == batch.num_rows - 1):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["probe", "around", "key", "at"])
+            if size > 500_000:
+                yield block(found)
                 found, size = [], 0
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["probe", "around", "key", "at"])
+            yield block(found)
 
 
 def _surrounding_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,12 +228,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    anchors = texts.select("key", "text").mapInArrow(_anchor_rows, "probe long, around long, key long, at long")
+    anchors = texts.select("key", "text").mapInArrow(_anchor_rows, "probe long, around long, key long, at long, times long")
     bucket = Window.partitionBy("probe")
     alike = Window.partitionBy("probe", "around")
-    counted = (anchors.withColumn("alike", F.count("*").over(alike))
+    counted = (anchors.withColumn("alike", F.sum("times").over(alike))
                .withColumn("first", F.row_number().over(alike.orderBy("key", "at")) == 1)
-               .withColumn("members", F.count("*").over(bucket)).withColumn("alone", F.count(F.when(F.col("alike") == 1, 1)).over(bucket))
+               .withColumn("members", F.sum("times").over(bucket)).withColumn("alone", F.count(F.when(F.col("alike") == 1, 1)).over(bucket))
                .where("members > 1"))
     mark = (F.when(F.col("alike") > 1, _COVERED).otherwise(0)
             + F.when((F.col("alone") > 0) & F.col("first"), _TESTED).otherwise(0))
