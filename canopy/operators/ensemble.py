@@ -17,9 +17,6 @@ from canopy.operators.ordering import rank_by_sort
 MEMBER_KEY = ("row_no", "model_id", "fold", "view")
 COPY_KEY = ("row_no", "model_id", "fold", "view", "scored_at")
 N_CLASSES = 5
-# A top-n of up to this many lines is taken with a bounded top-k and
-# broadcast back; larger n uses a full distributed sort.
-TOP_N_BROADCAST = 100_000
 
 
 def sigmoid_scores(logits) -> F.Column:
@@ -42,8 +39,10 @@ def current_member_rows(scores: DataFrame) -> DataFrame:
 
 
 def elementwise_avg(c: str, width: int):
-    """Aggregate: the element-wise mean of a fixed-width array column."""
-    return F.array(*[F.avg(F.get(F.col(c), j)) for j in range(width)])
+    """Aggregate: the element-wise mean of an array column of ``width`` elements.
+    A longer array is an error, since its other elements would be lost."""
+    fits = F.when(F.size(c) > width, F.raise_error(F.lit(f"more than {width} values in {c}"))).otherwise(F.col(c))
+    return F.array(*[F.avg(F.get(fits, j)) for j in range(width)])
 
 
 def average_views(current: DataFrame, width: int = N_CLASSES) -> DataFrame:
@@ -76,9 +75,9 @@ def ensemble_average(current: DataFrame, test_lines: DataFrame,
 def name_classes(df: DataFrame, class_names: DataFrame, id_col: str = "class_id",
                  out: str = "class_name") -> DataFrame:
     """Add the dictionary name of ``id_col``; unknown or null ids give null.
-    The dictionary has one row per class, so it is broadcast."""
+    """
     names = class_names.select(F.col("class_id").alias("_cid"), F.col("class_name").alias(out))
-    return df.join(F.broadcast(names), F.col(id_col) == F.col("_cid"), "left").drop("_cid")
+    return df.join(names, F.col(id_col) == F.col("_cid"), "left").drop("_cid")
 
 
 def flag_top_n(ensemble: DataFrame, n: int, class_id: int = 0) -> DataFrame:
@@ -92,12 +91,7 @@ def flag_top_n(ensemble: DataFrame, n: int, class_id: int = 0) -> DataFrame:
     scored = ensemble.select("row_no", F.get(F.col("scores"), class_id).alias("score"))
     rank_score = F.when(F.isnan("score"), F.lit(None)).otherwise(F.col("score"))
     order = [rank_score.desc_nulls_last(), F.col("row_no").asc()]
-    if n <= TOP_N_BROADCAST:
-        top = scored.orderBy(*order).limit(n).select("row_no", F.lit(1).alias("flag"))
-        return (scored.join(F.broadcast(top), "row_no", "left")
-                .select("row_no", "score", F.coalesce("flag", F.lit(0)).alias("flag")))
-    ranked = rank_by_sort(scored.withColumn("_s", rank_score),
-                          [F.col("_s").desc_nulls_last(), F.col("row_no").asc()], out="_rank")
+    ranked = rank_by_sort(scored, order, out="_rank")
     return ranked.select("row_no", "score",
                          F.when(F.col("_rank") < n, 1).otherwise(0).alias("flag"))
 

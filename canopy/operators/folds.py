@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.arrays import shuffle_key
-from canopy.operators.ordering import rank_by_hex_key, rank_by_number, top_rows
+from canopy.operators.ordering import rank_by_hex_key, rank_by_sort, top_rows
 
 
 def seeded_shuffle(rows: DataFrame, seed: int = 42, id_col: str = "row_no") -> DataFrame:
@@ -52,15 +52,12 @@ def stratified_folds(rows: DataFrame, order_col: str, k: int = 5,
     class uses ordered buckets, so a dominant class is not one task.
     """
     stats = rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"),
-                                        F.min(order_col).alias("first"),
-                                        F.max(order_col).alias("last")).collect()
+                                        F.min(order_col).alias("first")).collect()
     bounds = fold_bounds([(r[label_col], r["n"], r["first"]) for r in stats], k)
     table = rows.sparkSession.createDataFrame(
         [(label, ends) for label, ends in bounds.items()],
         f"{label_col} {rows.schema[label_col].dataType.simpleString()}, _ends array<bigint>")
-    span = (min(r["first"] for r in stats), max(r["last"] for r in stats))
-    ranked = rank_by_number(rows, [order_col], groups=[label_col], out="_class_rank",
-                            bounds=span)
+    ranked = rank_by_sort(rows, [order_col], groups=[label_col], out="_class_rank")
     return (ranked.join(F.broadcast(table), label_col)
             .withColumn("fold", F.size(F.filter("_ends", lambda e: e <= F.col("_class_rank")))
                         .cast("int"))
@@ -109,7 +106,7 @@ def assign_batches(folds: DataFrame, k: int = 5, train_batch: int = 12,
     ``batch_id = floor(rank / batch size)``; the last batch may be short.
     """
     split = fold_split(folds.select("row_no", "position", "fold"), k)
-    ranked = rank_by_number(split, ["position"], groups=["k", "split"], out="rank")
+    ranked = rank_by_sort(split, ["position"], groups=["k", "split"], out="rank")
     size = F.when(F.col("split") == "valid", F.lit(valid_batch)).otherwise(F.lit(train_batch))
     return ranked.select("k", "row_no", "split", "rank",
                          F.floor(F.col("rank") / size).cast("long").alias("batch_id"))

@@ -18,7 +18,7 @@ EPOCH_LINE = (
     r"^Fold ([0-9]+), Epoch ([0-9]+)/([0-9]+), lr: " + _NUM
     + r",tr loss: " + _LOSS + r", val loss: " + _LOSS
     + r",val_acc: " + _NUM + r", val_f1: " + _NUM + r",time: " + _NUM
-    + r"(?:, loss: (CE|Label|SCE|BTLL))?$"
+    + r"(?:, loss: (CE|Label|SCE|BTLL))?\z"
 )
 
 HISTORY_COLUMNS = ("run_id", "fold", "epoch", "epochs", "lr", "train_loss", "val_loss",
@@ -31,7 +31,7 @@ def _group(text, i):
 
 def _loss(text, i):
     g = _group(text, i)
-    return F.when(g == "nan", F.lit(None).cast("double")).otherwise(g.cast("double"))
+    return F.when(g == "nan", F.lit(None).cast("double")).otherwise(g.try_cast("double"))
 
 
 def parse_lines(logs: DataFrame) -> DataFrame:
@@ -40,22 +40,22 @@ def parse_lines(logs: DataFrame) -> DataFrame:
     One trailing carriage return is removed first. ``run_id`` is the name of
     the directory holding the file.
     """
-    text = F.regexp_replace(F.col("text"), "\r$", "")
+    text = F.regexp_replace(F.col("text"), r"\r\z", "")
     lines = logs.select("path", "line_no", text.alias("_text"))
     t = F.col("_text")
     return lines.select(
         "path", "line_no",
         F.regexp_extract("path", r"([^/]+)/[^/]*$", 1).alias("run_id"),
         t.rlike(EPOCH_LINE).alias("matched"),
-        _group(t, 1).cast("int").alias("fold"),
-        _group(t, 2).cast("int").alias("epoch"),
-        _group(t, 3).cast("int").alias("epochs"),
-        _group(t, 4).cast("double").alias("lr"),
+        _group(t, 1).try_cast("int").alias("fold"),
+        _group(t, 2).try_cast("int").alias("epoch"),
+        _group(t, 3).try_cast("int").alias("epochs"),
+        _group(t, 4).try_cast("double").alias("lr"),
         _loss(t, 5).alias("train_loss"),
         _loss(t, 6).alias("val_loss"),
-        _group(t, 7).cast("double").alias("val_acc"),
-        _group(t, 8).cast("double").alias("val_f1"),
-        _group(t, 9).cast("double").alias("seconds"),
+        _group(t, 7).try_cast("double").alias("val_acc"),
+        _group(t, 8).try_cast("double").alias("val_f1"),
+        _group(t, 9).try_cast("double").alias("seconds"),
         F.when(_group(t, 10) != "", _group(t, 10)).alias("loss_name"))
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.text import join_path, label_problem, parse_label
-from canopy.operators.ordering import rank_by_number
+from canopy.operators.ordering import rank_by_sort
 
 TRAIN_ROOT = "/data/train_images"
 DATA_ROOT = "/data"
@@ -74,12 +74,18 @@ def label_conflicts(manifest: DataFrame) -> DataFrame:
             .select("image_id", "labels", "n_lines", "first_row_no"))
 
 
+def test_image_path(root: str = DATA_ROOT) -> Column:
+    """Absolute path of a test line; null when its ``dir`` or ``file`` is, even
+    if ``file`` is absolute."""
+    return F.when(F.col("dir").isNotNull(),
+                  join_path(join_path(F.lit(root), F.col("dir")), F.col("file")))
+
+
 def resolve_test_manifest(test: DataFrame, root: str = DATA_ROOT) -> DataFrame:
     """Each test line with its absolute ``path`` and its ``position``, the
     0-based rank of row_no, which fixes the order of every submission."""
-    resolved = test.withColumn("path", join_path(join_path(F.lit(root), F.col("dir")),
-                                                 F.col("file")))
-    return rank_by_number(resolved, ["row_no"], out="position") \
+    resolved = test.withColumn("path", test_image_path(root))
+    return rank_by_sort(resolved, ["row_no"], out="position") \
         .select("row_no", "position", "dir", "file", "path")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.arrays import col
+from canopy.session import materialize
 
 # Rows aimed at per ordered bucket. Buckets of an MD5 key are its leading hex
 # digits, equally filled since MD5 is uniform; the digit count is chosen so
@@ -75,53 +76,25 @@ def rank_by_hex_key(df: DataFrame, key: str, tie: str, groups: Sequence[str] = (
                             bounded_buckets=16 ** digits <= MAX_BROADCAST_BUCKETS)
 
 
-def rank_by_number(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (),
-                   out: str = "position", n_buckets: int = 1024,
-                   bounds: tuple[int, int] | None = None) -> DataFrame:
-    """0-based rank by the integer column ``order[0]`` (then the rest of
-    ``order``) within ``groups``.
-
-    Buckets are equal-width ranges of ``order[0]`` between its minimum and
-    maximum, which spread evenly for line numbers and dense positions. Pass
-    ``bounds`` when they are known, to skip the min/max pass.
-    """
-    first = order[0]
-    if bounds is None:
-        row = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi")).first()
-        bounds = (row["lo"] or 0, row["hi"] or 0)
-    lo, hi = int(bounds[0]), int(bounds[1])
-    width = max(1, -(-(hi - lo + 1) // n_buckets))
-    bucket = F.floor((F.col(first) - F.lit(lo)) / F.lit(width)).cast("long")
-    return _rank_in_buckets(df, bucket, order, groups, out,
-                            bounded_buckets=n_buckets <= MAX_BROADCAST_BUCKETS)
-
-
 def top_rows(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows in ``order``: a bounded top-k, planned as
     TakeOrderedAndProject (each task keeps its own best ``n``)."""
     return df.orderBy(*order).limit(n)
 
 
-def rank_by_sort(df: DataFrame, order: Sequence[str], out: str = "position",
-                 n_partitions: int | None = None) -> DataFrame:
-    """0-based rank by any orderable columns ``order`` (unique together).
+def rank_by_sort(df: DataFrame, order: Sequence, groups: Sequence[str] = (),
+                 out: str = "position") -> DataFrame:
+    """0-based rank by any orderable columns ``order`` (unique together)
+    within ``groups``.
 
-    Rows are range-partitioned on ``order``, so partition ids follow the
-    order; counts per partition (one row per partition) become offsets and
-    rows are numbered within their partition. The range exchange appears
-    twice in the plan and is reused.
+    Rows are range-partitioned on ``groups`` and ``order`` by a sample of the
+    data, so partitions are of like size whatever the values, and written to
+    the checkpoint folder with their partition number. Counting and numbering
+    both read that copy: a second range partitioning would draw other bounds.
     """
-    n = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[col(c) for c in order]) \
-        .withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(counts.select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    within = Window.partitionBy("_part").orderBy(*[col(c) for c in order])
-    return ranged.join(offsets, "_part") \
-        .withColumn(out, F.col("_offset") + F.row_number().over(within) - F.lit(1)) \
-        .drop("_part", "_offset")
+    keys = [col(c) for c in (*groups, *order)]
+    ranged = materialize(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()))
+    return _rank_in_buckets(ranged, F.col("_part"), order, groups, out, bounded_buckets=True).drop("_part")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str,

@@ -62,7 +62,8 @@ def epoch_statistics(rows: DataFrame, theta: np.ndarray, train_loss: str | None,
     hold ``fold, label, features`` (non-null, width D). For each k, rows of
     other folds give the training parts (``n``, ``loss``, ``grad`` and, with
     ``curvature``, ``hess``) under ``train_loss``; rows of fold k give the
-    validation parts (``vn``, ``vloss``, ``conf``) under ``valid_loss``.
+    validation parts (``vn``, ``vloss``, ``conf``) under ``valid_loss``, and
+    the other rows the same head's training loss (``tn``, ``tloss``).
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -101,6 +102,12 @@ def epoch_statistics(rows: DataFrame, theta: np.ndarray, train_loss: str | None,
                                     h[b, :, a, :] = block.T
                             add(k, "hess", h.ravel())
                 if valid_loss is not None:
+                    sel = folds != k
+                    if sel.any():
+                        logp = _log_softmax(x[sel] @ th[k].T)
+                        q = targets(labels[sel], valid_loss, n_classes, eps)
+                        add(k, "tn", np.array([float(sel.sum())]))
+                        add(k, "tloss", np.array([-(q * logp).sum()]))
                     sel = folds == k
                     if sel.any():
                         xs, ys = x[sel], labels[sel]
@@ -132,7 +139,7 @@ def epoch_statistics(rows: DataFrame, theta: np.ndarray, train_loss: str | None,
 def collect_statistics(stats: DataFrame, n_folds: int, n_classes: int, width: int) -> dict:
     """Summed statistics as NumPy arrays per fold (model-sized, not data-sized)."""
     sizes = {"n": 1, "loss": 1, "grad": n_classes * width,
-             "hess": (n_classes * width) ** 2, "vn": 1, "vloss": 1,
+             "hess": (n_classes * width) ** 2, "vn": 1, "vloss": 1, "tn": 1, "tloss": 1,
              "conf": n_classes * n_classes}
     out = {k: {part: np.zeros(size) for part, size in sizes.items()} for k in range(n_folds)}
     table = stats.toPandas()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from canopy.operators import folds as Fo
 from canopy.operators import manifests as M
 from canopy.session import new_work_dir
+from canopy.sources import manifests as read
 from canopy.sources import sinks
 from canopy.sources.tables import load
 
@@ -22,22 +23,22 @@ def with_image_path(spark: SparkSession, data_dir: str, root: str = M.TRAIN_ROOT
 
 
 def ingest_train_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          root: str = M.TRAIN_ROOT) -> DataFrame:
-    """Validate labels, build image paths, write the typed manifest and the
+                          root: str = M.TRAIN_ROOT, csv: str | None = None) -> DataFrame:
+    """Read the labelled manifest (from ``csv``, if given), validate labels, build image paths, write the typed manifest and the
     quarantined lines with their reasons; return the typed manifest."""
     out_dir = out_dir or new_work_dir(spark, "ingest_train_manifest")
-    manifest = load(spark, data_dir, "train_manifest")
+    manifest = read.train_manifest(spark, data_dir, csv)
     sinks.write_new(M.quarantined_rows(manifest), os.path.join(out_dir, "quarantine"))
     return sinks.write_new(M.typed_manifest(manifest, root),
                                 os.path.join(out_dir, "manifest"))
 
 
 def ingest_test_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         root: str = M.DATA_ROOT) -> DataFrame:
-    """Resolve every test line to an absolute path, keep its line order as
+                         root: str = M.DATA_ROOT, csv: str | None = None) -> DataFrame:
+    """Read the test manifest (from ``csv``, if given), resolve every test line to an absolute path, keep its line order as
     ``position`` and write the resolved manifest."""
     out_dir = out_dir or new_work_dir(spark, "ingest_test_manifest")
-    resolved = M.resolve_test_manifest(load(spark, data_dir, "test_manifest"), root)
+    resolved = M.resolve_test_manifest(read.test_manifest(spark, data_dir, csv), root)
     return sinks.write_new(resolved, os.path.join(out_dir, "manifest"))
 
 

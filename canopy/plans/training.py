@@ -31,16 +31,20 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_head(spark: SparkSession, data_dir: str, reg: float = 1e-4,
-             max_iter: int = 100) -> DataFrame:
+             max_iter: int = 1000) -> DataFrame:
     """Minimise mean cross-entropy + (reg/2)|W|^2 over linear heads with
     MLlib's multinomial logistic regression (L-BFGS over distributed
-    gradient sums; features unscaled, bias unpenalised)."""
+    gradient sums; features unscaled, bias unpenalised). Returns a row for each
+    class, also for those that no label has. It is an error not to converge."""
     rows = training_rows(spark, data_dir).persist()
+    classes = {"ml_attr": {"type": "nominal", "name": "y", "num_vals": N_CLASSES}}
     train = rows.select(array_to_vector("features").alias("x"),
-                        F.col("label").cast("double").alias("y"))
+                        F.col("label").cast("double").alias("y", metadata=classes))
     model = LogisticRegression(featuresCol="x", labelCol="y", family="multinomial",
                                regParam=reg, elasticNetParam=0.0, standardization=False,
                                maxIter=max_iter, tol=1e-7).fit(train)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the head did not converge in {max_iter} iterations")
     w = model.coefficientMatrix.toArray()
     b = model.interceptVector.toArray()
     n_classes = w.shape[0]
@@ -68,7 +72,7 @@ def _epoch_records(fold_stats: dict, epoch: int, loss_name: str, train: dict,
     for k, s in fold_stats.items():
         vn = s["vn"][0]
         conf = s["conf"].reshape(N_CLASSES, N_CLASSES)
-        rows.append((k, epoch, loss_name, train[k]["train_loss"],
+        rows.append((k, epoch, loss_name, float(s["tloss"][0] / s["tn"][0]),
                      float(s["vloss"][0] / vn) if vn else None,
                      float(np.trace(conf) / vn) if vn else None,
                      T.macro_f1_from_confusion(conf), int(train[k]["n_train"]), int(vn),
@@ -100,10 +104,7 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
     if epochs < 1:
         raise ValueError("train for at least one epoch")
     out_dir = out_dir or new_work_dir(spark, "cross_validate_heads")
-    rows_path = os.path.join(out_dir, "rows")
-    if not sinks.table_exists(spark, rows_path):
-        sinks.write_new(labelled_fold_rows(spark, data_dir, k=k), rows_path)
-    rows = spark.read.parquet(rows_path)
+    rows = sinks.write_once(labelled_fold_rows(spark, data_dir, k=k), os.path.join(out_dir, "rows"))
     dim = len(rows.select("features").first()["features"])
     width = dim + 1
     epochs_path = os.path.join(out_dir, "epochs")
@@ -139,17 +140,17 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
         next_theta = theta.copy()
         for f in range(k):
             s = stats[f]
-            pending[f] = {"train_loss": float(s["loss"][0] / s["n"][0]), "n_train": int(s["n"][0])}
+            pending[f] = {"n_train": int(s["n"][0])}
             next_theta[f] = T.newton_step(theta[f], s, reg)
         theta = next_theta
 
     history = spark.read.schema(EPOCH_SCHEMA).parquet(epochs_path)
-    _write_retained(spark, history, out_dir, width, keep)
+    _write_retained(spark, history, rows, out_dir, width, keep)
     return history.select(*HISTORY_COLUMNS)
 
 
-def _write_retained(spark: SparkSession, history: DataFrame, out_dir: str, width: int,
-                    keep: int) -> None:
+def _write_retained(spark: SparkSession, history: DataFrame, rows: DataFrame, out_dir: str,
+                    width: int, keep: int) -> None:
     """Keep the heads of the last ``keep`` improving epochs per fold and the
     out-of-fold logits of each fold's best (latest improving) epoch, in
     folders named for the last trained epoch (a longer resumed run writes
@@ -173,8 +174,7 @@ def _write_retained(spark: SparkSession, history: DataFrame, out_dir: str, width
     theta = np.zeros((n_folds, N_CLASSES, width))
     for f, t in best.items():
         theta[f] = t
-    rows = spark.read.parquet(os.path.join(out_dir, "rows")) \
-        .where(F.col("fold").isin(list(best)))
+    rows = rows.where(F.col("fold").isin(list(best)))
     epochs = spark.createDataFrame(
         [(f, int(e)) for f, e in
          ((r["fold"], r["epoch"]) for r in retained.where(F.col("is_best")).collect())],

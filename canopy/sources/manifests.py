@@ -8,15 +8,30 @@ then position within the split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopy.operators.ordering import rank_by_sort
+from canopy.sources.tables import table_path
 
 TRAIN_CSV_SCHEMA = "image_id string, label string, source string"
 TEST_CSV_SCHEMA = "dir string, file string"
 
 
+def train_manifest(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:
+    """The labelled manifest from the CSV file or folder ``csv``, or else from
+    the table in ``data_dir``, with the declared columns."""
+    if csv:
+        return read_train_manifest_csv(spark, csv)
+    return spark.read.schema(f"row_no long, {TRAIN_CSV_SCHEMA}").parquet(table_path(data_dir, "train_manifest"))
+
+
+def test_manifest(spark: SparkSession, data_dir: str, csv: str | None = None) -> DataFrame:
+    """The test manifest, from ``csv`` or the table in ``data_dir``."""
+    if csv:
+        return read_test_manifest_csv(spark, csv)
+    return spark.read.schema(f"row_no long, {TEST_CSV_SCHEMA}").parquet(table_path(data_dir, "test_manifest"))
+
+
 def read_train_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     """The labelled manifest as text columns (labels are validated later),
     with ``row_no`` the 1-based line number after the header."""
@@ -32,8 +47,17 @@ def read_test_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _number_lines(rows: DataFrame) -> DataFrame:
+    """Add ``row_no`` by file name, then place in the file.
+
+    Lines are counted per split of a file, which gives the number of lines
+    before each split; within a split they are numbered in reading order.
+    """
     tagged = rows.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_seq"))
-    ranked = rank_by_sort(tagged, ["_file", "_block", "_seq"], out="_rank")
-    return ranked.withColumn("row_no", F.col("_rank") + 1).drop("_file", "_block", "_seq", "_rank")
+    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_seq"))
+    return (tagged.join(offsets, ["_file", "_block"]).withColumn("row_no", F.col("_before") + within)
+            .drop("_file", "_block", "_seq", "_before"))

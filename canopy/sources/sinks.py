@@ -40,6 +40,21 @@ def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """The table written under ``path`` by an earlier run, or else ``df``, written
+    there. Each attempt has a folder of its own and counts once it is complete,
+    so a run stopped while writing leaves nothing in the way of the next."""
+    spark, attempt = df.sparkSession, 0
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    while files.exists(path_of(f"{path}/{attempt}")):
+        if files.exists(path_of(f"{path}/{attempt}/_SUCCESS")):
+            return spark.read.parquet(f"{path}/{attempt}")
+        attempt += 1
+    return write_new(df, f"{path}/{attempt}")
+
+
 def read_latest(spark: SparkSession, path: str, schema, key: Sequence[str], order: str,
                 columns: Sequence[str]) -> DataFrame:
     """The resolved view of an append-only keyed table."""
@@ -111,9 +126,9 @@ def write_lines(df: DataFrame, text_col: str, order_col: str, path: str,
         first = [r[0] for r in missing.select(order_col).orderBy(order_col)
                  .limit(report_limit).collect()]
         raise NullLinesError(first, n_missing)
-    # A single file is the requested format: many tasks range-sort the rows
-    # and one writer task streams them out in order.
-    df.orderBy(order_col).select(text_col).coalesce(1) \
+    # A single file is the requested format. The writer's own partition is
+    # sorted, since merging sorted partitions promises no order.
+    df.select(order_col, text_col).repartition(1).sortWithinPartitions(order_col).select(text_col) \
         .write.mode("errorifexists").text(path)
 
 

@@ -50,13 +50,15 @@ def test_flag_top_n(spark):
     for n, expected in ((2, [0, 1, 1, 0, 0, 0]), (0, [0] * 6), (10, [1] * 6)):
         got = [r.flag for r in X.flag_top_n(df, n).orderBy("row_no").collect()]
         assert got == expected
-    old = X.TOP_N_BROADCAST
-    try:
-        X.TOP_N_BROADCAST = 1
-        got = [r.flag for r in X.flag_top_n(df, 2).orderBy("row_no").collect()]
-        assert got == [0, 1, 1, 0, 0, 0]
-    finally:
-        X.TOP_N_BROADCAST = old
+    many = spark.range(150_000).selectExpr("id as row_no", "array(cast(id % 1000 as double)) as scores")
+    flagged = X.flag_top_n(many, 120_000).where("flag = 1")
+    assert flagged.count() == 120_000 and flagged.agg({"score": "min"}).first()[0] == 200.0
+
+
+def test_more_classes_than_expected_are_an_error(spark):
+    rows = [(1, "a", 0, 0, [0.0] * 6, _t(1))]
+    with pytest.raises(Exception, match="more than 5 values"):
+        X.average_views(X.current_member_rows(spark.createDataFrame(rows, SCHEMA))).collect()
 
 
 def test_names_unknown_is_null(spark):

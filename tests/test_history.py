@@ -35,3 +35,10 @@ def test_improving_and_retained(spark):
     assert sorted(kept) == [2, 5, 6]
     assert kept[6].is_best and kept[6].keep_rank == 1 and not kept[5].is_best
     assert kept[6].name == "best_score_fold2_006.pth"
+
+
+def test_only_whole_lines_match(spark):
+    line = "Fold 0, Epoch 1/9, lr: 0.1,tr loss: 0.5, val loss: 0.4,val_acc: 0.8, val_f1: 0.7,time: 3"
+    texts = [line, line + "\r", line + "\r\r", line + "\n", "junk"]
+    logs = spark.createDataFrame([("runs/a_fold0/log.txt", i, t) for i, t in enumerate(texts)], "path string, line_no int, text string")
+    assert [r.matched for r in H.parse_lines(logs).orderBy("line_no").collect()] == [True, True, False, False, False]

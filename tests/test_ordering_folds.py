@@ -22,12 +22,12 @@ def test_seeded_shuffle_matches_sorting(spark, parts):
     assert got == {i: p for p, i in enumerate(order)}
 
 
-def test_rank_by_number_with_groups_and_gaps(spark):
+def test_rank_with_groups_and_gaps(spark):
     rows = [(g, v) for g in ("a", "b") for v in (3, 1000000, 7, 8, 2, 999, 10 ** 9)]
     rows += [("c", 5)]
     df = spark.createDataFrame(rows, "g string, v long").repartition(5)
     got = {(r.g, r.v): r.position for r in
-           O.rank_by_number(df, ["v"], groups=["g"], n_buckets=4).collect()}
+           O.rank_by_sort(df, ["v"], groups=["g"]).collect()}
     for g in ("a", "b", "c"):
         vals = sorted(v for gg, v in rows if gg == g)
         assert [got[(g, v)] for v in vals] == list(range(len(vals)))
@@ -36,7 +36,7 @@ def test_rank_by_number_with_groups_and_gaps(spark):
 def test_rank_by_sort_descending_with_nulls(spark):
     rows = [(1, 0.2), (2, 0.9), (3, None), (4, 0.5), (5, 0.5), (6, -1.0)]
     df = spark.createDataFrame(rows, "id long, s double")
-    ranked = O.rank_by_sort(df, [F.col("s").desc_nulls_last(), F.col("id").asc()], n_partitions=3)
+    ranked = O.rank_by_sort(df, [F.col("s").desc_nulls_last(), F.col("id").asc()])
     got = [r.id for r in ranked.orderBy("position").collect()]
     assert got == [2, 4, 5, 1, 6, 3]
 
