@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from canopy.llm.rows import annotate
 from canopy.llm.subword_model import SubwordModel, sample_labelled, softmax, train, training_rows
 
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2000
 UNKNOWN = "und"
 #: Share of wrong answers allowed among the answers that are accepted.
 ACCEPTED_ERROR = 0.01

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.llm.rows import broadcast_if_small
 from canopy.session import materialize
 
 WEIGHTS = (3, 1, 2)
@@ -97,7 +98,7 @@ def with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
     takes the document."""
     own = plan.select(F.col("source").alias("of"), "source_size", "target", F.col("copies").alias("certain"), "chance", "limit")
     more = F.when((F.col("chance") > 0) & (pareto_rank(F.col("draw"), F.col("chance")) <= F.col("limit")), 1).otherwise(0)
-    return (measured.join(own, F.col("source").eqNullSafe(F.col("of")))
+    return (measured.join(broadcast_if_small(own), F.col("source").eqNullSafe(F.col("of")))
             .withColumn("copies", (F.col("certain") + more).cast("long")).drop("of", "certain", "chance", "limit", "draw"))
 
 

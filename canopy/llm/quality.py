@@ -10,7 +10,7 @@ from canopy.llm.rows import annotate
 from canopy.llm.subword_model import SubwordModel, sample_labelled, train, training_rows
 
 #: Most labelled documents that training reads. More add little accuracy.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 2500
 
 _SCORE = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
 

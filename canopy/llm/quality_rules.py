@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canopy.llm.rows import annotate, words
+from canopy.llm.rows import annotate, broadcast_if_small, words
 from canopy.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -135,7 +135,7 @@ def judge(docs: DataFrame) -> DataFrame:
     made = annotate(docs, ["doc_id", "lang", "source"], ["text"], lambda texts: [list(c) for c in zip(*map(measure, texts))], _COUNTS)
     measured = materialize(made.select("row.*", *_COUNTS.names))
     found = group_limits(materialize(sketch(measured)))
-    own = found.select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"), *MEASURES)
+    own = broadcast_if_small(found.select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"), *MEASURES))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     within = [share(m) <= F.col(m) for m in MEASURES]
     return (measured.join(own, F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canopy.session import ship_package
+from canopy.session import materialize, ship_package
 
 #: Upper bound, in bytes, of the text that one call of a batch function sees,
 #: unless a single text is longer.
@@ -36,6 +36,17 @@ def text_slices(texts: list[str | None], limit: int = SLICE_BYTES) -> Iterator[t
         yield start, len(texts)
 
 
+def broadcast_if_small(df: DataFrame, most: int = 50_000) -> DataFrame:
+    """``df``, computed once, and broadcast in joins if it has at most ``most`` rows.
+
+    For narrow tables with a row for each group: then the other side of a join
+    stays where it is, however many of its rows are in one group. Larger ones
+    are joined by shuffling both sides.
+    """
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def annotate(df: DataFrame, keep: list[str], reads: list[str],
              function: Callable[..., list[list]], fields: T.StructType) -> DataFrame:
     """``keep`` packed as the struct ``row``, and the ``fields`` computed from ``reads``.

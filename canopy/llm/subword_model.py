@@ -178,13 +178,13 @@ def training_rows(df: DataFrame, text: str, label: str) -> list[tuple[object, np
             if batch.num_rows:
                 found = [bucket_counts(t) for t in batch.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([u.astype(np.int32).tobytes() for u, _ in found], pa.binary()),
+                    [batch.column(0), pa.array([u.astype(np.uint16).tobytes() for u, _ in found], pa.binary()),
                      pa.array([c.astype(np.float32).tobytes() for _, c in found], pa.binary())],
                     names=["label", "buckets", "counts"])
 
     rows = (df.select(F.col(label).alias("label"), F.col(text).alias("text"))
             .mapInArrow(run, f"label {kind}, buckets binary, counts binary").collect())
-    made = [(r["label"], np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["counts"], np.float32)) for r in rows]
+    made = [(r["label"], np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["counts"], np.float32)) for r in rows]
     return sorted(made, key=lambda r: (str(r[0]), len(r[1]), r[1].tobytes(), r[2].tobytes()))
 
 
