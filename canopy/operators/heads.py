@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,8 @@ N_CLASSES = 5
 # Upper bound on the head weights broadcast in one pass; more heads run in
 # several passes over the features.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Upper bound on the logits a task holds at once; more heads are scored in blocks.
+MAX_BLOCK_LOGITS = 4_000_000
 
 
 def pool_expr(fmap="fmap", channels="channels", height="height", width="width") -> F.Column:
@@ -132,16 +135,20 @@ def _softmax_rows(z: np.ndarray) -> np.ndarray:
 def _features_matrix(col: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of a list<double> Arrow column as an (n, dim) matrix, with a mask
     of the rows that are non-null and of length ``dim``."""
-    n = len(col)
-    lengths = np.array([0 if v is None else len(v) for v in col.to_pylist()]) if n else np.zeros(0)
-    mask = lengths == dim
-    x = np.zeros((n, dim))
+    mask = pc.fill_null(pc.equal(pc.list_value_length(col), dim), False).to_numpy(zero_copy_only=False)
+    x = np.zeros((len(col), dim))
     if mask.any():
         flat = col.filter(pa.array(mask)).flatten().to_numpy(zero_copy_only=False)
         x[mask] = flat.reshape(-1, dim)
     return x, mask
 
 
+def _head_blocks(heads: np.ndarray, n_rows: int, n_classes: int) -> list[np.ndarray]:
+    """``heads`` in blocks whose logits for ``n_rows`` rows stay within the bound."""
+    size = max(1, MAX_BLOCK_LOGITS // max(1, n_rows * n_classes))
+    return [heads[i:i + size] for i in range(0, len(heads), size)]
+
+
 def mean_head_probabilities(rows: DataFrame, w: np.ndarray, b: np.ndarray,
                             total: bool = False) -> DataFrame:
     """Add ``prob``: the mean over heads of ``softmax(W_h x + b_h)`` (the sum
@@ -157,10 +164,16 @@ def mean_head_probabilities(rows: DataFrame, w: np.ndarray, b: np.ndarray,
         wv, bv = bw.value
         for batch in batches:
             x, mask = _features_matrix(batch.column("features"), dim)
-            z = np.einsum("nd,hcd->nhc", x, wv) + bv[None, :, :]
-            prob = _softmax_rows(z).sum(axis=1) if total else _softmax_rows(z).mean(axis=1)
-            values = [list(p) if m else None for p, m in zip(prob, mask)]
-            yield batch.append_column("prob", pa.array(values, type=pa.list_(pa.float64())))
+            n_heads, n_classes = bv.shape
+            prob = np.zeros((len(x), n_classes))
+            for block in _head_blocks(np.arange(n_heads), len(x), n_classes):
+                z = np.einsum("nd,hcd->nhc", x, wv[block]) + bv[None, block, :]
+                prob += _softmax_rows(z).sum(axis=1)
+            if not total:
+                prob /= n_heads
+            offsets = pa.array(np.arange(len(x) + 1) * n_classes, pa.int32())
+            values = pa.ListArray.from_arrays(offsets, pa.array(prob.ravel()))
+            yield batch.append_column("prob", pc.if_else(pa.array(mask), values, pa.scalar(None, values.type)))
 
     return rows.mapInArrow(score, schema)
 
@@ -188,19 +201,17 @@ def head_cells(rows: DataFrame, w: np.ndarray, b: np.ndarray, head_folds: np.nda
             folds = batch.column("fold").to_numpy(zero_copy_only=False)
             labels = batch.column("label").to_numpy(zero_copy_only=False)
             for f in np.unique(folds[mask]):
-                heads = np.nonzero(hf == f)[0]
-                if heads.size == 0:
-                    continue
                 sel = mask & (folds == f)
                 xs, ys = x[sel], labels[sel].astype(np.int64)
-                z = np.einsum("nd,hcd->hnc", xs, wv[heads]) + bv[heads][:, None, :]
-                m = z.max(axis=-1, keepdims=True)
-                lse = (m + np.log(np.exp(z - m).sum(axis=-1, keepdims=True)))[..., 0]
-                ce = lse - np.take_along_axis(z, ys[None, :, None], axis=-1)[..., 0]
-                pred = z.argmax(axis=-1)
-                for i, h in enumerate(heads):
-                    np.add.at(counts[h], (ys, pred[i]), 1)
-                    np.add.at(losses[h], (ys, pred[i]), ce[i])
+                for heads in _head_blocks(np.nonzero(hf == f)[0], len(xs), n_classes):
+                    z = np.einsum("nd,hcd->hnc", xs, wv[heads]) + bv[heads][:, None, :]
+                    m = z.max(axis=-1, keepdims=True)
+                    lse = (m + np.log(np.exp(z - m).sum(axis=-1, keepdims=True)))[..., 0]
+                    ce = lse - np.take_along_axis(z, ys[None, :, None], axis=-1)[..., 0]
+                    pred = z.argmax(axis=-1)
+                    for i, h in enumerate(heads):
+                        np.add.at(counts[h], (ys, pred[i]), 1)
+                        np.add.at(losses[h], (ys, pred[i]), ce[i])
         h_idx, lab, prd = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays(
             [pa.array(h_idx, pa.int32()), pa.array(lab, pa.int32()), pa.array(prd, pa.int32()),

@@ -17,31 +17,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canopy.functions.losses import LOSS_NAMES
 from canopy.session import ship_package
 
 N_CLASSES = 5
+# Weight of the reverse term of SCE, and BTLL's first temperature (the second is 1).
+REVERSE = float(np.log(1e4))
+TEMPERATURE = 0.2
 STAT_SCHEMA = "k int, part string, idx int, value double"
 
 
-def targets(labels: np.ndarray, loss_name: str, n_classes: int, eps: float) -> np.ndarray:
-    """Target distribution per row: one-hot for CE, label smoothing with
-    ``eps / (C - 1)`` off the label for 'Label'."""
-    q = np.zeros((labels.size, n_classes))
-    if loss_name == "CE":
-        q[np.arange(labels.size), labels] = 1.0
-    elif loss_name == "Label":
-        q[:] = eps / (n_classes - 1)
-        q[np.arange(labels.size), labels] = 1.0 - eps
-    else:
-        raise ValueError(f"training supports CE and Label losses, not {loss_name!r}")
-    return q
-
-
 def _log_softmax(z: np.ndarray) -> np.ndarray:
     m = z.max(axis=1, keepdims=True)
     return z - (m + np.log(np.exp(z - m).sum(axis=1, keepdims=True)))
 
 
+def loss_and_slope(z: np.ndarray, labels: np.ndarray, name: str,
+                   eps: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row of logits: the loss called ``name``, its slope by each logit, and
+    the row's weight in the curvature, relative to cross-entropy.
+
+    CE, Label (smoothing with ``eps / (C - 1)`` off the label), SCE and BTLL are
+    the losses of ``canopy.functions.losses`` with their usual parameters.
+    """
+    n, n_classes = z.shape
+    logp = _log_softmax(z)
+    p = np.exp(logp)
+    hot = np.zeros((n, n_classes))
+    hot[np.arange(n), labels] = 1.0
+    of_label = p[np.arange(n), labels]
+    if name in ("CE", "Label"):
+        q = hot if name == "CE" else np.where(hot > 0, 1.0 - eps, eps / (n_classes - 1))
+        return -(q * logp).sum(axis=1), p - q, np.ones(n)
+    if name == "SCE":
+        others = np.maximum(p, 1e-7) * (1 - hot)
+        moving = np.where(p > 1e-7, others, 0.0)
+        loss = -(hot * logp).sum(axis=1) + REVERSE * others.sum(axis=1)
+        slope = p - hot + REVERSE * (moving - p * moving.sum(axis=1, keepdims=True))
+        return loss, slope, 1 + REVERSE * of_label
+    if name == "BTLL":
+        near, far = 1 - TEMPERATURE, 2 - TEMPERATURE
+        loss = (1 - of_label ** near) / near + ((p ** far).sum(axis=1) - 1) / far
+        pull = p ** far - hot * p ** near
+        return loss, pull - p * pull.sum(axis=1, keepdims=True), of_label ** near
+    raise ValueError(f"unknown loss {name!r}; expected one of {LOSS_NAMES}")
+
+
 def _batch_matrix(batch: pa.RecordBatch, dim: int):
     feats = batch.column("features")
     n = len(feats)
@@ -86,17 +107,17 @@ def epoch_statistics(rows: DataFrame, theta: np.ndarray, train_loss: str | None,
                     sel = folds != k
                     if sel.any():
                         xs, ys = x[sel], labels[sel]
-                        logp = _log_softmax(xs @ th[k].T)
-                        p = np.exp(logp)
-                        q = targets(ys, train_loss, n_classes, eps)
+                        z = xs @ th[k].T
+                        loss, slope, weight = loss_and_slope(z, ys, train_loss, eps)
                         add(k, "n", np.array([float(ys.size)]))
-                        add(k, "loss", np.array([-(q * logp).sum()]))
-                        add(k, "grad", ((p - q).T @ xs).ravel())
+                        add(k, "loss", np.array([loss.sum()]))
+                        add(k, "grad", (slope.T @ xs).ravel())
                         if curvature:
+                            p = np.exp(_log_softmax(z))
                             h = np.zeros((n_classes, width, n_classes, width))
                             for a in range(n_classes):
                                 for b in range(a, n_classes):
-                                    wab = p[:, a] * ((a == b) - p[:, b])
+                                    wab = weight * p[:, a] * ((a == b) - p[:, b])
                                     block = (xs * wab[:, None]).T @ xs
                                     h[a, :, b, :] = block
                                     h[b, :, a, :] = block.T
@@ -104,20 +125,18 @@ def epoch_statistics(rows: DataFrame, theta: np.ndarray, train_loss: str | None,
                 if valid_loss is not None:
                     sel = folds != k
                     if sel.any():
-                        logp = _log_softmax(x[sel] @ th[k].T)
-                        q = targets(labels[sel], valid_loss, n_classes, eps)
+                        loss, _, _ = loss_and_slope(x[sel] @ th[k].T, labels[sel], valid_loss, eps)
                         add(k, "tn", np.array([float(sel.sum())]))
-                        add(k, "tloss", np.array([-(q * logp).sum()]))
+                        add(k, "tloss", np.array([loss.sum()]))
                     sel = folds == k
                     if sel.any():
                         xs, ys = x[sel], labels[sel]
                         z = xs @ th[k].T
-                        logp = _log_softmax(z)
-                        q = targets(ys, valid_loss, n_classes, eps)
+                        loss, _, _ = loss_and_slope(z, ys, valid_loss, eps)
                         conf = np.zeros((n_classes, n_classes))
                         np.add.at(conf, (ys, z.argmax(axis=1)), 1.0)
                         add(k, "vn", np.array([float(ys.size)]))
-                        add(k, "vloss", np.array([-(q * logp).sum()]))
+                        add(k, "vloss", np.array([loss.sum()]))
                         add(k, "conf", conf.ravel())
         ks, parts, idxs, values = [], [], [], []
         for (k, part), v in acc.items():

@@ -80,7 +80,7 @@ def evaluate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     on its own fold's validation rows."""
     weights = load(spark, data_dir, "head_weights").dropDuplicates([*CKPT, "class_id"])
     checkpoints = Hd.valid_checkpoints(weights)
-    rows = labelled_fold_rows(spark, data_dir)
+    rows = materialize(labelled_fold_rows(spark, data_dir).select("fold", "label", "features"))
     parts = []
     for chunk in _chunks(spark, weights, checkpoints, _key_stats(checkpoints)):
         keys, w, b = Hd.head_arrays(chunk, CKPT)
@@ -125,8 +125,8 @@ def score_with_retained_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "test_manifest").select(
         "row_no", file_name("file").alias("image_id"))
     lines = lines.withColumn("image_id", F.when(F.col("image_id") != "", F.col("image_id")))
-    rows = lines.join(image_features(spark, data_dir).select("image_id", "features"),
-                      "image_id", "left")
+    rows = materialize(lines.join(image_features(spark, data_dir).select("image_id", "features"),
+                                  "image_id", "left"))
     if n_heads == 0:
         scored = rows.withColumn("prob", F.lit(None).cast("array<double>"))
     else:

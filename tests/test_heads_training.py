@@ -96,6 +96,32 @@ def test_epoch_statistics_match_numpy(spark):
         assert np.trace(stats[k]["conf"].reshape(5, 5)) == (pred == y[va]).sum()
 
 
+@pytest.mark.parametrize("name", ["CE", "Label", "SCE", "BTLL"])
+def test_training_losses_match_the_column_expressions(spark, name):
+    from canopy.functions.losses import loss_by_name
+
+    rng = np.random.default_rng(5)
+    z, y = rng.normal(size=(12, 5)) * 3, rng.integers(0, 5, 12)
+    loss, slope, weight = T.loss_and_slope(z, y, name, 0.4)
+    rows = spark.createDataFrame([(i, [float(v) for v in r], int(c)) for i, (r, c) in enumerate(zip(z, y))],
+                                 "i int, z array<double>, y int")
+    expected = [r[0] for r in rows.orderBy("i").select(loss_by_name(name, "z", "y", 5)).collect()]
+    assert loss == pytest.approx(expected, abs=1e-8)
+    assert (weight > 0).all()
+    for c in range(5):
+        step = np.eye(5)[c] * 1e-5
+        change = T.loss_and_slope(z + step, y, name, 0.4)[0] - T.loss_and_slope(z - step, y, name, 0.4)[0]
+        assert slope[:, c] == pytest.approx(change / 2e-5, abs=1e-6)
+
+
+def test_cross_validation_trains_with_robust_losses(spark, small, tmp_path):
+    rows = P.cross_validate_heads(spark, small, out_dir=str(tmp_path / "cv"), epochs=4, first="SCE",
+                                  second="BTLL", threshold=2).collect()
+    loss = {(r.fold, r.epoch): r.train_loss for r in rows}
+    assert {r.loss_name for r in rows} == {"SCE", "BTLL"}
+    assert all(loss[f, 1] < loss[f, 0] and loss[f, 3] < loss[f, 2] for f in range(5))
+
+
 def test_cross_validation_resumes(spark, small, tmp_path):
     out = str(tmp_path / "cv")
     part = P.cross_validate_heads(spark, small, out_dir=out, epochs=2).collect()
@@ -121,6 +147,7 @@ def test_head_passes_of_bounded_size_agree(spark, small, monkeypatch):
     one = _rows_by(PH.score_with_retained_heads(spark, small), ["row_no"])
     ev1 = _rows_by(PH.evaluate_checkpoints(spark, small), ["run_id", "fold", "epoch"])
     monkeypatch.setattr(Hd, "MAX_BROADCAST_BYTES", 1500)
+    monkeypatch.setattr(Hd, "MAX_BLOCK_LOGITS", 7)
     many = _rows_by(PH.score_with_retained_heads(spark, small), ["row_no"])
     ev2 = _rows_by(PH.evaluate_checkpoints(spark, small), ["run_id", "fold", "epoch"])
     assert one.keys() == many.keys() and ev1.keys() == ev2.keys()

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from canopy.functions import imaging as K
 from canopy.operators import images as I
@@ -62,6 +63,50 @@ def test_decode_gray_and_rgba():
     assert np.array_equal(K.decode_png(encode_png(rgba, 6, 1)), RGB)
 
 
+def _png(width, height, depth, color_type, interlace, lines, palette=b""):
+    """A PNG of lines that already have their filter byte."""
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    header = struct.pack(">IIBBBBB", width, height, depth, color_type, 0, 0, interlace)
+    return (K.PNG_SIGNATURE + chunk(b"IHDR", header) + (chunk(b"PLTE", palette) if palette else b"")
+            + chunk(b"IDAT", zlib.compress(b"".join(lines))) + chunk(b"IEND", b""))
+
+
+@pytest.mark.parametrize("depth", [1, 2, 4])
+def test_decode_few_bits_per_sample(depth):
+    values = RNG.integers(0, 2 ** depth, size=(3, 11), dtype=np.uint8)
+    lines = []
+    for row in values:
+        bits = "".join(f"{v:0{depth}b}" for v in row)
+        bits += "0" * (-len(bits) % 8)
+        lines.append(b"\0" + bytes(int(bits[i:i + 8], 2) for i in range(0, len(bits), 8)))
+    gray = K.decode_png(_png(11, 3, depth, 0, 0, lines))
+    assert np.array_equal(gray[:, :, 0], values * (255 // (2 ** depth - 1)))
+    palette = RNG.integers(0, 256, size=(2 ** depth, 3), dtype=np.uint8)
+    assert np.array_equal(K.decode_png(_png(11, 3, depth, 3, 0, lines, palette.tobytes())), palette[values])
+
+
+@pytest.mark.parametrize("shape", [(1, 1), (3, 2), (9, 13), (16, 5)])
+def test_decode_interlaced(shape):
+    image = RNG.integers(0, 256, size=(*shape, 3), dtype=np.uint8)
+    # The order in which an 8 x 8 tile of an interlaced image is sent.
+    order = ["16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777"]
+    lines = []
+    for number in "1234567":
+        for y in range(shape[0]):
+            row = [image[y, x].tobytes() for x in range(shape[1]) if order[y % 8][x % 8] == number]
+            if row:
+                lines.append(b"\0" + b"".join(row))
+    assert np.array_equal(K.decode_png(_png(shape[1], shape[0], 8, 2, 1, lines)), image)
+
+
+def test_decode_average_filter_and_mixed_lines():
+    # Worked by hand: each byte is the rest after half the sum of left and upper byte.
+    lines = [bytes([3, 10, 10, 10]), bytes([1, 1, 1, 1]), bytes([4, 5, 0, 0]), bytes([2, 1, 1, 1])]
+    got = K.decode_png(_png(3, 4, 8, 0, 0, lines))[:, :, 0]
+    assert got.tolist() == [[10, 15, 17], [1, 2, 3], [6, 6, 6], [7, 7, 7]]
+
+
 def test_decode_rejects_bad_bytes():
     good = encode_png(RGB, 2)
     assert K.decode_png(good[:-20]) is None
@@ -134,8 +179,33 @@ def test_augmentation_repeats(spark):
     a = I.augment(decoded, epoch=3, size=6).first()
     b = I.augment(decoded.repartition(3), epoch=3, size=6).first()
     assert (a.height, a.width, a.channels) == (6, 6, 3) and bytes(a.data) == bytes(b.data)
-    views = I.tta_views(decoded, size=6).collect()
-    assert sorted(v.view for v in views) == [0, 1, 2, 3]
+    views = {v.view: bytes(v.data) for v in I.tta_views(decoded, size=6).collect()}
+    assert sorted(views) == [0, 1, 2, 3]
+    for view, data in views.items():
+        draws = decoded.select(I.draw_column(42, "id", F.lit(view)).alias("d")).first().d
+        kernel = I.augment_kernel(6, "random" if view % 2 else "centre", cutout=True)
+        assert data == kernel(RGB, draws).tobytes()
+
+
+def test_statuses_without_pixels_agree_with_decoding(spark):
+    good = encode_png(RGB, 2)
+    files = spark.createDataFrame([("/d/a.png", good), ("/d/b.png", good[:30])], "path string, content binary")
+    inputs = spark.createDataFrame([("train", 1, "/d/a.png", 1), ("test", 2, "/d/b.png", None), ("test", 3, None, None)],
+                                   "split string, id long, path string, label int")
+    columns = ["split", "path", "status"]
+    assert sorted(map(str, I.image_statuses(inputs, files).collect())) == sorted(
+        map(str, I.decode_images(inputs, files).select(*columns).collect()))
+
+
+def test_crop_shift_rotation_and_cutout_by_pixel():
+    img = np.arange(9, dtype=np.uint8).reshape(3, 3, 1)
+    assert K.crop(img, 1, 0, 2, 2)[:, :, 0].tolist() == [[3, 4], [6, 7]]
+    # One column to the right; the edge is mirrored.
+    assert K.shift_scale_rotate(img, 1 / 3, 0, 1, 0)[:, :, 0].tolist() == [[1, 0, 1], [4, 3, 4], [7, 6, 7]]
+    turned = K.shift_scale_rotate(img, 0, 0, 1, 90)[:, :, 0].tolist()
+    assert turned in (np.rot90(img[:, :, 0]).tolist(), np.rot90(img[:, :, 0], -1).tolist())
+    holes = K.cutout(img + 1, np.array([0.0, 0.99, 0.0, 0.0]), holes=1, max_size=1)[:, :, 0]
+    assert holes.tolist() == [[1, 2, 0], [4, 5, 6], [7, 8, 9]]
 
 
 def test_extra_augmentation_step(spark):
