@@ -182,8 +182,9 @@ def top_matches(vectors: DataFrame) -> DataFrame:
     against all other rows. Rows repeated with the same id count as different
     rows. Rows without an id, and vectors that are null, empty or hold a null
     or non-finite number, take no part. Vectors match only those of the same
-    length. Blocks of queries meet every block of vectors once, and only the
-    best of each meeting are ranked together.
+    length. The queries of ``QUERY_EVERY`` blocks, which fill about one block,
+    go together: they meet every block of vectors once, and only the best of
+    each meeting are ranked together.
     """
     ship_package(vectors.sparkSession)
     whole = materialize(_whole(vectors))
@@ -207,25 +208,28 @@ def top_matches(vectors: DataFrame) -> DataFrame:
                 names=["width", "block", "tree", "queries"])
 
     blocks = materialize(numbered.mapInArrow(index, "width long, block long, tree binary, queries binary"))
-    asked = blocks.select("width", F.col("block").alias("asked"), "queries")
+    asked = (blocks.groupBy("width", F.floor(F.col("block") / QUERY_EVERY).alias("asked"))
+             .agg(F.collect_list(F.struct("block", "queries")).alias("queries")))
     meetings = blocks.select("width", "block", "tree").join(asked, "width").repartition("width", "block", "asked")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                width, block, tree, home, asked = (c[row].as_py() for c in batch.columns)
-                ids, queries, own = pickle.loads(asked)
+                width, block, tree, asked = (c[row].as_py() for c in batch.columns)
+                parts = [pickle.loads(a["queries"]) for a in asked]
+                ids, queries, own = map(np.concatenate, zip(*parts))
+                home = np.repeat([a["block"] for a in asked], [len(p[0]) for p in parts])
                 if not len(ids):
                     continue
                 tree = pickle.loads(tree)
-                rows, scores = search(tree, queries, own if block == home else np.full(len(own), -1))
+                rows, scores = search(tree, queries, np.where(home == block, own, -1))
                 query, place = np.nonzero(rows >= 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(query), home)), pa.array(own[query]), pa.array(ids[query]),
+                    [pa.array(home[query]), pa.array(own[query]), pa.array(ids[query]),
                      pa.array(tree.ids[rows[query, place]]), pa.array(scores[query, place].astype(np.int64)), pa.array(np.full(len(query), width))],
                     names=["home", "own", "query_id", "vec_id", "score", "width"])
 
-    best = meetings.select("width", "block", "tree", "asked", "queries").mapInArrow(
+    best = meetings.select("width", "block", "tree", "queries").mapInArrow(
         meet, "home long, own long, query_id long, vec_id long, score long, width long")
     order = Window.partitionBy("width", "home", "own").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP)
