@@ -44,11 +44,8 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def softmax_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinary softmax of every distinct logit row, shifted by its maximum."""
-    rows = _distinct_logits(spark, data_dir).where(A.usable("logits"))
-    scored = Pr.with_softmax(rows, "logits", "p")
-    return _distinct_logits(spark, data_dir).where(~A.usable("logits")) \
-        .select(*KEY, F.lit(None).cast("array<double>").alias("p")) \
-        .unionByName(scored.select(*KEY, "p"))
+    rows = _distinct_logits(spark, data_dir).withColumn("_z", F.when(A.usable("logits"), F.col("logits")))
+    return Pr.with_softmax(rows, "_z", "p").select(*KEY, "p")
 
 
 def tempered_softmax(spark: SparkSession, data_dir: str, t: float = 1.2,

@@ -24,11 +24,15 @@ from canopy.session import materialize, new_work_dir
 from canopy.sources import sinks
 from canopy.sources.tables import load
 
-# Output tables keyed by row_no are laid out in this many hash buckets, so an
-# upsert rewrites only the buckets its rows fall in.
+# Tables keyed by row_no are laid out in this many hash buckets, so that a
+# micro-batch reads and appends only in the buckets its rows fall in.
 ROW_BUCKETS = 64
 
 
+def row_bucket():
+    return F.pmod(F.xxhash64("row_no"), F.lit(ROW_BUCKETS))
+
+
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet``
@@ -83,18 +87,20 @@ def ensemble_handler(state_path: str, ensemble_path: str, test_lines: DataFrame)
     # the merge keeps the same row as the batch job.
     """Micro-batch handler: update per-view state and the ensemble of touched lines."""
     current_columns = ("row_no", "model_id", "fold", "view", "scored_at", "has_logits", "logits",
-                       "scores")
+                       "scores", "bucket")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         incoming = X.current_member_rows(batch) \
-            .withColumn("has_logits", F.col("logits").isNotNull()).select(*current_columns)
-        state = sinks.append_newer(incoming, state_path, X.MEMBER_KEY, "scored_at",
-                                   current_columns, ["model_id"])
+            .withColumn("has_logits", F.col("logits").isNotNull()) \
+            .withColumn("bucket", row_bucket()).select(*current_columns)
+        # As part of the key, the bucket lets the filter below reach the scan.
+        state = sinks.append_newer(incoming, state_path, [*X.MEMBER_KEY, "bucket"], "scored_at",
+                                   current_columns, ["bucket"])
         touched = batch.select("row_no").distinct()
-        rows = state.join(touched, "row_no", "left_semi")
+        buckets = [r[0] for r in touched.select(row_bucket()).distinct().collect()]
+        rows = state.where(F.col("bucket").isin(buckets)).join(touched, "row_no", "left_semi")
         lines = test_lines.join(touched, "row_no", "left_semi")
-        fresh = X.ensemble_average(rows, lines).withColumn(
-            "bucket", F.pmod(F.xxhash64("row_no"), F.lit(ROW_BUCKETS)))
+        fresh = X.ensemble_average(rows, lines).withColumn("bucket", row_bucket())
         sinks.append_newer(fresh.withColumn("version", F.lit(batch_id)), ensemble_path,
                            ["row_no"], "version", ["row_no", "version", "n_models", "scores",
                                                    "class_id", "bucket"], ["bucket"])
@@ -137,13 +143,14 @@ LABELLED_COLUMNS = ("run_id", "fold", "epoch", "image_id", "logits", "label")
 
 
 def metrics_handler(rows_path: str, metrics_path: str, manifest: DataFrame):
-    """Micro-batch handler: store new labelled rows and recompute touched runs' metrics."""
+    """Micro-batch handler: store new labelled rows and recompute the metrics of
+    the runs' folds and epochs that the batch touched."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = E.attach_labels(batch, manifest)
         stored = sinks.append_missing(labelled, rows_path, E.LOGIT_KEY, LABELLED_COLUMNS,
                                       ["run_id"])
-        touched = batch.select("run_id").distinct()
-        rows = stored.join(touched, "run_id", "left_semi")
+        touched = batch.select(*[F.col(c).alias(f"_{c}") for c in E.GROUP]).distinct()
+        rows = stored.join(touched, [stored[c].eqNullSafe(touched[f"_{c}"]) for c in E.GROUP], "left_semi")
         digits = group_key_digits(rows, E.GROUP)
         cells = materialize(E.batch_cells(E.score_rows(rows, "CE", "Label", 5, 0.4),
                                           digits=digits))
