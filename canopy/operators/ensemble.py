@@ -96,6 +96,35 @@ def flag_top_n(ensemble: DataFrame, n: int, class_id: int = 0) -> DataFrame:
                          F.when(F.col("_rank") < n, 1).otherwise(0).alias("flag"))
 
 
+def held_out_scores(val_logits: DataFrame, labels: DataFrame, width: int = N_CLASSES) -> DataFrame:
+    """Per labelled image, model and fold: the number of usable views and the
+    mean of their sigmoid scores. Rows equal in all key columns are copies."""
+    views = val_logits.dropDuplicates(["image_id", "model_id", "fold", "view"]).join(labels, "image_id")
+    scores = F.when(A.usable("logits", width), A.sigmoid_array("logits"))
+    return (views.withColumn("scores", scores).groupBy("image_id", "model_id", "fold", "label")
+            .agg(F.count("scores").alias("n_views"), elementwise_avg("scores", width).alias("scores")))
+
+
+def subset_predictions(scored: DataFrame, models: list[str], width: int = N_CLASSES) -> DataFrame:
+    """The class each set of ``models`` predicts for each image that all of
+    them scored: ``members, n_models, label, prediction``.
+
+    ``scored`` holds the ``image_id, model_id, fold, label, scores`` of usable
+    images. A model's scores are averaged over folds, a set's over its models."""
+    per_model = scored.groupBy("image_id", "label", "model_id").agg(elementwise_avg("scores", width).alias("scores"))
+    # At most one entry for each model, so the list stays as short as ``models``.
+    images = (per_model.groupBy("image_id", "label")
+              .agg(F.sort_array(F.collect_list(F.struct("model_id", "scores"))).alias("_models"))
+              .where(F.size("_models") == len(models)))
+    sets = F.explode(F.sequence(F.lit(1), F.lit(2 ** len(models) - 1)))
+    chosen = F.filter("_models", lambda _, i: F.expr("_set").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0)
+    totals = F.array(*[F.aggregate("_chosen", F.lit(0.0), lambda s, m: s + F.get(m["scores"], c))
+                       for c in range(width)])
+    return (images.withColumn("_set", sets).withColumn("_chosen", chosen)
+            .select(F.array_join("_chosen.model_id", "+").alias("members"), F.size("_chosen").alias("n_models"),
+                    "label", A.argmax(F.transform(totals, lambda v: v / F.size("_chosen"))).alias("prediction")))
+
+
 def member_agreement(current: DataFrame, ensemble: DataFrame, width: int = N_CLASSES) -> DataFrame:
     """Per test line, how many models' own averaged scores (views, then
     folds) pick the ensemble's class, and that share of the models."""

@@ -17,6 +17,7 @@ from canopy.functions import arrays as A
 from canopy.functions import losses as L
 from canopy.operators.manifests import image_labels, valid_rows
 from canopy.operators.ordering import rank_by_hex_key
+from canopy.session import materialize
 
 GROUP = ("run_id", "fold", "epoch")
 LOGIT_KEY = ("run_id", "fold", "epoch", "image_id")
@@ -169,6 +170,17 @@ def metrics_table(cells: DataFrame, groups: Sequence[str] = GROUP,
                     "n_correct"))
 
 
+def accuracy_and_f1(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``n_images, accuracy, macro_f1`` per group of ``label, prediction`` rows.
+    The rows are read once, to count each pair."""
+    cells = materialize(predictions.groupBy(*groups, "label", "prediction").agg(F.count(F.lit(1)).alias("n_rows")))
+    right = F.when(F.col("label") == F.col("prediction"), F.col("n_rows")).otherwise(0)
+    counts = cells.groupBy(*groups).agg(F.sum("n_rows").alias("n_images"),
+                                        (F.sum(right) / F.sum("n_rows")).alias("accuracy"))
+    f1 = macro_f1(class_f1(cells, groups), groups).drop("n_classes")
+    return counts.join(f1, list(groups))
+
+
 def last_epoch_rows(val_logits: DataFrame) -> DataFrame:
     """Rows of the greatest epoch of each (run_id, fold), repeats kept."""
     last = val_logits.groupBy("run_id", "fold").agg(F.max("epoch").alias("epoch"))

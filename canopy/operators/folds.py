@@ -98,14 +98,17 @@ def fold_class_counts(folds: DataFrame) -> DataFrame:
     return folds.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def assign_batches(folds: DataFrame, k: int = 5, train_batch: int = 12,
-                   valid_batch: int = 32) -> DataFrame:
+def assign_batches(folds: DataFrame, k: int = 5, train_batch: int = 12, valid_batch: int = 32,
+                   only: tuple[int, str] | None = None) -> DataFrame:
     """Consecutive fixed-size batches per fold and split, in position order.
 
     ``rank`` is the 0-based rank by position within (k, split) and
     ``batch_id = floor(rank / batch size)``; the last batch may be short.
+    ``only`` names one (k, split) to return instead of all.
     """
     split = fold_split(folds.select("row_no", "position", "fold"), k)
+    if only:
+        split = split.where((F.col("k") == only[0]) & (F.col("split") == only[1]))
     ranked = rank_by_sort(split, ["position"], groups=["k", "split"], out="rank")
     size = F.when(F.col("split") == "valid", F.lit(valid_batch)).otherwise(F.lit(train_batch))
     return ranked.select("k", "row_no", "split", "rank",

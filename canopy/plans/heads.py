@@ -30,15 +30,32 @@ def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Hd.image_features(pool_features(spark, data_dir))
 
 
-def labelled_fold_rows(spark: SparkSession, data_dir: str, seed: int = 42, k: int = 5) -> DataFrame:
+def map_values(spark: SparkSession, data_dir: str, size: int = 256) -> DataFrame:
+    """Per image_id, the values of its smallest fmap_id whose map is ``size`` finite numbers."""
+    maps = load(spark, data_dir, "feature_maps").where(A.usable("fmap", size))
+    return Hd.image_features(maps.select("fmap_id", "image_id", F.col("fmap").alias("features")))
+
+
+def test_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test line with the pooled features of the image it names, if any:
+    ``row_no, image_id, features``."""
+    lines = load(spark, data_dir, "test_manifest").select("row_no", file_name("file").alias("image_id"))
+    lines = lines.withColumn("image_id", F.when(F.col("image_id") != "", F.col("image_id")))
+    return lines.join(image_features(spark, data_dir).select("image_id", "features"), "image_id", "left")
+
+
+def labelled_fold_rows(spark: SparkSession, data_dir: str, seed: int = 42, k: int = 5,
+                       features: DataFrame | None = None) -> DataFrame:
     """Fold table rows (one per valid manifest line) whose image has an
-    agreed label and non-null pooled features: ``row_no, image_id, fold,
-    label, features``."""
+    agreed label and ``features`` (pooled ones by default): ``row_no,
+    image_id, fold, label, features``."""
     manifest = load(spark, data_dir, "train_manifest")
     valid = valid_rows(manifest)
     folds = Fo.assign_cv_folds(valid, seed, k)
     labelled = folds.join(image_labels(valid).select("image_id"), "image_id", "left_semi")
-    return labelled.join(image_features(spark, data_dir), "image_id") \
+    if features is None:
+        features = image_features(spark, data_dir)
+    return labelled.join(features, "image_id") \
         .select("row_no", "image_id", "fold", "label", "features")
 
 
@@ -122,11 +139,7 @@ def score_with_retained_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = heads.groupBy(*CKPT).agg(F.max(F.size("weights")).alias("dim"))
     widths = _key_stats(keys)
     n_heads = sum(widths.values())
-    lines = load(spark, data_dir, "test_manifest").select(
-        "row_no", file_name("file").alias("image_id"))
-    lines = lines.withColumn("image_id", F.when(F.col("image_id") != "", F.col("image_id")))
-    rows = materialize(lines.join(image_features(spark, data_dir).select("image_id", "features"),
-                                  "image_id", "left"))
+    rows = materialize(test_line_features(spark, data_dir))
     if n_heads == 0:
         scored = rows.withColumn("prob", F.lit(None).cast("array<double>"))
     else:

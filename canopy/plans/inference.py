@@ -17,6 +17,7 @@ from canopy.operators import images as I
 from canopy.operators.ensemble import name_classes
 from canopy.operators.manifests import resolve_test_manifest
 from canopy.plans.ensemble import write_submission
+from canopy.plans.images import decoded_images, readable_images
 from canopy.session import new_work_dir, ship_package
 from canopy.sources import sinks
 from canopy.sources.tables import load
@@ -27,17 +28,17 @@ def test_tensors(spark: SparkSession, data_dir: str, size: int = 512) -> DataFra
     inputs = I.test_inputs(load(spark, data_dir, "test_manifest"))
     decoded = I.decode_images(inputs, load(spark, data_dir, "image_files"))
     ok = decoded.where(F.col("status") == "ok")
-    return I.normalize(I.resize(ok, size, keep=("id",)), keep=("id",)).select("id", "values")
+    return I.normalize(ok, ("id",), I.resize_kernel(size)).select("id", "values")
 
 
 def score_images(tensors: DataFrame, make_predict_fn: Callable, n_outputs: int,
-                 size: int = 512, batch_size: int = 64) -> DataFrame:
+                 size: int = 512, batch_size: int = 64, channels: int = 3) -> DataFrame:
     """Add ``outputs``: the model's vector per image, run over Arrow batches
-    of ``batch_size`` tensors shaped (3, size, size). ``make_predict_fn`` is
+    of ``batch_size`` tensors shaped (channels, size, size). ``make_predict_fn`` is
     called once per Python worker and returns ``predict(batch) -> array``."""
     ship_package(tensors.sparkSession)
     model = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
-                              batch_size=batch_size, input_tensor_shapes=[[3, size, size]])
+                              batch_size=batch_size, input_tensor_shapes=[[channels, size, size]])
     return tensors.withColumn("outputs", model("values")).drop("values") \
         .withColumn("outputs", F.col("outputs").cast("array<double>"))
 
@@ -69,3 +70,16 @@ def infer_with_model(spark: SparkSession, data_dir: str, make_predict_fn: Callab
     rows = sinks.write_new(rows, os.path.join(out_dir, "named"))
     write_submission(rows, out_dir)
     return rows
+
+
+def score_gray_images(spark: SparkSession, data_dir: str, make_predict_fn: Callable,
+                      size: int = 512, batch_size: int = 64, out_dir: str | None = None) -> DataFrame:
+    """Sigmoid scores and class of every readable training and test image from
+    a model of one-channel tensors: ``split, id, scores, class_id, label``.
+    Rows without a readable image are listed in ``<out_dir>/left_out``."""
+    out_dir = out_dir or new_work_dir(spark, "score_gray_images")
+    ok = readable_images(decoded_images(spark, data_dir), out_dir)
+    tensors = I.normalize(ok, kernel=I.resize_kernel(size, gray=True)).drop("shape")
+    outputs = score_images(tensors, make_predict_fn, 5, size, batch_size, channels=1)
+    scored = outputs.withColumn("scores", F.when(A.usable("outputs"), A.sigmoid_array("outputs")))
+    return scored.select("split", "id", "scores", A.guarded_argmax("scores").alias("class_id"), "label")

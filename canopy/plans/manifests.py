@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.text import join_path, parse_label
 from canopy.operators import folds as Fo
 from canopy.operators import manifests as M
 from canopy.session import new_work_dir
@@ -42,6 +43,19 @@ def ingest_test_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
     return sinks.write_new(resolved, os.path.join(out_dir, "manifest"))
 
 
+def read_csv_manifests(spark: SparkSession, train_csv: str, test_csv: str, train_root: str = M.TRAIN_ROOT,
+                       data_root: str = M.DATA_ROOT, line_sep: str | None = None) -> DataFrame:
+    """Every record of both manifests' CSV files: ``split``, 0-based ``line``,
+    image ``path`` and ``label`` (null if not valid, and for test lines)."""
+    train = read.read_train_manifest_csv(spark, train_csv, line_sep)
+    test = read.read_test_manifest_csv(spark, test_csv, line_sep)
+    line = (F.col("row_no") - 1).alias("line")
+    return train.select(F.lit("train").alias("split"), line,
+                        join_path(F.lit(train_root), "image_id").alias("path"), parse_label("label").alias("label")) \
+        .unionByName(test.select(F.lit("test").alias("split"), line, M.test_image_path(data_root).alias("path"),
+                                 F.lit(None).cast("int").alias("label")))
+
+
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images whose valid manifest lines disagree on the label."""
     return M.label_conflicts(load(spark, data_dir, "train_manifest"))

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from canopy.functions import arrays as A
 from canopy.functions import losses as L
+from canopy.operators import evaluation as E
 from canopy.operators import training as T
-from canopy.operators.heads import image_features
-from canopy.operators.manifests import image_labels, valid_rows
-from canopy.plans.heads import labelled_fold_rows, pool_features
+from canopy.operators import wide_heads as Wh
+from canopy.operators.ensemble import name_classes
+from canopy.operators.heads import image_features, mean_head_probabilities
+from canopy.operators.manifests import image_labels, resolve_test_manifest, valid_rows
+from canopy.plans.ensemble import write_submission
+from canopy.plans.heads import labelled_fold_rows, map_values, pool_features, test_line_features
 from canopy.session import new_work_dir
 from canopy.sources import sinks
 from canopy.sources.tables import load
@@ -30,13 +34,11 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(feats, "image_id").select("image_id", "label", "features")
 
 
-def fit_head(spark: SparkSession, data_dir: str, reg: float = 1e-4,
-             max_iter: int = 1000) -> DataFrame:
-    """Minimise mean cross-entropy + (reg/2)|W|^2 over linear heads with
-    MLlib's multinomial logistic regression (L-BFGS over distributed
-    gradient sums; features unscaled, bias unpenalised). Returns a row for each
-    class, also for those that no label has. It is an error not to converge."""
-    rows = training_rows(spark, data_dir).persist()
+def fit_weights(rows: DataFrame, reg: float = 1e-4, max_iter: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise mean cross-entropy + (reg/2)|W|^2 over linear heads on
+    ``label, features`` with MLlib's multinomial logistic regression (L-BFGS
+    over distributed gradient sums; features unscaled, bias unpenalised).
+    It is an error not to converge."""
     classes = {"ml_attr": {"type": "nominal", "name": "y", "num_vals": N_CLASSES}}
     train = rows.select(array_to_vector("features").alias("x"),
                         F.col("label").cast("double").alias("y", metadata=classes))
@@ -45,8 +47,15 @@ def fit_head(spark: SparkSession, data_dir: str, reg: float = 1e-4,
                                maxIter=max_iter, tol=1e-7).fit(train)
     if model.summary.totalIterations >= max_iter:
         raise RuntimeError(f"the head did not converge in {max_iter} iterations")
-    w = model.coefficientMatrix.toArray()
-    b = model.interceptVector.toArray()
+    return model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+
+
+def fit_head(spark: SparkSession, data_dir: str, reg: float = 1e-4,
+             max_iter: int = 1000) -> DataFrame:
+    """One linear head on all labelled images, with its training loss and
+    accuracy. Returns a row for each class, also for those that no label has."""
+    rows = training_rows(spark, data_dir).persist()
+    w, b = fit_weights(rows, reg, max_iter)
     n_classes = w.shape[0]
     z = F.array(*[
         F.aggregate(F.zip_with(F.col("features"), F.array(*[F.lit(float(v)) for v in w[c]]),
@@ -182,3 +191,63 @@ def _write_retained(spark: SparkSession, history: DataFrame, rows: DataFrame, ou
     oof = T.head_logits(rows, theta).join(F.broadcast(epochs), "fold")
     sinks.write_new(oof.select("row_no", "image_id", "fold", "epoch", "label", "logits"),
                     os.path.join(out_dir, f"oof_after_epoch_{last}"))
+
+
+def _head_table(spark: SparkSession, heads: list[tuple], weights: np.ndarray, key: str) -> DataFrame:
+    """One row per head and class; each of ``heads`` holds the values of ``key``."""
+    return spark.createDataFrame(
+        [(*head, c, [float(v) for v in row[:-1]], float(row[-1]))
+         for head, rows in zip(heads, weights) for c, row in enumerate(rows)],
+        f"{key}, class_id int, weights array<double>, bias double")
+
+
+def train_and_submit(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5,
+                     reg: float = 1e-4) -> DataFrame:
+    """Fit one head per fold on the other folds' images, average their
+    probabilities on every test line, and write the submission.
+
+    Writes, under ``out_dir``, the training rows, the ``heads``, the ``named``
+    lines that are returned, and the submission, or the report of the lines
+    that have no class name."""
+    out_dir = out_dir or new_work_dir(spark, "train_and_submit")
+    rows = sinks.write_new(labelled_fold_rows(spark, data_dir, k=k), os.path.join(out_dir, "rows")).persist()
+    fitted = [fit_weights(rows.where(F.col("fold") != f), reg) for f in range(k)]
+    rows.unpersist()
+    w, b = (np.stack(part) for part in zip(*fitted))
+    sinks.write_new(_head_table(spark, [(f,) for f in range(k)], np.dstack([w, b]), "fold int"),
+                    os.path.join(out_dir, "heads"))
+    scored = mean_head_probabilities(test_line_features(spark, data_dir), w, b) \
+        .select("row_no", "prob", A.guarded_argmax("prob").alias("class_id"))
+    lines = resolve_test_manifest(load(spark, data_dir, "test_manifest")).select("row_no", "position")
+    named = name_classes(lines.join(scored, "row_no"), load(spark, data_dir, "class_names")) \
+        .select("row_no", "position", "prob", "class_id", "class_name")
+    named = sinks.write_new(named, os.path.join(out_dir, "named"))
+    write_submission(named, out_dir)
+    return named
+
+
+def compare_training_losses(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5,
+                            losses: tuple[str, ...] = ("CE", "Label", "SCE", "BTLL"),
+                            epochs: int = 60) -> DataFrame:
+    """Cross-validate a head on 1,792 features under each loss.
+
+    All heads train together, one scan of the rows per epoch. The features are
+    the 256 values of an image's map at seven thresholds. Writes, under
+    ``out_dir``, the ``rows``, the ``heads`` and the ``held_out`` logits, from
+    which accuracy and macro-F1 are computed."""
+    out_dir = out_dir or new_work_dir(spark, "compare_training_losses")
+    rows = labelled_fold_rows(spark, data_dir, k=k, features=map_values(spark, data_dir))
+    rows = sinks.write_new(rows, os.path.join(out_dir, "rows"))
+    heads = [(name, fold) for name in losses for fold in range(k)]
+    widen = Wh.stepped_features()
+    theta, n_train, train_loss = Wh.train_heads(rows, heads, 1792, widen, epochs)
+    key = "loss_name string, fold int"
+    sinks.write_new(_head_table(spark, heads, theta, key), os.path.join(out_dir, "heads"))
+    held_out = sinks.write_new(Wh.held_out_logits(rows, heads, theta, widen), os.path.join(out_dir, "held_out"))
+    metrics = E.accuracy_and_f1(held_out.withColumn("prediction", A.argmax("logits")), ["loss_name", "fold"])
+    trained = spark.createDataFrame(
+        [(*head, int(n), float(loss) if n else None) for head, n, loss in zip(heads, n_train, train_loss)],
+        f"{key}, n_train long, train_loss double")
+    return trained.join(metrics, ["loss_name", "fold"], "left").select(
+        "loss_name", "fold", "n_train", F.coalesce("n_images", F.lit(0)).alias("n_valid"), "train_loss",
+        F.col("accuracy").alias("val_acc"), F.col("macro_f1").alias("val_f1"))

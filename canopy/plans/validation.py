@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from canopy.functions import arrays as A
 from canopy.functions import losses as L
+from canopy.operators import ensemble as X
 from canopy.operators import evaluation as E
 from canopy.operators import probabilities as Pr
+from canopy.operators.manifests import image_labels, valid_rows
 from canopy.operators.ordering import group_key_digits
 from canopy.session import materialize, new_work_dir
 from canopy.sources import sinks
@@ -210,3 +212,33 @@ def oof_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = labelled.groupBy("run_id").agg(F.countDistinct("fold").cast("int").alias("n_folds"))
     return table.join(folds, "run_id").select("run_id", "n_rows", "n_skipped", "n_folds",
                                               "accuracy", "macro_f1")
+
+
+def _held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = image_labels(valid_rows(load(spark, data_dir, "train_manifest")))
+    return X.held_out_scores(load(spark, data_dir, "member_val_logits"), labels)
+
+
+def member_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and macro-F1 of each ensemble member and fold on the labelled
+    images that the fold held out."""
+    key = ["model_id", "fold"]
+    scored = materialize(_held_out_scores(spark, data_dir)
+                         .select(*key, "label", F.when(F.col("n_views") > 0, A.argmax("scores")).alias("prediction")))
+    skipped = scored.groupBy(*key).agg(F.count_if(F.col("prediction").isNull()).alias("n_skipped"))
+    metrics = E.accuracy_and_f1(scored.where(F.col("prediction").isNotNull()), key)
+    return skipped.join(metrics, key, "left").select(
+        *key, F.coalesce("n_images", F.lit(0)).alias("n_images"), "n_skipped", "accuracy", "macro_f1")
+
+
+def ensemble_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and macro-F1 of the average of every set of ensemble members,
+    over the labelled images that all members scored."""
+    members = load(spark, data_dir, "member_val_logits").select("model_id").distinct()
+    models = sorted((r[0] for r in members.collect()), key=str.encode)
+    sets = [[m for i, m in enumerate(models) if chosen >> i & 1] for chosen in range(1, 2 ** len(models))]
+    table = spark.createDataFrame([("+".join(s), len(s)) for s in sets], "members string, n_models int")
+    usable = _held_out_scores(spark, data_dir).where(F.col("n_views") > 0)
+    metrics = E.accuracy_and_f1(X.subset_predictions(usable, models), ["members"])
+    return table.join(metrics, "members", "left").select(
+        "members", "n_models", F.coalesce("n_images", F.lit(0)).alias("n_images"), "accuracy", "macro_f1")

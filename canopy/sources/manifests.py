@@ -8,8 +8,9 @@ then position within the split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canopy.sources.tables import table_path
 
@@ -32,22 +33,44 @@ def test_manifest(spark: SparkSession, data_dir: str, csv: str | None = None) ->
     return spark.read.schema(f"row_no long, {TEST_CSV_SCHEMA}").parquet(table_path(data_dir, "test_manifest"))
 
 
-def read_train_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The labelled manifest as text columns (labels are validated later),
-    with ``row_no`` the 1-based line number after the header."""
-    rows = spark.read.option("header", True).schema(TRAIN_CSV_SCHEMA).csv(path)
-    return _number_lines(rows).select("row_no", "image_id", "label", "source")
+def _csv(spark: SparkSession, header: bool, line_sep: str | None):
+    """A reader that keeps each cell as written: quotes are doubled inside
+    quoted cells, which may also hold commas and line breaks."""
+    reader = spark.read.option("header", header).option("multiLine", True).option("escape", '"')
+    return reader.option("lineSep", line_sep) if line_sep else reader
 
 
-def read_test_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_train_manifest_csv(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """The labelled manifest as text columns (labels are validated later),
+    with ``row_no`` the 1-based number of the record after the header.
+
+    Columns are found by the name in the header, which all files must share;
+    ``source`` may be absent. Empty cells are null. Name the files' ``line_sep``
+    if the first cells may hold another kind of line break."""
+    found = _csv(spark, True, line_sep).csv(path).columns
+    lacking = {"image_id", "label"} - set(found)
+    if lacking:
+        raise ValueError(f"no column {' or '.join(sorted(lacking))} in the header of {path}")
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in found])
+    rows = _number_lines(_csv(spark, True, line_sep).option("enforceSchema", False).schema(schema).csv(path))
+    source = _cell("source") if "source" in found else F.lit(None).cast("string").alias("source")
+    return rows.select("row_no", _cell("image_id"), _cell("label"), source)
+
+
+def read_test_manifest_csv(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """The headerless test manifest: column 0 a directory, column 1 a file
-    name, and ``row_no`` the 1-based line number in file order."""
-    rows = spark.read.option("header", False).schema(TEST_CSV_SCHEMA).csv(path)
-    return _number_lines(rows).select("row_no", "dir", "file")
+    name, and ``row_no`` the 1-based number of the record in file order."""
+    rows = _number_lines(_csv(spark, False, line_sep).schema(TEST_CSV_SCHEMA).csv(path))
+    return rows.select("row_no", _cell("dir"), _cell("file"))
+
+
+def _cell(name: str) -> Column:
+    return F.when(F.col(name) != "", F.col(name)).alias(name)
 
 
 def _number_lines(rows: DataFrame) -> DataFrame:
-    """Add ``row_no`` by file name, then place in the file.
+    """Add ``row_no`` by file, then place in the file. Files go by the number
+    that Spark gives the parts of a table, if any, then by name.
 
     Lines are counted per split of a file, which gives the number of lines
     before each split; within a split they are numbered in reading order.
@@ -56,7 +79,8 @@ def _number_lines(rows: DataFrame) -> DataFrame:
                          F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_seq"))
     splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.expr(r"try_cast(regexp_extract(_file, '/part-([0-9]+)[^/]*$', 1) AS long)")
+    before = Window.orderBy(part, "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_seq"))
     return (tagged.join(offsets, ["_file", "_block"]).withColumn("row_no", F.col("_before") + within)

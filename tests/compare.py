@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ("train_manifest", "test_manifest", "image_files", "feature_maps", "train_logs",
-          "head_weights", "val_logits", "member_scores", "class_names", "embeddings")
+          "head_weights", "val_logits", "member_scores", "member_val_logits", "class_names", "embeddings")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
