@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import heads as Hd
 from canopy.operators import training as T
+from canopy.operators import wide_heads as W
 from canopy.plans import training as P
 
 
@@ -181,3 +182,45 @@ def test_out_of_fold_logits_reproduce_the_best_epoch(spark, medium, tmp_path):
         assert h.n_valid == len(rows)
         assert (preds == labels).mean() == h.val_acc
         assert T.macro_f1_from_confusion(conf) == h.val_f1
+
+
+def test_wide_heads_sum_slopes_over_tasks(spark):
+    rng = np.random.default_rng(3)
+    x, y, fold = rng.random((90, 4)), rng.integers(0, 5, 90), np.arange(90) % 3
+    rows = spark.createDataFrame(
+        [(int(f), int(c), [float(v) for v in r]) for f, c, r in zip(fold, y, x)],
+        "fold int, label int, features array<double>").repartition(5)
+    widen = W.stepped_features(2, 0.5)
+    wide = np.hstack([x, np.maximum(0, x - 0.5), np.ones((90, 1))])
+    heads = [("CE", 0), ("SCE", 1), ("BTLL", 2)]
+    theta = rng.normal(size=(3, 5, 9))
+    n, loss, slope = W.loss_sums(rows, heads, theta, widen, 0.4)
+    for h, (name, held_out) in enumerate(heads):
+        train = fold != held_out
+        each, pull, _ = T.loss_and_slope(wide[train] @ theta[h].T, y[train], name, 0.4)
+        assert n[h] == train.sum() and np.isclose(loss[h], each.sum())
+        assert np.allclose(slope[h], pull.T @ wide[train])
+
+
+def test_losses_compared_on_held_out_images(spark, small, tmp_path):
+    out = str(tmp_path / "losses")
+    got = P.compare_training_losses(spark, small, out, losses=("CE", "BTLL"), epochs=8).collect()
+    assert len(got) == 10
+    held_out = spark.read.parquet(f"{out}/held_out").toPandas()
+    for r in got:
+        mine = held_out[(held_out.loss_name == r.loss_name) & (held_out.fold == r.fold)]
+        assert len(mine) == r.n_valid and r.train_loss < {"CE": 1.6094, "BTLL": 0.5028}[r.loss_name]
+        right = [int(np.argmax(z)) == c for z, c in zip(mine.logits, mine.label)]
+        assert not right or np.isclose(np.mean(right), r.val_acc)
+
+
+def test_heads_of_all_folds_score_test_lines(spark, small, tmp_path):
+    out = str(tmp_path / "submit")
+    lines = P.train_and_submit(spark, small, out).toPandas()
+    assert sorted(lines.position) == list(range(len(lines)))
+    heads = spark.read.parquet(f"{out}/heads").toPandas()
+    assert sorted(zip(heads.fold, heads.class_id)) == [(f, c) for f in range(5) for c in range(5)]
+    scored = lines[lines.prob.notna()]
+    assert len(scored) and all(abs(sum(p) - 1) < 1e-9 for p in scored.prob)
+    assert (scored.class_id == [int(np.argmax(p)) for p in scored.prob]).all()
+    assert lines[lines.prob.isna()].class_name.isna().all()

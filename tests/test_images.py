@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions import imaging as K
 from canopy.operators import images as I
+from canopy.plans import images, inference
 
 
 def encode_png(pixels: np.ndarray, color_type: int, filter_type: int = 0) -> bytes:
@@ -219,3 +220,45 @@ def test_extra_augmentation_step(spark):
     a = np.frombuffer(bytes(plain.data), np.uint8)
     b = np.frombuffer(bytes(inverted.data), np.uint8)
     assert np.array_equal(255 - a, b)
+
+
+def test_training_batches_keep_rows_and_change_values(spark, small, tmp_path):
+    first = images.training_batches(spark, small, size=8, out_dir=str(tmp_path / "a"))
+    later = images.training_batches(spark, small, epoch=1, size=8, out_dir=str(tmp_path / "b"))
+    a, b = ({r.id: r for r in df.collect()} for df in (first, later))
+    assert a and {i: (r.rank, r.batch_id, r.label) for i, r in a.items()} == {
+        i: (r.rank, r.batch_id, r.label) for i, r in b.items()}
+    assert all(r.batch_id == r["rank"] // 12 and r.shape == [3, 8, 8] for r in a.values())
+    assert any(a[i]["values"] != b[i]["values"] for i in a)
+    batches = spark.read.parquet(str(tmp_path / "a/batches")).count()
+    assert batches == len(a) + spark.read.parquet(str(tmp_path / "a/left_out")).count()
+
+
+def test_draws_are_named(spark):
+    row = spark.range(7, 8).select(I.draw_column(42, "id", F.lit(0)).alias("d")).first()
+    assert round(dict(zip(I.DRAW_NAMES, row.d))["hflip"], 6) == 0.147680
+
+
+def test_gray_scores_by_value(spark, tmp_path):
+    # A made-up image, dark on the left and bright on the right.
+    half = np.zeros((4, 4, 3), np.uint8)
+    half[:, 2:] = 255
+    spark.createDataFrame([(1, "a.png", "3", None), (2, "b.png", "3", None)],
+                          "row_no long, image_id string, label string, source string") \
+        .write.parquet(str(tmp_path / "train_manifest.parquet"))
+    spark.createDataFrame([], "row_no long, dir string, file string") \
+        .write.parquet(str(tmp_path / "test_manifest.parquet"))
+    spark.createDataFrame([("/data/train_images/a.png", encode_png(half, 2))], "path string, content binary") \
+        .write.parquet(str(tmp_path / "image_files.parquet"))
+
+    def make_model():
+        def predict(batch):
+            left, right = batch[:, 0, :, :2].mean(axis=(1, 2)), batch[:, 0, :, -2:].mean(axis=(1, 2))
+            return np.stack([left, right, left, left, left], axis=1)
+        return predict
+
+    out = inference.score_gray_images(spark, str(tmp_path), make_model, size=8, out_dir=str(tmp_path / "out"))
+    row, = out.collect()
+    assert (row.split, row.id, row.class_id, row.label) == ("train", 1, 1, 3)
+    assert np.allclose(row.scores, [0.5, 1 / (1 + np.exp(-1)), 0.5, 0.5, 0.5], atol=1e-3)
+    assert [r.id for r in spark.read.parquet(str(tmp_path / "out/left_out")).collect()] == [2]

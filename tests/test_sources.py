@@ -1,5 +1,7 @@
 """CSV manifests read with declared schemas keep their line order."""
 
+import pytest
+
 from canopy.operators.manifests import resolve_test_manifest
 from canopy.plans.manifests import ingest_test_manifest
 from canopy.sources import manifests as S
@@ -62,3 +64,23 @@ def test_unfinished_write_is_no_obstacle(spark, tmp_path):
     (tmp_path / "t" / "0").mkdir(parents=True)
     assert write_once(spark.range(3), str(tmp_path / "t")).count() == 3
     assert write_once(spark.range(9), str(tmp_path / "t")).count() == 3
+
+
+def test_cells_come_back_as_written(spark, tmp_path):
+    # Made-up cells with everything that CSV files need to quote.
+    cells = ["a,b", '"q"', "back\\slash", "\\", ' "lead', "trail ", "line\nbreak", "cr\rlf\r\n", "é", "#c", None]
+    rows = [(i, cells[i % 11], cells[i // 11 % 11], cells[i % 7]) for i in range(400)]
+    table = spark.createDataFrame(rows, "n int, source string, label string, image_id string")
+    path = str(tmp_path / "quoted")
+    table.repartitionByRange(6, "n").sortWithinPartitions("n").drop("n").write.csv(
+        path, header=True, quoteAll=True, escape='"', lineSep="\n",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    got = S.read_train_manifest_csv(spark, path, line_sep="\n").orderBy("row_no").collect()
+    assert [(r.row_no - 1, r.source, r.label, r.image_id) for r in got] == rows
+
+
+def test_training_files_need_their_columns(spark, tmp_path):
+    path = tmp_path / "other.csv"
+    path.write_text("image_id,class\na.png,2\n")
+    with pytest.raises(ValueError, match="label"):
+        S.read_train_manifest_csv(spark, str(path))
