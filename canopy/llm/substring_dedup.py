@@ -162,14 +162,16 @@ def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         asked = np.frombuffer(b"".join(table.column("asked").to_pylist()), np.uint8).reshape(n, -1)
         row, place = np.nonzero(np.unpackbits(asked, axis=1)[:, :_SIDE + 1])
         ids = np.concatenate([buckets(data[i:i + 4096])[1] for i in range(0, n, 4096)])[row, place]
-        order = np.argsort(ids)
-        same = ids[order[1:]] == ids[order[:-1]]
-        twice = np.zeros(len(ids), bool)
-        twice[order[1:][same]] = True
-        twice[order[:-1][same]] = True
-        row, place = row[twice], place[twice]
-        start = table.column("at").to_numpy()[row] + place - _SIDE
-        return pa.RecordBatch.from_arrays([pa.array(table.column("key").to_numpy()[row]), pa.array(start)], names=["key", "start"])
+        key, start = table.column("key").to_numpy()[row], table.column("at").to_numpy()[row] + place - _SIDE
+        # Anchors with equal probes can stand for one and the same string, which is no repeat.
+        order = np.lexsort((start, key, ids))
+        ids, key, start = ids[order], key[order], start[order]
+        same = ids[1:] == ids[:-1]
+        new = np.append(True, ~same | (key[1:] != key[:-1]) | (start[1:] != start[:-1]))[:len(ids)]
+        ids, key, start = ids[new], key[new], start[new]
+        same = ids[1:] == ids[:-1]
+        twice = np.append(False, same)[:len(ids)] | np.append(same, False)[:len(ids)]
+        return pa.RecordBatch.from_arrays([pa.array(key[twice]), pa.array(start[twice])], names=["key", "start"])
 
     kept: list[pa.RecordBatch] = []
     for batch in batches:

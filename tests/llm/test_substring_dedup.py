@@ -52,3 +52,16 @@ def test_repeated_rows_and_no_rows(spark):
     rows = sorted((r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(docs).collect())
     assert rows == [(10, 0, 0), (len(text), len(text), 1), (len(text), len(text), 1)]
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_a_stretch_that_repeats_itself_is_no_repeat(spark):
+    """Made up for the test: phrases and rules between passages found only once."""
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    texts = [letters(400) + middle + letters(400) for middle in ("over and over ", "-" * 102, "-" * 150, "-" * 199, "=" * 260, "ab" * 75)]
+    texts.append(letters(400) + "say it again, " * 20 + letters(400))
+    texts.append(letters(400) + "a phrase of thirty-one letters " * 5 + letters(400))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == expected(texts)
+    assert found[3][1] == 0 and found[7][1] == 0
