@@ -14,6 +14,8 @@ whole corpus. An anchor whose bucket has no other member rules out all strings
 that it stands for. One that shares even its surroundings with another repeats
 all of them. For the few in between, at the ends of repeated passages, the
 surroundings themselves are brought together and refined to depth ``SPAN``.
+Where more than ``MOST_TOGETHER`` anchors share a bucket, their strings are
+refined where they are, and only equal strings are brought together.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +36,10 @@ PROBE = 100
 _SIDE = SPAN - PROBE
 _U = np.uint64
 _MIX = [_U(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
-_COVERED, _TESTED = 1, 2
+#: Anchors of one bucket whose surroundings one task compares.
+MOST_TOGETHER = 4000
+#: What is to be done with an anchor. A mark is its position times 8 plus these.
+_COVERED, _TESTED, _APART = 1, 2, 4
 
 
 def _refine(first: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -74,6 +80,7 @@ class Suffixes:
     ``at`` has their positions, ``probe`` their buckets, and ``around`` the
     bucket of the text from ``_SIDE`` bytes before to ``SPAN`` after them;
     beyond the ends of the text there are zeros, whose number counts too.
+    ``span`` has the buckets of all strings, ``_SIDE`` places further on.
     ``least`` is the probe of the anchor that stands for the string at each position.
     """
 
@@ -82,6 +89,7 @@ class Suffixes:
         self.padded = np.zeros(n + 2 * _SIDE, np.uint8)
         self.padded[_SIDE:n + _SIDE] = np.frombuffer(text, np.uint8)
         probe, span = buckets(self.padded)
+        self.span = span
         own = probe[_SIDE:n + 1]
         width = _SIDE + 1
         self.least = _slide(own, width, np.minimum)
@@ -135,44 +143,81 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surrounding_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Surroundings of the anchors to test. Input: key, doc_id, text, marks."""
+    """Surroundings of the anchors to test, or their strings. Input: key, doc_id, text, marks.
+
+    A string has its own identifier as ``probe``, its start as ``at``, and no
+    ``bytes``. As with anchors, of strings alike within a block only one keeps
+    its identifier, and all of them count twice.
+    """
+    names = ["probe", "key", "at", "times", "asked", "bytes"]
+
+    def block(found: list[tuple]) -> pa.RecordBatch:
+        ids, key, start = (np.concatenate(c) for c in zip(*found))
+        _, first, same, number = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
+        again = number[same] > 1
+        settled = again & (first[same] != np.arange(len(ids)))
+        ids[settled] = _refine(key[settled].view(np.uint64), start[settled].view(np.uint64))
+        none = pa.nulls(len(ids), pa.binary())
+        return pa.RecordBatch.from_arrays([*[pa.array(c) for c in (ids.view(np.int64), key, start, 1 + again.astype(np.int64))], none, none], names=names)
+
     for batch in batches:
-        rows = []
+        rows, apart, size = [], [], 0
         keys, marks = batch.column(0).to_pylist(), batch.column(3).to_pylist()
         for key, text, marked in zip(keys, _encoded(batch, 2), marks):
-            chosen = np.array(sorted({m >> 2 for m in marked if m & _TESTED}), np.int64)
-            if len(chosen):
-                s = Suffixes(text)
-                anchors = np.searchsorted(s.at, chosen)
-                asked = np.packbits(s.strings(anchors), axis=1)
-                rows += [(p, key, a, bits.tobytes(), s.padded[a:a + SPAN + _SIDE].tobytes())
-                         for p, a, bits in zip(s.probe[anchors].view(np.int64).tolist(), chosen.tolist(), asked)]
+            chosen = {m >> 3: m & _APART for m in marked if m & _TESTED}
+            if not chosen:
+                continue
+            s = Suffixes(text)
+            at = np.array(sorted(chosen), np.int64)
+            alone = np.array([chosen[a] > 0 for a in at.tolist()])
+            anchors = np.searchsorted(s.at, at)
+            strings = s.strings(anchors)
+            if alone.any():
+                row, place = np.nonzero(strings[alone])
+                start = np.unique(at[alone][row] + place - _SIDE)
+                apart.append((s.span[start + _SIDE], np.full(len(start), key), start))
+                size += len(start)
+            rows += [(p, key, a, 1, bits.tobytes(), s.padded[a:a + SPAN + _SIDE].tobytes())
+                     for p, a, bits in zip(s.probe[anchors[~alone]].view(np.int64).tolist(), at[~alone].tolist(), np.packbits(strings[~alone], axis=1))]
+            if size > 1_000_000:
+                yield block(apart)
+                apart, size = [], 0
+        if apart:
+            yield block(apart)
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["probe", "key", "at", "asked", "bytes"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
 
 def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings found twice among surroundings sorted by probe, as marks.
+    """Starts of strings found twice among the rows of ``_surrounding_rows`` sorted by probe.
 
     Whole buckets are refined together, as many as make a block.
     """
     def refine(table: pa.Table) -> pa.RecordBatch:
-        n = len(table)
-        data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8).reshape(n, SPAN + _SIDE)
-        asked = np.frombuffer(b"".join(table.column("asked").to_pylist()), np.uint8).reshape(n, -1)
-        row, place = np.nonzero(np.unpackbits(asked, axis=1)[:, :_SIDE + 1])
-        ids = np.concatenate([buckets(data[i:i + 4096])[1] for i in range(0, n, 4096)])[row, place]
-        key, start = table.column("key").to_numpy()[row], table.column("at").to_numpy()[row] + place - _SIDE
+        whole = table.column("bytes").is_null()
+        given, table = table.filter(whole), table.filter(pc.invert(whole))
+        ids, key, start = surrounded(table) if len(table) else (np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))
+        ids = np.concatenate((ids, given.column("probe").to_numpy().view(np.uint64)))
+        key, start = np.concatenate((key, given.column("key").to_numpy())), np.concatenate((start, given.column("at").to_numpy()))
+        settled = np.append(np.zeros(len(ids) - len(given), bool), given.column("times").to_numpy() > 1)
         # Anchors with equal probes can stand for one and the same string, which is no repeat.
         order = np.lexsort((start, key, ids))
-        ids, key, start = ids[order], key[order], start[order]
+        ids, key, start, settled = ids[order], key[order], start[order], settled[order]
         same = ids[1:] == ids[:-1]
         new = np.append(True, ~same | (key[1:] != key[:-1]) | (start[1:] != start[:-1]))[:len(ids)]
-        ids, key, start = ids[new], key[new], start[new]
+        ids, key, start, settled = ids[new], key[new], start[new], settled[new]
         same = ids[1:] == ids[:-1]
-        twice = np.append(False, same)[:len(ids)] | np.append(same, False)[:len(ids)]
+        twice = settled | np.append(False, same)[:len(ids)] | np.append(same, False)[:len(ids)]
         return pa.RecordBatch.from_arrays([pa.array(key[twice]), pa.array(start[twice])], names=["key", "start"])
 
+    def surrounded(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n = len(table)
+        data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8).reshape(n, SPAN + _SIDE)
+        asked = np.frombuffer(b"".join(table.column("asked").to_pylist()), np.uint8).reshape(n, -1)
+        row, place = np.nonzero(np.unpackbits(asked, axis=1)[:, :_SIDE + 1])
+        ids = np.concatenate([buckets(data[i:i + 4096])[1] for i in range(0, n, 4096)])[row, place]
+        return ids, table.column("key").to_numpy()[row], table.column("at").to_numpy()[row] + place - _SIDE
+
     kept: list[pa.RecordBatch] = []
     for batch in batches:
         probe = batch.column(0).to_numpy()
@@ -191,7 +236,7 @@ def removed_bytes(text: bytes, marks: list[int], starts: list[int]) -> np.ndarra
     """Which bytes repeated strings cover: those of covered anchors, and those at ``starts``."""
     edges = np.zeros(len(text) + 1, np.int64)
     places = [np.array(starts, np.int64)]
-    chosen = np.array(sorted({m >> 2 for m in marks if m & _COVERED}), np.int64)
+    chosen = np.array(sorted({m >> 3 for m in marks if m & _COVERED}), np.int64)
     if len(chosen):
         s = Suffixes(text)
         row, place = np.nonzero(s.strings(np.searchsorted(s.at, chosen)))
@@ -238,11 +283,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                .withColumn("members", F.sum("times").over(bucket)).withColumn("alone", F.count(F.when(F.col("alike") == 1, 1)).over(bucket))
                .where("members > 1"))
     mark = (F.when(F.col("alike") > 1, _COVERED).otherwise(0)
-            + F.when((F.col("alone") > 0) & F.col("first"), _TESTED).otherwise(0))
-    marks = materialize(counted.select("key", (F.col("at") * 4 + mark).alias("mark"))
+            + F.when((F.col("alone") > 0) & F.col("first"), _TESTED).otherwise(0)
+            + F.when(F.col("members") > MOST_TOGETHER, _APART).otherwise(0))
+    marks = materialize(counted.select("key", (F.col("at") * 8 + mark).alias("mark"))
                         .groupBy("key").agg(F.collect_list("mark").alias("marks")))
     surroundings = (texts.join(marks, "key").select("key", "doc_id", "text", "marks")
-                    .mapInArrow(_surrounding_rows, "probe long, key long, at long, asked binary, bytes binary"))
+                    .mapInArrow(_surrounding_rows, "probe long, key long, at long, times long, asked binary, bytes binary"))
     starts = (surroundings.repartition("probe").sortWithinPartitions("probe")
               .mapInArrow(_repeated_strings, "key long, start long").groupBy("key").agg(F.collect_list("start").alias("starts")))
     return (texts.join(marks, "key", "left").join(starts, "key", "left").select("key", "doc_id", "text", "marks", "starts")

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+from canopy.llm import substring_dedup
 from canopy.llm.substring_dedup import SPAN, remove_repeats
 
 
@@ -65,3 +66,33 @@ def test_a_stretch_that_repeats_itself_is_no_repeat(spark):
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
     assert [found[i] for i in range(len(texts))] == expected(texts)
     assert found[3][1] == 0 and found[7][1] == 0
+
+
+def test_a_common_short_passage_is_not_compared_in_one_place(spark, monkeypatch):
+    """Made up for the test: a passage too short to go, and a longer one, in many surroundings."""
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    short, longer = letters(150), letters(230)
+    texts = [letters(150) + (longer if i % 3 == 0 else short) + letters(150) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(substring_dedup, "MOST_TOGETHER", 20)
+    largest = []
+    partition = type(docs).repartition
+
+    def watched(self, *by):
+        if by == ("probe",):
+            largest.append(self.groupBy("probe").count().agg({"count": "max"}).first()[0])
+        return partition(self, *by)
+
+    monkeypatch.setattr(type(docs), "repartition", watched)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == expected(texts)
+    assert len(largest) == 1 and largest[0] <= 20
+
+
+def test_large_buckets_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MOST_TOGETHER", 3)
+    texts = made_texts(3)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == expected(texts)
