@@ -84,5 +84,8 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the passages that the corpus repeats."""
-    return substring_dedup.remove_repeats(_table(spark, data_dir, "documents"))
+    """How much of every document the corpus repeats, and a checksum of what is left."""
+    found = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"))
+    n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
+    return found.select("row.doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,7 +20,6 @@ refined where they are, and only equal strings are brought together.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from canopy.llm.rows import text_slices
 from canopy.session import materialize, ship_package
 
 SPAN = 200
@@ -248,24 +249,31 @@ def removed_bytes(text: bytes, marks: list[int], starts: list[int]) -> np.ndarra
 
 
 def _result_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Input: key, doc_id, text, marks, starts."""
+    """Input: key, row, marks, starts."""
+    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
-        made = []
-        marks, starts = batch.column(3).to_pylist(), batch.column(4).to_pylist()
-        for text, marked, start in zip(_encoded(batch, 2), marks, starts):
-            gone, kept = np.zeros(0, bool), text
+        texts, marks, starts = pc.struct_field(batch.column(1), "text").to_pylist(), batch.column(2).to_pylist(), batch.column(3).to_pylist()
+        left, removed = [], []
+        for text, marked, start in zip(texts, marks, starts):
+            text = (text or "").encode()
+            edges = []
             if marked or start:
                 gone = removed_bytes(text, marked or [], start or [])
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-            runs = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
-            made.append((len(text), int(gone.sum()), int(runs), hashlib.sha256(kept).hexdigest()))
-        if made:
-            yield pa.RecordBatch.from_arrays([batch.column(1), *[pa.array(c) for c in zip(*made)]],
-                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+                text = np.frombuffer(text, np.uint8)[~gone].tobytes()
+            left.append(text)
+            removed.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
+        for first, last in text_slices(left):
+            yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, last - first), pa.array(left[first:last], pa.binary()),
+                                              pa.array(removed[first:last], spans)], names=["row", "kept", "removed"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of every row of ``docs``.
+    """Every row of ``docs`` as the struct ``row``, with ``kept`` and ``removed``.
+
+    ``kept`` is what is left of the text in UTF-8, as bytes since a passage can
+    end within a character. ``removed`` has the spans that went, as ``start`` and
+    ``end`` in bytes of the whole text.
 
     Every byte goes that lies in a string of ``SPAN`` bytes which also starts
     anywhere else in the corpus, in the same text or another. Null texts are
@@ -273,8 +281,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     occurrence. Texts shorter than ``SPAN`` bytes are never changed.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    key = F.xxhash64("doc_id", "text").alias("key")
+    texts = docs.select(key, "doc_id", "text")
+    rows = docs.select(key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     anchors = texts.select("key", "text").mapInArrow(_anchor_rows, "probe long, around long, key long, at long, times long")
     bucket = Window.partitionBy("probe")
     alike = Window.partitionBy("probe", "around")
@@ -291,5 +300,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     .mapInArrow(_surrounding_rows, "probe long, key long, at long, times long, asked binary, bytes binary"))
     starts = (surroundings.repartition("probe").sortWithinPartitions("probe")
               .mapInArrow(_repeated_strings, "key long, start long").groupBy("key").agg(F.collect_list("start").alias("starts")))
-    return (texts.join(marks, "key", "left").join(starts, "key", "left").select("key", "doc_id", "text", "marks", "starts")
-            .mapInArrow(_result_rows, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
+    span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
+    schema = T.StructType([rows.schema["row"], T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(span))])
+    return (rows.join(marks, "key", "left").join(starts, "key", "left").select("key", "row", "marks", "starts")
+            .mapInArrow(_result_rows, schema))

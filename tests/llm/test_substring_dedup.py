@@ -4,7 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
-from canopy.llm import substring_dedup
+from canopy.llm import jobs, substring_dedup
 from canopy.llm.substring_dedup import SPAN, remove_repeats
 
 
@@ -23,6 +23,17 @@ def expected(texts):
     return out
 
 
+def summary(row):
+    """Counts and checksum of a result, after applying its spans to the text."""
+    text, at, left = (row.row.text or "").encode(), 0, []
+    for start, end in row.removed:
+        assert at <= start < end
+        left.append(text[at:start])
+        at = end
+    assert row.kept == b"".join([*left, text[at:]])
+    return len(text), len(text) - len(row.kept), len(row.removed), hashlib.sha256(row.kept).hexdigest()
+
+
 def made_texts(seed):
     """Made up for the test: random letters with shared passages of many lengths."""
     rng = random.Random(seed)
@@ -43,14 +54,14 @@ def test_matches_counting_every_string(spark):
     for seed in (1, 2):
         texts = made_texts(seed)
         docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, marks string")
-        found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
+        found = {r.row.doc_id: summary(r) for r in remove_repeats(docs).collect()}
         assert [found[i] for i in range(len(texts))] == expected(texts)
 
 
 def test_repeated_rows_and_no_rows(spark):
     text = "".join(map(str, range(200)))
     docs = spark.createDataFrame([(None, text), (None, text), (3, "b" * 10)], "doc_id long, text string")
-    rows = sorted((r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(docs).collect())
+    rows = sorted(summary(r)[:3] for r in remove_repeats(docs).collect())
     assert rows == [(10, 0, 0), (len(text), len(text), 1), (len(text), len(text), 1)]
     assert remove_repeats(docs.limit(0)).collect() == []
 
@@ -63,7 +74,7 @@ def test_a_stretch_that_repeats_itself_is_no_repeat(spark):
     texts.append(letters(400) + "say it again, " * 20 + letters(400))
     texts.append(letters(400) + "a phrase of thirty-one letters " * 5 + letters(400))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
+    found = {r.row.doc_id: summary(r) for r in remove_repeats(docs).collect()}
     assert [found[i] for i in range(len(texts))] == expected(texts)
     assert found[3][1] == 0 and found[7][1] == 0
 
@@ -85,7 +96,7 @@ def test_a_common_short_passage_is_not_compared_in_one_place(spark, monkeypatch)
         return partition(self, *by)
 
     monkeypatch.setattr(type(docs), "repartition", watched)
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
+    found = {r.row.doc_id: summary(r) for r in remove_repeats(docs).collect()}
     assert [found[i] for i in range(len(texts))] == expected(texts)
     assert len(largest) == 1 and largest[0] <= 20
 
@@ -94,5 +105,14 @@ def test_large_buckets_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "MOST_TOGETHER", 3)
     texts = made_texts(3)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
+    found = {r.row.doc_id: summary(r) for r in remove_repeats(docs).collect()}
     assert [found[i] for i in range(len(texts))] == expected(texts)
+
+
+def test_job_sums_up_what_is_left(spark, tmp_path):
+    texts = made_texts(4)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = jobs.remove_repeated_passages(spark, str(tmp_path))
+    assert result.dtypes == [("doc_id", "bigint"), ("n_bytes", "bigint"), ("n_removed", "bigint"), ("n_spans", "bigint"), ("kept_sha256", "string")]
+    assert [tuple(r)[1:] for r in sorted(result.collect())] == expected(texts)
