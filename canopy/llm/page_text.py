@@ -6,7 +6,9 @@ its own for longest. Lines that the two have in common, found by aligning them
 (longest common subsequence), belong to the frame and are deleted. A page's own
 markup then corrects this where it is explicit: text inside its article element
 stays even if a neighbour repeats it, and text in navigation, forms, adverts and
-the like goes even if only this page has it.
+the like goes even if only this page has it. All other lines are left to the
+comparison; without a neighbour to compare with, a page that marks its article
+keeps only that.
 """
 
 from __future__ import annotations
@@ -105,8 +107,11 @@ def page_lines(page: str | None) -> list[Line]:
 def _is_frame(name: str, attributes: str) -> bool:
     if name in _FRAME:
         return True
-    if name in _MAIN or name in ("body", "html") or "=" not in attributes:
+    if name in ("main", "body", "html") or "=" not in attributes:
         return False
+    if name == "article":
+        # Comments and teasers can be articles. Only whole names count, as in class="comment" but not "has-comments".
+        return any(not _FRAME_WORDS.isdisjoint(value.lower().strip("\"'").split()) for value in _NAMED.findall(attributes))
     return any(not _FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in _NAMED.findall(attributes))
 
 
@@ -169,7 +174,7 @@ def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
     """The lines of a page that are its own, joined by empty lines."""
     texts = [line for line, _, _ in lines]
     shared = shared_lines(texts, [line for line, _, _ in neighbour]) if neighbour else set()
-    marked = any(article for _, _, article in lines)
+    marked = not neighbour and any(article and not frame for _, frame, article in lines)
     return "\n\n".join(text for i, (text, frame, article) in enumerate(lines)
                        if not frame and (article or not marked and i not in shared))
 

@@ -40,3 +40,16 @@ def test_pages(spark):
     assert "Text of three" in found[3].text and "Text of four &am" in found[4].text
     assert all(r.n_chars == len(r.text) and r.url == pages[i][0] for i, r in found.items())
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_comments_and_teasers_marked_as_articles_do_not_replace_the_body(spark):
+    page = ("<div>Site name</div><div><p>Body of {0}</p></div><article class='comment'><p>Nice {0}</article>"
+            "<aside><article><p>Teaser {0}</article></aside><p>All rights reserved")
+    mixed = "<div>Site name</div><div><p>Lead of {0}</p></div><article><p>Rest of {0}<p>Same line</article><p>All rights reserved"
+    rows = [(i, f"http://{host}.example/{i}", made.format(i)) for i, host, made in
+            ((1, "a", page), (2, "a", page), (3, "b", mixed), (4, "b", mixed), (5, "c", page), (6, "d", mixed))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert [found[i] for i in (1, 2)] == ["Body of 1", "Body of 2"]
+    assert [found[i] for i in (3, 4)] == [f"Lead of {i}\n\nRest of {i}\n\nSame line" for i in (3, 4)]
+    assert "Body of 5" in found[5] and found[6] == "Rest of 6\n\nSame line"
