@@ -4,9 +4,12 @@ Every document is measured once. For each language and source the measures go
 into quantile sketches: counts of values in buckets whose bounds grow by a fixed
 factor, which gives any quantile to within ``ERROR`` and merges by adding
 counts. A limit lies far above the usual range of its group, so a group has few
-documents beyond it or none. Measures are shares with one added to both counts,
-so that a single symbol weighs little in a text of any length. Sources with few documents use the merged sketch of
-their language, and languages with few the merged sketch of all.
+documents beyond it or none. One is added to the counts of words and lines, so
+that a single symbol or repeat weighs little in a short text. Repeats are
+measured by their odds, the repeated part over the rest: a share can't exceed 1,
+while a limit far above the usual odds is still a share below 1. Sources with few
+documents use the merged sketch of their language, and languages with few the
+merged sketch of all.
 """
 
 from __future__ import annotations
@@ -36,7 +39,11 @@ QUANTILE = 0.75
 POWER = 6
 LEAST_SPREAD = 1.5
 
-#: Measures that have a limit: counts, as a share of a document's words or lines.
+#: Shares of repeats that count as usual in any group. Most documents have none,
+#: which says nothing about how many are too many.
+USUAL_SHARE = {"repeated_lines": 0.02, "repeated_words": 0.01}
+
+#: Measures that have a limit: counts, and the words or lines they are part of.
 MEASURES = {"symbols": ("n_symbols", "n_words"), "repeated_lines": ("n_dup_lines", "n_lines"),
             "repeated_words": ("n_repeat_words", "n_words")}
 
@@ -77,15 +84,19 @@ def measure(text: str | None) -> tuple[int, int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(said), len(lines))
 
 
-def share(name: str):
+def amount(name: str):
+    """What is compared with a limit: symbols for each word, or the odds of repeats."""
     count, total = MEASURES[name]
-    return (F.col(count) + 1) / (F.col(total) + 1)
+    if name not in USUAL_SHARE:
+        return (F.col(count) + 1) / (F.col(total) + 1)
+    share = F.greatest(F.col(count) / (F.col(total) + 1), F.lit(USUAL_SHARE[name]))
+    return share / (1 - share)
 
 
 def sketch(measured: DataFrame) -> DataFrame:
     """Bucket counts of every measure for each language and source. Texts without
     words don't count."""
-    each = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.ceil(F.log(share(m)) / float(np.log(_FACTOR))).alias("bucket"))
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.ceil(F.log(amount(m)) / float(np.log(_FACTOR))).alias("bucket"))
                                for m in MEASURES]))
     return (measured.where("n_words > 0").select("lang", "source", each.alias("x"))
             .groupBy("lang", "source", "x.measure", "x.bucket").agg(F.count("*").alias("documents")))
@@ -137,7 +148,7 @@ def judge(docs: DataFrame) -> DataFrame:
     found = group_limits(materialize(sketch(measured)))
     own = broadcast_if_small(found.select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"), *MEASURES))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    within = [share(m) <= F.col(m) for m in MEASURES]
+    within = [amount(m) <= F.col(m) for m in MEASURES]
     return (measured.join(own, F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")
             .select("doc_id", *_COUNTS.names, failed.alias("base_failed"),
                     (~failed & F.coalesce(within[0] & within[1] & within[2], F.lit(False))).alias("kept")))

@@ -35,3 +35,22 @@ def test_limits_follow_the_group(spark):
     assert not found[1000].kept and not found[1000].base_failed and found[1001].kept
     assert all(found[i].base_failed and not found[i].kept for i in (1002, 1003, 1004))
     assert judge(docs.limit(0)).count() == 0
+
+
+def test_each_measure_alone_rejects(spark):
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n))
+    lines = lambda n: [words(8) for _ in range(n)]
+    plain_rows = [(i, "\n".join(lines(rng.randint(3, 20)))) for i in range(400)]
+    run = words(6)
+    odd_rows = [(1000, "\n".join(line + "\nread more" for line in lines(12))),
+                (1001, f"{words(30)} {run} {words(30)} {run} {words(10)}"),
+                (1002, words(80).replace(" ", " ## ")),
+                (1003, "\n".join([*lines(9), "read more", *lines(3), "read more"]))]
+    docs = spark.createDataFrame([(*r, "xx", "s") for r in plain_rows + odd_rows], "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in judge(docs).collect()}
+    assert all(found[i].kept for i in range(400)) and found[1003].kept
+    assert not any(found[i].base_failed or found[i].kept for i in (1000, 1001, 1002))
+    assert (found[1000].n_repeat_words, found[1000].n_symbols) == (0, 0)
+    assert (found[1001].n_dup_lines, found[1001].n_symbols) == (0, 0)
+    assert (found[1002].n_dup_lines, found[1002].n_repeat_words) == (0, 0)
