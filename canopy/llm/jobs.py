@@ -63,8 +63,9 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return packing.pack(_table(spark, data_dir, "documents"), tokenizer_file())
+    """Where every piece of every document lies in the training sequences, and a checksum of its ids."""
+    return packing.pack(_table(spark, data_dir, "documents"), tokenizer_file()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

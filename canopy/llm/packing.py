@@ -9,22 +9,26 @@ remaining room finds that sequence.
 from __future__ import annotations
 
 import struct
-import zlib
+import tempfile
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from canopy.llm.rows import text_slices
-from canopy.session import materialize, ship_package
+from canopy.session import ship_package
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
-#: Pieces that one task packs together. Each task leaves a few sequences part full.
+#: About how many pieces one task packs together. Each task leaves a few sequences part full.
 PIECES_PER_TASK = 50_000
+#: Bytes of text that make a token, to estimate the number of pieces.
+BYTES_PER_TOKEN = 4
 #: Words whose token ids a worker remembers.
 _KNOWN_WORDS = 1_000_000
 
@@ -95,10 +99,11 @@ _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Pieces of at most a sequence: doc_id, start, length, ids_crc32 and doc_tokens.
+    """Pieces of at most a sequence: doc_id, start, length, doc_tokens and ids.
 
     Each document ends with ``END_TOKEN``; null and empty texts have no other
-    token. ``ids_crc32`` is the checksum of the piece's ids.
+    token. ``ids`` has the piece's token ids as unsigned 32-bit little-endian
+    numbers.
     """
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -112,7 +117,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for first, last in text_slices(texts):
-                owner, start, length, crc, total = [], [], [], [], []
+                owner, start, length, total, ids = [], [], [], [], []
                 for i, text in enumerate(texts[first:last]):
                     data = tokenizer.ids(text) + end
                     for at in range(0, len(data), width):
@@ -120,14 +125,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                         owner.append(first + i)
                         start.append(at // 4)
                         length.append(len(piece) // 4)
-                        crc.append(zlib.crc32(piece))
                         total.append(len(data) // 4)
+                        ids.append(piece)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), *[pa.array(v, pa.int64()) for v in (start, length, crc, total)]],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    [batch.column(0).take(pa.array(owner)), *[pa.array(v, pa.int64()) for v in (start, length, total)], pa.array(ids, pa.binary())],
+                    names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
+        run, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")
 
 
 class RoomTree:
@@ -184,23 +189,37 @@ def best_fit(lengths: np.ndarray, size: int = SEQUENCE_TOKENS) -> tuple[np.ndarr
 
 
 def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Every piece of every document with its ``sequence_id`` and ``offset`` there.
+    """Every piece of every document with its ids, ``sequence_id`` and ``offset`` there.
 
     Pieces are dealt evenly to tasks, which pack on their own, so neither a
-    source nor a group of copies can overload one. Without documents the
-    result is empty.
+    source nor a group of copies can overload one. Only lengths are held in
+    memory; the pieces wait in a temporary file until their places are known.
+    Without documents the result is empty.
     """
-    pieces = materialize(tokenized_pieces(docs, tokenizer_path))
-    tasks = -(-pieces.count() // PIECES_PER_TASK)
+    pieces = tokenized_pieces(docs, tokenizer_path)
+    # Counting pieces exactly would take tokenizing twice or writing all ids once more.
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
+    tasks = -(-(rows + (size or 0) // (BYTES_PER_TOKEN * SEQUENCE_TOKENS)) // PIECES_PER_TASK)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = list(batches)
-        if own:
-            table = pa.Table.from_batches(own)
-            number, offset = best_fit(table.column("length").to_numpy())
+        first = next(batches, None)
+        if first is None:
+            return
+        with tempfile.TemporaryFile() as file:
+            lengths = []
+            with pa.ipc.new_stream(file, first.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as waiting:
+                for batch in chain([first], batches):
+                    lengths.append(batch.column("length").to_numpy())
+                    waiting.write_batch(batch)
+            number, offset = best_fit(np.concatenate(lengths))
             number += TaskContext.get().partitionId() << 32
-            table = table.append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
-            yield from table.to_batches(10_000)
+            file.seek(0)
+            at = 0
+            for batch in pa.ipc.open_stream(file):
+                end = at + batch.num_rows
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number[at:end]), pa.array(offset[at:end])],
+                                                 names=[*batch.schema.names, "sequence_id", "offset"])
+                at = end
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     return pieces.repartition(max(1, tasks)).mapInArrow(run, f"{schema}, sequence_id long, offset long")

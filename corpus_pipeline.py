@@ -36,7 +36,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents with their places in training sequences."""
+    """Token ids of pieces of documents, with their places in training sequences."""
     return packing.pack(docs, tokenizer_file())
 
 

@@ -11,4 +11,5 @@ def test_stages_keep_the_columns(spark, odd):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
         if name != "mixture":
             assert 0.8 * before < docs.count() <= before
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, odd).agg({"length": "sum"}).first()[0] > 0
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd).select("length", "ids").collect()
+    assert packed and all(len(r.ids) == 4 * r.length for r in packed)

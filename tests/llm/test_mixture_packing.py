@@ -77,7 +77,7 @@ def test_every_token_is_packed_once(spark, odd):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_TOKEN], "<u4")
         at = 0
         for r in sorted(pieces[i], key=lambda r: r.start):
-            assert (r.start, r.doc_tokens) == (at, len(ids)) and r.ids_crc32 == zlib.crc32(ids[at:at + r.length].tobytes())
+            assert (r.start, r.doc_tokens) == (at, len(ids)) and r.ids == ids[at:at + r.length].tobytes()
             at += r.length
         assert at == len(ids)
     for own in places.values():
@@ -87,3 +87,9 @@ def test_every_token_is_packed_once(spark, odd):
             at += length
         assert at <= packing.SEQUENCE_TOKENS
     assert os.path.isfile(path) and packing.pack(docs.limit(0), path).count() == 0
+
+
+def test_job_gives_checksums_of_the_packed_ids(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    packed = sorted((str(r.doc_id), r.start, zlib.crc32(r.ids)) for r in packing.pack(docs, jobs.tokenizer_file()).collect())
+    assert packed == sorted((str(r.doc_id), r.start, r.ids_crc32) for r in jobs.pack_sequences(spark, odd).collect())
