@@ -16,6 +16,10 @@ TRAINING_ROWS = 2000
 UNKNOWN = "und"
 #: Share of wrong answers allowed among the answers that are accepted.
 ACCEPTED_ERROR = 0.01
+#: Share of right answers that the threshold may reject.
+MOST_REJECTED = 0.05
+#: Right answers below this quantile of certainty count as unusual.
+UNUSUAL = 0.01
 
 _FIELDS = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
                         T.StructField("accepted", T.BooleanType())])
@@ -35,7 +39,10 @@ def fit_languages(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageMod
     of it is kept from training to calibrate certainty: a temperature makes
     the scores match how often answers are right, and the threshold is the
     least certainty at which accepted answers are wrong in at most
-    ``ACCEPTED_ERROR`` of cases.
+    ``ACCEPTED_ERROR`` of cases, but rejects at most ``MOST_REJECTED`` of the
+    right ones. Held-out texts are all in learned languages, so even without
+    wrong answers it lies at half the log-odds of an unusual right one: texts in
+    no learned language are less certain.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = sample_labelled(known.select("doc_id", "text", "lang"), "lang", F.col("doc_id"), max_rows, balanced=True)
@@ -59,12 +66,16 @@ def calibrate(model: SubwordModel, held: list[tuple[object, np.ndarray, np.ndarr
     model.temperature = float(grid[int(np.argmin(loss))])
     certain = softmax(logits / model.temperature)
     right = certain.argmax(axis=1) == truth
-    order = np.argsort(-certain.max(axis=1), kind="stable")
+    score = certain.max(axis=1)
+    if not right.any():
+        return 1.0
+    order = np.argsort(-score, kind="stable")
     wrong = np.cumsum(~right[order]) / np.arange(1, len(order) + 1)
     last = np.flatnonzero(wrong <= ACCEPTED_ERROR)
-    if len(last) and last[-1] == len(order) - 1:
-        return 0.0
-    return float(certain.max(axis=1)[order[last[-1]]]) if len(last) else 1.0
+    threshold = score[order[last[-1]]] if len(last) else 1.0
+    unusual, most = np.quantile(score[right], (UNUSUAL, MOST_REJECTED), method="lower")
+    half = 1 / (1 + np.sqrt(max(1 - unusual, 1e-12) / unusual))
+    return float(np.clip(threshold, min(half, unusual), most))
 
 
 def has_letter(text: str | None) -> bool:

@@ -26,6 +26,24 @@ def test_language_on_held_out_documents(spark, data_root):
     assert sum(r.accepted for r in rows) / len(rows) > 0.95
 
 
+def test_texts_in_no_learned_language_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    fitted = language.fit_languages(docs.where("lang != 'fr'"))
+    # Made up for the test: markup and random letters.
+    junk = spark.createDataFrame([(1, "<div class='a'><td></td></div>" * 20, "none"), (2, "xq zkj vvw qpl zzx " * 20, "none")], docs.schema)
+    shares = language.identify(docs.unionByName(junk), fitted, ["lang"]).groupBy("row.lang").agg(F.avg(F.col("accepted").cast("int"))).collect()
+    accepted = dict(map(tuple, shares))
+    assert accepted.pop("fr") < 0.05 and accepted.pop("none") == 0 and min(accepted.values()) > 0.97
+
+
+def test_wrong_labels_do_not_reject_most_texts(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    # Labels made wrong for the test: one in twelve.
+    noisy = docs.withColumn("lang", F.when(F.pmod(F.xxhash64("doc_id"), F.lit(12)) == 0, F.when(F.col("lang") == "en", "de").otherwise("en")).otherwise(F.col("lang")))
+    found = language.identify(docs, language.fit_languages(noisy), ["doc_id"])
+    assert found.agg(F.avg(F.col("accepted").cast("int"))).first()[0] > 0.9
+
+
 def test_odd_rows(spark):
     text = "the cat sat on the mat with the hat "
     docs = spark.createDataFrame([(i, (text if i % 2 else "der hund und die katze ") * 5, "en" if i % 2 else "de", 0.5) for i in range(40)]
