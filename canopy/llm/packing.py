@@ -9,28 +9,27 @@ remaining room finds that sequence.
 from __future__ import annotations
 
 import struct
-import tempfile
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from canopy.llm.rows import text_slices
 from canopy.session import ship_package
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
-#: About how many pieces one task packs together. Each task leaves a few sequences part full.
-PIECES_PER_TASK = 50_000
-#: Bytes of text that make a token, to estimate the number of pieces.
-BYTES_PER_TOKEN = 4
-#: Words whose token ids a worker remembers.
-_KNOWN_WORDS = 1_000_000
+#: Bytes of token ids that are packed together. Each such window leaves a few sequences part full.
+WINDOW_BYTES = 32 << 20
+#: Pieces packed together at most, so that many tiny documents don't fill the memory either.
+WINDOW_PIECES = 100_000
+#: Bytes that a worker spends on each of the two halves of its remembered words.
+WORD_BYTES = 24 << 20
+#: What a remembered word takes besides its characters and ids.
+_WORD_OVERHEAD = 170
 
 
 #: How the tokenizer divides a word into pieces that it encodes one by one.
@@ -59,6 +58,10 @@ class WordTokenizer(dict):
     across white space and divides words as ``_PIECES`` does, so that a text's
     ids are those of the pieces of its words in a row. Words with unusual
     characters go to the tokenizer whole.
+
+    The words are remembered in two halves of ``WORD_BYTES`` each. When the
+    newer half is full it becomes the older one, and words used again move
+    back, so frequent words stay and memory is bounded.
     """
 
     def __init__(self, path: str):
@@ -68,28 +71,33 @@ class WordTokenizer(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
-        self._parts: dict[str, bytes] = {}
-
-    def _part(self, part: str) -> bytes:
-        written = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
-        made = self._parts[part] = _packed([t.id for t in self._model.tokenize(written)])
-        return made
+        self._older: dict[bytes, bytes] = {}
+        self._size = 0
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _encode(self, word: bytes) -> bytes:
         text = word.decode()
         if b"<|" in word or not _PLAIN.fullmatch(text):
-            made = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        else:
-            parts = self._parts
-            made = b"".join([parts.get(p) or self._part(p) for p in _PIECES.findall(text.lower())])
+            return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        parts = _PIECES.findall(text.lower())
+        if len(parts) > 1:
+            return b"".join([self[p.encode()] for p in parts])
+        written = parts[0] if parts[0].isascii() else parts[0].encode().decode("latin-1").translate(self._letters)
+        return _packed([t.id for t in self._model.tokenize(written)])
+
+    def __missing__(self, word: bytes) -> bytes:
+        made = self._older.get(word)
+        if made is None:
+            made = self._encode(word)
+        self._size += len(word) + len(made) + _WORD_OVERHEAD
+        if self._size > WORD_BYTES:
+            self._older = dict(self)
+            self.clear()
+            self._size = 0
         self[word] = made
         return made
 
     def ids(self, text: str | None) -> bytes:
         """Ids of a whole text as unsigned 32-bit little-endian numbers."""
-        for kept in (self, self._parts):
-            if len(kept) > _KNOWN_WORDS:
-                kept.clear()
         data = (text or "").encode()
         # Special tokens are written in lower case and only then special.
         return b"".join(map(self.__getitem__, (data if b"<|" in data else data.lower()).split()))
@@ -98,41 +106,10 @@ class WordTokenizer(dict):
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Pieces of at most a sequence: doc_id, start, length, doc_tokens and ids.
-
-    Each document ends with ``END_TOKEN``; null and empty texts have no other
-    token. ``ids`` has the piece's token ids as unsigned 32-bit little-endian
-    numbers.
-    """
-    ship_package(docs.sparkSession)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    end = _packed([END_TOKEN])
-    width = 4 * SEQUENCE_TOKENS
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _TOKENIZERS:
-            _TOKENIZERS[tokenizer_path] = WordTokenizer(tokenizer_path)
-        tokenizer = _TOKENIZERS[tokenizer_path]
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for first, last in text_slices(texts):
-                owner, start, length, total, ids = [], [], [], [], []
-                for i, text in enumerate(texts[first:last]):
-                    data = tokenizer.ids(text) + end
-                    for at in range(0, len(data), width):
-                        piece = data[at:at + width]
-                        owner.append(first + i)
-                        start.append(at // 4)
-                        length.append(len(piece) // 4)
-                        total.append(len(data) // 4)
-                        ids.append(piece)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), *[pa.array(v, pa.int64()) for v in (start, length, total)], pa.array(ids, pa.binary())],
-                    names=["doc_id", "start", "length", "doc_tokens", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")
+def _tokenizer(path: str) -> WordTokenizer:
+    if path not in _TOKENIZERS:
+        _TOKENIZERS[path] = WordTokenizer(path)
+    return _TOKENIZERS[path]
 
 
 class RoomTree:
@@ -188,38 +165,68 @@ def best_fit(lengths: np.ndarray, size: int = SEQUENCE_TOKENS) -> tuple[np.ndarr
     return sequence, offset
 
 
+class _Window:
+    """Pieces of documents that wait to be packed together."""
+
+    def __init__(self):
+        self.owners: list[pa.Array] = []
+        self.start: list[int] = []
+        self.total: list[int] = []
+        self.ids: list[bytes] = []
+        self.size = 0
+
+    def add(self, owner: pa.Array, documents: list[bytes]) -> None:
+        """Cut the ids of whole documents, whose values of doc_id are in ``owner``."""
+        width, at = 4 * SEQUENCE_TOKENS, []
+        for i, data in enumerate(documents):
+            for start in range(0, len(data), width):
+                at.append(i)
+                self.start.append(start // 4)
+                self.total.append(len(data) // 4)
+                self.ids.append(data[start:start + width])
+            self.size += len(data)
+        self.owners.append(owner.take(pa.array(at, pa.int32())))
+
+    def packed(self, first: int) -> tuple[list[pa.RecordBatch], int]:
+        """The pieces with their places in sequences numbered from ``first``, and the next number."""
+        length = np.fromiter(map(len, self.ids), np.int64, len(self.ids)) // 4
+        number, offset = best_fit(length)
+        table = pa.Table.from_arrays(
+            [pa.chunked_array(self.owners), pa.array(self.start, pa.int64()), pa.array(length), pa.array(self.total, pa.int64()),
+             pa.array(self.ids, pa.binary()), pa.array(number + first), pa.array(offset)],
+            names=["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"])
+        return table.to_batches(max_chunksize=1000), first + int(number.max()) + 1
+
+
 def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Every piece of every document with its ids, ``sequence_id`` and ``offset`` there.
+    """Every piece of every document, its token ids and its place in a sequence.
+
+    Returns doc_id, start, length, doc_tokens, ids (unsigned 32-bit
+    little-endian numbers), sequence_id and offset. Each document ends with
+    ``END_TOKEN``; null and empty texts have no other token. Repeated rows are
+    packed like any others, and without documents the result is empty.
 
-    Pieces are dealt evenly to tasks, which pack on their own, so neither a
-    source nor a group of copies can overload one. Only lengths are held in
-    memory; the pieces wait in a temporary file until their places are known.
-    Without documents the result is empty.
+    A task packs its own documents, ``WINDOW_BYTES`` of ids at a time, so no row
+    is shuffled and memory does not grow with the table. Only the last sequences
+    of a window have room left.
     """
-    pieces = tokenized_pieces(docs, tokenizer_path)
-    # Counting pieces exactly would take tokenizing twice or writing all ids once more.
-    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
-    tasks = -(-(rows + (size or 0) // (BYTES_PER_TOKEN * SEQUENCE_TOKENS)) // PIECES_PER_TASK)
+    ship_package(docs.sparkSession)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    end = _packed([END_TOKEN])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
-            return
-        with tempfile.TemporaryFile() as file:
-            lengths = []
-            with pa.ipc.new_stream(file, first.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as waiting:
-                for batch in chain([first], batches):
-                    lengths.append(batch.column("length").to_numpy())
-                    waiting.write_batch(batch)
-            number, offset = best_fit(np.concatenate(lengths))
-            number += TaskContext.get().partitionId() << 32
-            file.seek(0)
-            at = 0
-            for batch in pa.ipc.open_stream(file):
-                end = at + batch.num_rows
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number[at:end]), pa.array(offset[at:end])],
-                                                 names=[*batch.schema.names, "sequence_id", "offset"])
-                at = end
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(max(1, tasks)).mapInArrow(run, f"{schema}, sequence_id long, offset long")
+        tokenizer = _tokenizer(tokenizer_path)
+        window, following = _Window(), TaskContext.get().partitionId() << 32
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            for first, last in text_slices(texts):
+                window.add(batch.column(0).slice(first, last - first), [tokenizer.ids(t) + end for t in texts[first:last]])
+                if window.size >= WINDOW_BYTES or len(window.ids) >= WINDOW_PIECES:
+                    made, following = window.packed(following)
+                    window = _Window()
+                    yield from made
+        if window.ids:
+            yield from window.packed(following)[0]
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long")

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from canopy.llm import jobs, mixture, packing
@@ -93,3 +94,18 @@ def test_job_gives_checksums_of_the_packed_ids(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     packed = sorted((str(r.doc_id), r.start, zlib.crc32(r.ids)) for r in packing.pack(docs, jobs.tokenizer_file()).collect())
     assert packed == sorted((str(r.doc_id), r.start, r.ids_crc32) for r in jobs.pack_sequences(spark, odd).collect())
+
+
+def test_windows_and_forgotten_words_change_no_ids(spark, odd, monkeypatch):
+    """Packing in many small windows, with room for few words, keeps every id."""
+    path = jobs.tokenizer_file()
+    texts = [r.text for r in spark.read.parquet(f"{odd}/documents.parquet").select("text").limit(60).collect()]
+    expected = [packing.WordTokenizer(path).ids(t) for t in texts]
+    monkeypatch.setattr(packing, "WORD_BYTES", 20_000)
+    small = packing.WordTokenizer(path)
+    assert [small.ids(t) for t in texts] == expected
+    assert len(small) + len(small._older) < 400
+    window = packing._Window()
+    window.add(pa.array(range(len(texts))), [i + b"\2\0\0\0" for i in expected])
+    made, following = window.packed(7)
+    assert {n for b in made for n in b.column("sequence_id").to_pylist()} == set(range(7, following))
