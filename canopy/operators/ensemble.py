@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions import arrays as A
-from canopy.operators.ordering import rank_by_sort
+from canopy.operators.ordering import greatest
+from canopy.operators.probabilities import with_softmax
+from canopy.session import materialize
 
 MEMBER_KEY = ("row_no", "model_id", "fold", "view")
 COPY_KEY = ("row_no", "model_id", "fold", "view", "scored_at")
@@ -88,12 +90,18 @@ def flag_top_n(ensemble: DataFrame, n: int, class_id: int = 0) -> DataFrame:
     """
     if n < 0:
         raise ValueError("n must be >= 0")
-    scored = ensemble.select("row_no", F.get(F.col("scores"), class_id).alias("score"))
-    rank_score = F.when(F.isnan("score"), F.lit(None)).otherwise(F.col("score"))
-    order = [rank_score.desc_nulls_last(), F.col("row_no").asc()]
-    ranked = rank_by_sort(scored, order, out="_rank")
-    return ranked.select("row_no", "score",
-                         F.when(F.col("_rank") < n, 1).otherwise(0).alias("flag"))
+    scored = materialize(ensemble.select("row_no", F.get(F.col("scores"), class_id).alias("score")))
+    # The n-th score and the last row_no that has it are found by counting, so no row is sorted or moved.
+    ranked = scored.withColumn("_score", F.nanvl("score", F.lit(None).cast("double")))
+    last, above = greatest(ranked, "_score", n)
+    if last is None:
+        tied, chosen = F.col("_score").isNull(), F.col("_score").isNotNull()
+    else:
+        tied, chosen = F.col("_score") == last, F.col("_score") > last
+    row, _ = greatest(ranked.where(tied).select((-F.col("row_no")).alias("_before")), "_before", n - above)
+    among = F.lit(n > above) if row is None else F.col("row_no") <= -row
+    flag = F.coalesce(chosen, F.lit(False)) | (F.coalesce(tied, F.lit(False)) & among)
+    return ranked.select("row_no", "score", (flag & F.lit(n > 0)).cast("int").alias("flag"))
 
 
 def held_out_scores(val_logits: DataFrame, labels: DataFrame, width: int = N_CLASSES) -> DataFrame:
@@ -139,3 +147,29 @@ def member_agreement(current: DataFrame, ensemble: DataFrame, width: int = N_CLA
                     F.coalesce("n_agree", F.lit(0)).cast("int").alias("n_agree"),
                     F.when(F.col("n_models") > 0, F.coalesce("n_agree", F.lit(0)) / F.col("n_models"))
                     .alias("agreement")))
+
+
+def member_probabilities(val_logits: DataFrame, labels: DataFrame, width: int = N_CLASSES) -> DataFrame:
+    """Per labelled image and model with a usable view: the softmax of its logits,
+    averaged over views, then over folds. Rows equal in all key columns are copies."""
+    views = (val_logits.dropDuplicates(["image_id", "model_id", "fold", "view"])
+             .where(A.usable("logits", width)).join(labels, "image_id"))
+    per_fold = with_softmax(views, "logits", "p").groupBy("image_id", "label", "model_id", "fold").agg(elementwise_avg("p", width).alias("p"))
+    return per_fold.groupBy("image_id", "label", "model_id").agg(elementwise_avg("p", width).alias("p"))
+
+
+def soft_labels(members: DataFrame, share: float = 0.4, width: int = N_CLASSES) -> DataFrame:
+    """Each image's label mixed with what its members predict: ``image_id, label,
+    n_models, p, target``. ``share`` is the weight of the prediction."""
+    images = members.groupBy("image_id", "label").agg(F.count("*").cast("int").alias("n_models"), elementwise_avg("p", width).alias("p"))
+    target = F.transform("p", lambda v, i: F.when(i == F.col("label"), 1 - share).otherwise(0.0) + share * v)
+    return images.select("image_id", "label", "n_models", "p", target.alias("target"))
+
+
+def full_ensemble_scores(scored: DataFrame, n_models: int, width: int = N_CLASSES) -> DataFrame:
+    """``image_id, label, scores`` of the images that all ``n_models`` members
+    scored, averaged over folds, then over models. ``scored`` is as in
+    :func:`subset_predictions`."""
+    per_model = scored.groupBy("image_id", "label", "model_id").agg(elementwise_avg("scores", width).alias("scores"))
+    return (per_model.groupBy("image_id", "label").agg(F.count("*").alias("_n"), elementwise_avg("scores", width).alias("scores"))
+            .where(F.col("_n") == n_models).drop("_n"))

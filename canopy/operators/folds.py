@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.arrays import shuffle_key
 from canopy.operators.ordering import rank_by_hex_key, rank_by_sort, top_rows
+from canopy.session import materialize
 
 
 def seeded_shuffle(rows: DataFrame, seed: int = 42, id_col: str = "row_no") -> DataFrame:
@@ -71,6 +73,55 @@ def assign_cv_folds(valid: DataFrame, seed: int = 42, k: int = 5) -> DataFrame:
         .select("row_no", "image_id", "image_path", "label", "position", "fold")
 
 
+def deal_groups(patterns: list[tuple[tuple[int, ...], int]], k: int) -> dict[tuple[int, ...], list[int]]:
+    """How many groups of each pattern every fold gets.
+
+    A pattern is the number of lines of each label in a group. Groups of several
+    labels are dealt in turn. Those of one label follow, the largest first, each to
+    a fold that has the fewest lines of the label: so folds differ by one group's
+    lines at most, or by what the mixed groups left uneven.
+    """
+    load = np.zeros((k, len(patterns[0][0]) if patterns else 0), np.int64)
+    dealt, turn = {}, 0
+    mixed = [p for p in patterns if np.count_nonzero(p[0]) > 1]
+    single = [p for p in patterns if np.count_nonzero(p[0]) == 1]
+    for pattern, n in sorted(mixed):
+        counts = np.array([n // k + ((f - turn) % k < n % k) for f in range(k)])
+        turn += n
+        load += counts[:, None] * np.array(pattern)
+        dealt[pattern] = counts
+    for pattern, n in sorted(single, key=lambda p: (-max(p[0]), p[0])):
+        label, size = int(np.argmax(pattern)), max(pattern)
+        lines = load[:, label]
+        # The highest level up to which the groups can fill all folds; then one more for the lowest folds.
+        low, high = int(lines.min()), int(lines.max()) + size * (n + 1)
+        while high - low > 1:
+            level = (low + high) // 2
+            low, high = (level, high) if np.maximum((level - lines) // size, 0).sum() <= n else (low, level)
+        counts = np.maximum((low - lines) // size, 0)
+        while counts.sum() < n:
+            counts[np.argmin(lines + counts * size)] += 1
+        load[:, label] += counts * size
+        dealt[pattern] = counts
+    return {pattern: np.cumsum(counts).tolist() for pattern, counts in dealt.items()}
+
+
+def grouped_folds(lines: DataFrame, key: str, k: int = 5, seed: int = 42, n_classes: int = 5) -> DataFrame:
+    """Add ``group_id`` (lowest row_no of the lines with one ``key``) and ``fold``,
+    the same for a whole group, with the labels balanced over the folds.
+
+    The driver sees how many groups there are of each make-up, not the groups."""
+    counts = F.array(*[F.count_if(F.col("label") == c) for c in range(n_classes)])
+    groups = materialize(lines.groupBy(key).agg(F.min("row_no").alias("group_id"), counts.alias("_pattern")))
+    patterns = [(tuple(r[0]), r[1]) for r in groups.groupBy("_pattern").agg(F.count("*")).collect()]
+    table = lines.sparkSession.createDataFrame([(list(p), ends) for p, ends in deal_groups(patterns, k).items()],
+                                               "_pattern array<bigint>, _ends array<bigint>")
+    keyed = groups.withColumn("_key", shuffle_key(seed, "group_id"))
+    ranked = rank_by_hex_key(keyed, "_key", "group_id", groups=["_pattern"], out="_rank")
+    fold = F.size(F.filter("_ends", lambda e: e <= F.col("_rank"))).cast("int")
+    return lines.join(ranked.join(table, "_pattern").select(key, "group_id", fold.alias("fold")), key)
+
+
 def fold_split(folds: DataFrame, k: int = 5) -> DataFrame:
     """Every row once per fold k: 'valid' when its fold is k, else 'train'."""
     return (folds.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))

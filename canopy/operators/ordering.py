@@ -108,3 +108,42 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str,
     return rows.groupBy(*key).agg(F.max(packed).alias("_w")) \
         .select(*key, *[F.col(f"_w.{c}").alias(c) for c in [order, *rest]]) \
         .select(*columns)
+
+
+def greatest(df: DataFrame, value: str, n: int, bins: int = 1024) -> tuple[float | int | None, int]:
+    """The ``n``-th greatest number in column ``value`` and how many are greater.
+
+    Nulls don't count. With fewer than ``n`` numbers, None and their count. Each
+    step counts the numbers in equal parts of the range that still can hold the
+    answer, which spans them from least to greatest, so it gets smaller each time.
+    """
+    if n < 1:
+        return None, 0
+    v, above = F.col(value), 0
+    low, high, count = df.agg(F.min(v), F.max(v), F.count(v)).first()
+    if count < n:
+        return None, count
+    while low < high:
+        place = F.least(F.floor((v - F.lit(low)) / (F.lit(high) - F.lit(low)) * bins), F.lit(bins - 1))
+        parts = (df.where(v.between(low, high)).groupBy(place.alias("_part"))
+                 .agg(F.count("*"), F.min(v), F.max(v)).collect())
+        for _, size, least, most in sorted(parts, reverse=True):
+            if above + size >= n:
+                low, high = least, most
+                break
+            above += size
+    return low, above
+
+
+def running_totals(df: DataFrame, order: Sequence, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over the rows up to this one in
+    ``order`` within ``groups``. Rows are range-partitioned, summed by partition,
+    and added up within it, so no group is one task."""
+    keys = [col(c) for c in (*groups, *order)]
+    ranged = materialize(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(*groups, "_part").agg(*[F.sum(v).alias(v) for v in values])
+    offsets = sums.select(*groups, "_part", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}") for v in values])
+    within = Window.partitionBy(*groups, "_part").orderBy(*[col(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    kept = [c for c in df.columns if c not in values]
+    return ranged.join(offsets, [*groups, "_part"]).select(*kept, *[(F.sum(v).over(within) + F.col(f"_{v}")).alias(v) for v in values])

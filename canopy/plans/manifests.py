@@ -90,6 +90,18 @@ def assign_cv_folds(spark: SparkSession, data_dir: str, out_dir: str | None = No
                                 os.path.join(out_dir, "folds"), ["fold"])
 
 
+def grouped_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Folds in which lines of one image stay together, also where copies of its
+    file have other names. Only files that a line names are read."""
+    lines = _valid(spark, data_dir).select("row_no", "image_id", "label", "image_path")
+    files = load(spark, data_dir, "image_files").select(F.col("path").alias("image_path"), "content")
+    copies = (files.join(lines.select("image_path").distinct(), "image_path", "left_semi")
+              .select("image_path", F.sha2("content", 256).alias("_bytes")).groupBy("image_path").agg(F.min("_bytes").alias("_bytes")))
+    key = F.coalesce(F.concat(F.lit("bytes "), "_bytes"), F.concat(F.lit("path "), "image_path"), F.concat(F.lit("line "), "row_no"))
+    keyed = lines.join(copies, "image_path", "left").withColumn("_group", key)
+    return Fo.grouped_folds(keyed, "_group", k).select("row_no", "image_id", "label", "group_id", "fold")
+
+
 def fold_split(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each row once per fold k, as 'valid' in its own fold and 'train' elsewhere."""
     return Fo.fold_split(fold_table(spark, data_dir, k=k), k) \

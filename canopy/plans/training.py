@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from canopy.functions import arrays as A
 from canopy.functions import losses as L
 from canopy.operators import evaluation as E
+from canopy.operators import soft_heads as Sh
 from canopy.operators import training as T
 from canopy.operators import wide_heads as Wh
 from canopy.operators.ensemble import name_classes
@@ -20,6 +21,7 @@ from canopy.operators.heads import image_features, mean_head_probabilities
 from canopy.operators.manifests import image_labels, resolve_test_manifest, valid_rows
 from canopy.plans.ensemble import write_submission
 from canopy.plans.heads import labelled_fold_rows, map_values, pool_features, test_line_features
+from canopy.plans.tuning import soft_labels
 from canopy.session import new_work_dir
 from canopy.sources import sinks
 from canopy.sources.tables import load
@@ -159,7 +161,7 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _write_retained(spark: SparkSession, history: DataFrame, rows: DataFrame, out_dir: str,
-                    width: int, keep: int) -> None:
+                    width: int, keep: int, score=T.head_logits) -> None:
     """Keep the heads of the last ``keep`` improving epochs per fold and the
     out-of-fold logits of each fold's best (latest improving) epoch, in
     folders named for the last trained epoch (a longer resumed run writes
@@ -188,7 +190,7 @@ def _write_retained(spark: SparkSession, history: DataFrame, rows: DataFrame, ou
         [(f, int(e)) for f, e in
          ((r["fold"], r["epoch"]) for r in retained.where(F.col("is_best")).collect())],
         "fold int, epoch int")
-    oof = T.head_logits(rows, theta).join(F.broadcast(epochs), "fold")
+    oof = score(rows, theta).join(F.broadcast(epochs), "fold")
     sinks.write_new(oof.select("row_no", "image_id", "fold", "epoch", "label", "logits"),
                     os.path.join(out_dir, f"oof_after_epoch_{last}"))
 
@@ -251,3 +253,52 @@ def compare_training_losses(spark: SparkSession, data_dir: str, out_dir: str | N
     return trained.join(metrics, ["loss_name", "fold"], "left").select(
         "loss_name", "fold", "n_train", F.coalesce("n_images", F.lit(0)).alias("n_valid"), "train_loss",
         F.col("accuracy").alias("val_acc"), F.col("macro_f1").alias("val_f1"))
+
+
+SOFT_COLUMNS = tuple(c for c in HISTORY_COLUMNS if c != "loss_name")
+SOFT_SCHEMA = EPOCH_SCHEMA.replace("loss_name string, ", "")
+
+
+def train_on_soft_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5, epochs: int = 10,
+                         reg: float = 0.01, steps: int = 4, keep: int = 3) -> DataFrame:
+    """Train a head per fold on 1,792 features and on what the ensemble predicts
+    for each image, mixed with its label.
+
+    Each epoch is a Newton step of ``steps`` conjugate gradients. Writes, under
+    ``out_dir``: the ``rows`` used; one record per fold and finished epoch
+    (``epochs``: history and head), from which a stopped run goes on; the heads
+    of the last ``keep`` improving epochs per fold (``retained_after_epoch_<e>``),
+    the latest being the best; and held-out logits of the best ones
+    (``oof_after_epoch_<e>``). Returns the history."""
+    out_dir = out_dir or new_work_dir(spark, "train_on_soft_labels")
+    targets = soft_labels(spark, data_dir).select("image_id", "target")
+    rows = labelled_fold_rows(spark, data_dir, k=k, features=map_values(spark, data_dir)).join(targets, "image_id")
+    rows = sinks.write_once(rows.select("row_no", "image_id", "fold", "label", "target", "features"), os.path.join(out_dir, "rows"))
+    widen, width = Wh.stepped_features(), 1793
+    path = os.path.join(out_dir, "epochs")
+    heads, start = np.zeros((k, N_CLASSES, width)), 0
+    if sinks.table_exists(spark, path):
+        done = spark.read.schema(SOFT_SCHEMA).parquet(path)
+        start = done.agg(F.max("epoch")).first()[0] + 1
+        for r in done.where(F.col("epoch") == start - 1).collect():
+            heads[r["fold"]] = np.array(r["theta"]).reshape(N_CLASSES, width)
+    now = [tries[0] for tries in Sh.measure(rows, heads[:, None], widen)] if start < epochs else []
+    for epoch in range(start, epochs):
+        slope = np.stack([m.slope for m in now]) + reg * heads
+        move = Sh.newton_direction(rows, heads, slope, np.array([m.n_train for m in now]), reg, steps, widen)
+        tried = heads[:, None] + np.array(Sh.LENGTHS)[:, None, None] * move[:, None]
+        found = Sh.measure(rows, tried, widen)
+        best = [int(np.argmin([m.train_loss + reg / 2 * (h * h).sum() for m, h in zip(*pair)])) for pair in zip(found, tried)]
+        heads = np.stack([tries[b] for tries, b in zip(tried, best)])
+        now = [tries[b] for tries, b in zip(found, best)]
+        records = [(f, epoch, float(m.train_loss) if m.n_train else None, *([float(m.valid_loss), float(np.trace(m.confusion) / m.n_valid),
+                    T.macro_f1_from_confusion(m.confusion)] if m.n_valid else [None] * 3), m.n_train, m.n_valid, heads[f].ravel().tolist())
+                   for f, m in enumerate(now)]
+        spark.createDataFrame(records, SOFT_SCHEMA).coalesce(1).write.mode("append").partitionBy("epoch").parquet(path)
+    history = spark.read.schema(SOFT_SCHEMA).parquet(path)
+
+    def score(rows: DataFrame, theta: np.ndarray) -> DataFrame:
+        return Wh.held_out_logits(rows, [("soft", f) for f in range(len(theta))], theta, widen).drop("loss_name")
+
+    _write_retained(spark, history, rows, out_dir, width, keep, score)
+    return history.select(*SOFT_COLUMNS)
