@@ -2,10 +2,11 @@
 
 Each source has a target of words. Where the target is more than the source
 has, every document is first taken as often as it fits whole. For what is left
-each document has the same chance within its source; documents get a random
-number, are ranked by its odds divided by the odds of being included, and are
-taken in that order until the words are reached. The last document is taken if
-that brings the sum nearer to the target.
+each document has odds of its own: its source's, times the root of its length, so
+that connected text is preferred to scraps. Documents get a random number, are
+ranked by its odds divided by the odds of being included, and are taken in that
+order until the words are reached. The last document is taken if that brings the
+sum nearer to the target.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ WEIGHTS = (3, 1, 2)
 #: as a multiple of its own.
 SHARE = 1.5
 MOST_REPEATS = 2.0
+#: Words of a document that has just the odds of its source.
+USUAL_WORDS = 300
 _BUCKETS = 4096
 _SEED = 20240607
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -59,47 +62,52 @@ def sized(docs: DataFrame, *columns: str) -> DataFrame:
             .withColumn("draw", F.shiftrightunsigned(mixed, 11) / float(1 << 53)))
 
 
+def pareto_place(draw, chance, size):
+    """Place from 0 to 1 in the order of sampling: the odds of the draw divided by
+    the odds of being included, which grow with the root of the document's size."""
+    odds = chance / (1 - chance) * F.sqrt((size + 1) / USUAL_WORDS)
+    rank = draw / (1 - draw) / odds
+    return rank / (1 + rank)
+
+
+def _planned(measured: DataFrame, plan: DataFrame, *columns: str) -> DataFrame:
+    """``measured`` with ``columns`` of its source's plan, and the ``place`` of documents
+    that may be taken once more."""
+    own = plan.select(F.col("source").alias("of"), "chance", *columns)
+    place = F.when(F.col("chance") > 0, pareto_place(F.col("draw"), F.col("chance"), F.col("size")))
+    return (measured.join(broadcast_if_small(own), F.col("source").eqNullSafe(F.col("of"))).withColumn("place", place).drop("of", "chance"))
+
+
 def source_plan(measured: DataFrame) -> DataFrame:
     """For each source its size and target, the ``copies`` that every document gets
-    for certain, and ``limit``: documents up to that Pareto rank get one more.
+    for certain, and ``limit``: documents up to that place get one more.
 
-    ``measured`` has source, size and draw. Ranks are summed up within narrow
-    ranges of the draw first, so no task holds a whole source.
+    ``measured`` has source, size and draw. Sizes are summed up within narrow
+    ranges of the place first, so no task holds a whole source.
     """
-    per_range = (measured.withColumn("range", F.floor(F.col("draw") * _BUCKETS))
-                 .groupBy("source", "range").agg(F.sum("size").alias("words")))
-    targets = source_targets(per_range.groupBy("source").agg(F.sum("words").alias("source_size")))
+    targets = source_targets(measured.groupBy("source").agg(F.sum("size").alias("source_size")))
     ratio = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
-    plan = (targets.withColumn("copies", F.floor(ratio + 1e-12)).withColumn("chance", F.greatest(ratio - F.col("copies"), F.lit(0.0)))
-            .withColumn("rest", F.col("chance") * F.col("source_size")))
-    inner = Window.partitionBy("source").orderBy("range")
-    ahead = F.coalesce(F.sum("words").over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    cut = (per_range.withColumn("ahead", ahead).join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-           .where("ahead < rest and rest <= ahead + words").select("of", "range", "ahead", "rest", "chance"))
-    near = (measured.withColumn("range", F.floor(F.col("draw") * _BUCKETS)).withColumnRenamed("range", "at")
-            .join(cut, F.col("source").eqNullSafe(F.col("of")) & (F.col("at") == F.col("range"))))
-    rank = pareto_rank(F.col("draw"), F.col("chance"))
-    run = F.sum("size").over(Window.partitionBy("source").orderBy(rank, "size").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last = (near.withColumn("rank", rank).withColumn("sum", F.col("ahead") + run)
-            .groupBy("of").agg(F.max(F.when(F.col("sum") - F.col("size") / 2 <= F.col("rest"), F.col("rank"))).alias("inside"),
-                               F.first((F.col("range") / _BUCKETS)).alias("start"), F.first("chance").alias("odds")))
-    limits = last.select("of", F.coalesce("inside", pareto_rank(F.col("start"), F.col("odds")) - 1e-12).alias("limit"))
+    plan = materialize(targets.withColumn("copies", F.floor(ratio + 1e-12)).withColumn("chance", F.greatest(ratio - F.col("copies"), F.lit(0.0)))
+                       .withColumn("rest", F.col("chance") * F.col("source_size")))
+    placed = _planned(measured, plan, "rest").where("place is not null").withColumn("range", F.floor(F.col("place") * _BUCKETS))
+    per_range = placed.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
+    inner = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    cut = (per_range.withColumn("ahead", F.coalesce(F.sum("words").over(inner), F.lit(0)))
+           .where("ahead < rest and rest <= ahead + words").select(F.col("source").alias("of"), F.col("range").alias("at"), "ahead"))
+    near = placed.join(broadcast_if_small(cut), F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
+    run = F.sum("size").over(Window.partitionBy("source").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    limits = (near.withColumn("inside", F.when(F.col("ahead") + run - F.col("size") / 2 <= F.col("rest"), F.col("place")))
+              .groupBy("of").agg(F.coalesce(F.max("inside"), F.first("range") / _BUCKETS - 1e-12).alias("limit")))
     return (plan.join(limits, F.col("source").eqNullSafe(F.col("of")), "left")
             .select("source", "source_size", "target", "copies", "chance", F.coalesce("limit", F.lit(-1.0)).alias("limit")))
 
 
-def pareto_rank(draw, chance):
-    """Odds of the draw divided by the odds of being included."""
-    return (draw / (1 - draw)) / (chance / (1 - chance))
-
-
 def with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
     """``measured`` with ``source_size``, ``target`` and ``copies``, how often the mix
     takes the document."""
-    own = plan.select(F.col("source").alias("of"), "source_size", "target", F.col("copies").alias("certain"), "chance", "limit")
-    more = F.when((F.col("chance") > 0) & (pareto_rank(F.col("draw"), F.col("chance")) <= F.col("limit")), 1).otherwise(0)
-    return (measured.join(broadcast_if_small(own), F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("copies", (F.col("certain") + more).cast("long")).drop("of", "certain", "chance", "limit", "draw"))
+    planned = _planned(measured, plan.withColumnRenamed("copies", "certain"), "source_size", "target", "certain", "limit")
+    more = F.when(F.col("place") <= F.col("limit"), 1).otherwise(0)
+    return planned.withColumn("copies", (F.col("certain") + more).cast("long")).drop("certain", "limit", "place", "draw")
 
 
 def mix(docs: DataFrame) -> DataFrame:
@@ -114,7 +122,10 @@ def mix(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: rows of ``docs`` with their columns, each as often as taken."""
+    """The mix itself: rows of ``docs`` with their columns, each as often as taken.
+
+    Null texts have no words and are kept or left like other empty ones; repeated
+    rows are taken together, and an empty table gives an empty mix."""
     measured = materialize(sized(docs, "doc_id"))
     row = docs.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return (with_copies(sized(row, "row", "doc_id"), source_plan(measured)).where("copies > 0")

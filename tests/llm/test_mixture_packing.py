@@ -47,6 +47,34 @@ def test_mix_meets_its_targets(spark):
     assert mixture.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_documents_in_pareto_order(spark):
+    """The documents taken once more are those that a sorted list gives."""
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join("w" * int(rng.integers(0, 900))), "abc"[i % 3]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    measured = mixture.sized(docs, "doc_id").collect()
+    taken = {r.doc_id: r.taken for r in mixture.mix(docs).collect()}
+    goal = targets({s: sum(r.size for r in measured if r.source == s) for s in "abc"})
+    lengths = [[], []]
+    for source in "abc":
+        own = [r for r in measured if r.source == source]
+        total = sum(r.size for r in own)
+        copies = int(goal[source] / total + 1e-12)
+        chance = goal[source] / total - copies
+        if chance < 1e-9:
+            continue
+        rest, expected = chance * total, {r.doc_id: copies * r.size for r in own}
+        for r in sorted(own, key=lambda r: r.draw / (1 - r.draw) / (r.size + 1) ** 0.5):
+            rest -= r.size
+            if rest + r.size / 2 < 0:
+                break
+            expected[r.doc_id] += r.size
+        assert {i: taken[i] for i in expected} == expected
+        for r in own:
+            lengths[taken[r.doc_id] > copies * r.size].append(r.size)
+    assert np.mean(lengths[1]) > 1.1 * np.mean(lengths[0])
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = np.random.default_rng(2)
     for _ in range(200):

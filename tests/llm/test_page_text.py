@@ -1,8 +1,11 @@
 """Page text from small pages made up for the test."""
 
 import random
+import time
 
-from canopy.llm.page_text import extract_text, shared_lines
+import pytest
+
+from canopy.llm.page_text import extract_text, page_lines, shared_lines
 
 
 def longest(a, b):
@@ -53,3 +56,43 @@ def test_comments_and_teasers_marked_as_articles_do_not_replace_the_body(spark):
     assert [found[i] for i in (1, 2)] == ["Body of 1", "Body of 2"]
     assert [found[i] for i in (3, 4)] == [f"Lead of {i}\n\nRest of {i}\n\nSame line" for i in (3, 4)]
     assert "Body of 5" in found[5] and found[6] == "Rest of 6\n\nSame line"
+
+
+def test_only_names_of_frames_are_frames(spark):
+    kept = ["<div data-grid='menu'><p>A</p></div>", "<div data-id=share>A</div>", "<div class='related-work'>A</div>", "<div title=\"class='menu'\">A</div>",
+            "<p>A", "<div class=>A</div>", "<article>A</article>", "<i class=x>A</i>", "<!-- > --><div\nid='a>b'>A</div>"]
+    gone = ["<div class='x menu'>A</div>", "<div id=\"site-ad\">A</div>", "<ul CLASS=comment-list><li>A</ul>", "<span role='navigation'>A</span>", "<nav>A</nav>"]
+    for page in kept + gone:
+        assert [(t, f) for t, f, _ in page_lines(page)] == [("A", page in gone)], page
+
+
+@pytest.mark.parametrize("piece", ["<a", "<a ", "<a \"", "<a '>", "<a \">\"", "<title>", "<script>", "<div>", "<div class=menu>", "</x>", "<!--", "<!", "< ", "a=", "<p>x", "<b x=\"", "&am"])
+@pytest.mark.parametrize("end", ["", ">", "\">'>"])
+def test_a_megabyte_of_broken_markup_takes_seconds(piece, end):
+    start = time.process_time()
+    page_lines(piece * (1_000_000 // len(piece)) + end)
+    assert time.process_time() - start < 12
+
+
+def test_text_is_the_same_for_any_partitions_and_queries_tell_pages_apart(spark):
+    """Small pages made up for the test; many sites share their first and last line."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        host = rng.choice(["a", "a", "a", "b", "c", f"d{i}"])
+        url = f"http://{host}.example/{rng.choice(['x', 'y/z'])}?id={i}"
+        rows.append((i, url, f"<p>Site {host}<p>Own {i}<p>{rng.choice(['Often', 'Seldom'])} said<p>End of {host}"))
+    rows += [rows[0], (None, rows[1][1], "<p>again"), (500, None, None)]
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (1, 8, 90):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(parts)
+            found.append(sorted(((r.page_id, r.text, r.n_chars) for r in extract_text(table).collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2] and len(found[0]) == len(rows)
+    texts = {i: t for i, t, _ in found[0]}
+    assert all(f"Own {i}" in texts[i] for i in range(300))
+    assert all("Site" not in texts[i] and "End of" not in texts[i] for i in range(1, 300) if "//a." in rows[i][1] or "//b." in rows[i][1])
