@@ -4,12 +4,14 @@ Every document is measured once. For each language and source the measures go
 into quantile sketches: counts of values in buckets whose bounds grow by a fixed
 factor, which gives any quantile to within ``ERROR`` and merges by adding
 counts. A limit lies far above the usual range of its group, so a group has few
-documents beyond it or none. One is added to the counts of words and lines, so
-that a single symbol or repeat weighs little in a short text. Repeats are
-measured by their odds, the repeated part over the rest: a share can't exceed 1,
-while a limit far above the usual odds is still a share below 1. Sources with few
-documents use the merged sketch of their language, and languages with few the
-merged sketch of all.
+documents beyond it or none.
+
+Symbols are counted for each word, with one added to both, so that a single one
+weighs little in a short text. Repeats are measured by their odds, the repeated
+part over the rest. Most documents have none, so what is usual for a group is the
+share of its documents that have some, times their median. The fewer documents a
+group has, the more its limits lean on those of its language, and these on those
+of all documents.
 """
 
 from __future__ import annotations
@@ -31,17 +33,18 @@ MOST_REPEATED_PERCENT = 20
 #: Relative error of a quantile, and the bucket bounds' factor that gives it.
 ERROR = 0.01
 _FACTOR = (1 + ERROR) / (1 - ERROR)
-#: Documents that a group needs for limits of its own.
-LEAST_DOCUMENTS = 200
+#: Documents that a group needs for its own limits to weigh as much as its language's.
+EQUAL_WEIGHT = 200
 #: A limit is this quantile times a power of its ratio to the median, which is
 #: taken as ``LEAST_SPREAD`` if less.
 QUANTILE = 0.75
 POWER = 6
 LEAST_SPREAD = 1.5
 
-#: Shares of repeats that count as usual in any group. Most documents have none,
-#: which says nothing about how many are too many.
-USUAL_SHARE = {"repeated_lines": 0.02, "repeated_words": 0.01}
+#: Odds of repeats that no group rejects. To these come ``OWN_TIMES`` the odds usual
+#: in the group.
+ACCEPTED_ODDS = {"repeated_lines": 0.23, "repeated_words": 0.11}
+OWN_TIMES = 3
 
 #: Measures that have a limit: counts, and the words or lines they are part of.
 MEASURES = {"symbols": ("n_symbols", "n_words"), "repeated_lines": ("n_dup_lines", "n_lines"),
@@ -87,16 +90,15 @@ def measure(text: str | None) -> tuple[int, int, int, int, int, int]:
 def amount(name: str):
     """What is compared with a limit: symbols for each word, or the odds of repeats."""
     count, total = MEASURES[name]
-    if name not in USUAL_SHARE:
+    if name not in ACCEPTED_ODDS:
         return (F.col(count) + 1) / (F.col(total) + 1)
-    share = F.greatest(F.col(count) / (F.col(total) + 1), F.lit(USUAL_SHARE[name]))
-    return share / (1 - share)
+    return F.col(count) / (F.col(total) + 1 - F.col(count))
 
 
 def sketch(measured: DataFrame) -> DataFrame:
-    """Bucket counts of every measure for each language and source. Texts without
-    words don't count."""
-    each = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.ceil(F.log(amount(m)) / float(np.log(_FACTOR))).alias("bucket"))
+    """Bucket counts of every measure for each language and source; the bucket is
+    null for documents without repeats. Texts without words don't count."""
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.ceil(F.log(F.nullif(amount(m), F.lit(0.0))) / float(np.log(_FACTOR))).alias("bucket"))
                                for m in MEASURES]))
     return (measured.where("n_words > 0").select("lang", "source", each.alias("x"))
             .groupBy("lang", "source", "x.measure", "x.bucket").agg(F.count("*").alias("documents")))
@@ -104,34 +106,39 @@ def sketch(measured: DataFrame) -> DataFrame:
 
 def limits(sketches: DataFrame, by: list[str]) -> DataFrame:
     """Columns ``by``, the number of documents, and the limit of each measure, from
-    the merged sketches of each group."""
+    the merged sketches of each group alone."""
     merged = sketches.groupBy(*by, "measure", "bucket").agg(F.sum("documents").alias("documents"))
     group = Window.partitionBy(*by, "measure")
-    ranked = (merged.withColumn("upto", F.sum("documents").over(group.orderBy("bucket")))
-              .withColumn("size", F.sum("documents").over(group)))
+    some = F.when(F.col("bucket").isNotNull(), F.col("documents")).otherwise(0)
+    ranked = (merged.withColumn("upto", F.sum(some).over(group.orderBy(F.col("bucket").asc_nulls_first())))
+              .withColumn("some", F.sum(some).over(group)).withColumn("size", F.sum("documents").over(group)))
 
     def quantile(q: float):
-        number = F.min(F.when(F.col("upto") >= q * F.col("size"), F.col("bucket")))
+        number = F.min(F.when(F.col("upto") >= q * F.col("some"), F.col("bucket")))
         return 2 * F.pow(F.lit(_FACTOR), number) / (_FACTOR + 1)
 
-    found = ranked.groupBy(*by, "measure").agg(quantile(0.5).alias("middle"), quantile(QUANTILE).alias("high"), F.max("size").alias("size"))
-    spread = F.greatest(F.col("high") / F.col("middle"), F.lit(LEAST_SPREAD))
-    limit = F.col("high") * F.pow(spread, F.lit(POWER))
+    found = ranked.groupBy(*by, "measure").agg(quantile(0.5).alias("middle"), quantile(QUANTILE).alias("high"),
+                                               F.max("some").alias("some"), F.max("size").alias("size"))
+    limit = F.col("high") * F.pow(F.greatest(F.col("high") / F.col("middle"), F.lit(LEAST_SPREAD)), F.lit(POWER))
+    usual = F.coalesce(F.col("some") / F.col("size") * F.col("middle"), F.lit(0.0))
+    for name, least in ACCEPTED_ODDS.items():
+        limit = F.when(F.col("measure") == name, least + OWN_TIMES * usual).otherwise(limit)
     return found.groupBy(*by).agg(F.max("size").alias("size"), *[F.max(F.when(F.col("measure") == m, limit)).alias(m) for m in MEASURES])
 
 
 def group_limits(sketches: DataFrame) -> DataFrame:
-    """For each language and source the limits of the finest group around it that
-    has ``LEAST_DOCUMENTS``: itself, its language, or all documents."""
-    def named(df: DataFrame, level: str) -> DataFrame:
-        return df.select(*[F.col(c).alias(f"{level}_{c}") for c in df.columns])
+    """For each language and source its limits, blended with those of its language
+    and these with those of all documents. A group's own count for as much as it has
+    documents, the others for ``EQUAL_WEIGHT``."""
+    def blended(own: DataFrame, other: DataFrame, by: list[str], on) -> DataFrame:
+        wider = other.select(*[F.col(c).alias(f"wider_{c}") for c in other.columns])
+        share = F.col("size") / (F.col("size") + EQUAL_WEIGHT)
+        return own.join(wider, on).select(*by, "size", *[
+            (F.pow(F.col(m), share) * F.pow(F.col(f"wider_{m}"), 1 - share)).alias(m) for m in MEASURES])
 
-    own = limits(sketches, ["lang", "source"])
-    lang, every = named(limits(sketches, ["lang"]), "lang"), named(limits(sketches, []), "all")
-    joined = own.join(lang, F.col("lang").eqNullSafe(F.col("lang_lang"))).join(F.broadcast(every))
-    return joined.select("lang", "source", *[
-        F.when(F.col("size") >= LEAST_DOCUMENTS, F.col(m)).when(F.col("lang_size") >= LEAST_DOCUMENTS, F.col(f"lang_{m}"))
-        .otherwise(F.col(f"all_{m}")).alias(m) for m in MEASURES])
+    # A single row stands for all documents.
+    lang = blended(limits(sketches, ["lang"]), F.broadcast(limits(sketches, [])), ["lang"], F.lit(True))
+    return blended(limits(sketches, ["lang", "source"]), lang, ["lang", "source"], F.col("lang").eqNullSafe(F.col("wider_lang")))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -141,7 +148,7 @@ def judge(docs: DataFrame) -> DataFrame:
     than ``MOST_REPEATED_PERCENT`` of them in repeated runs, as null and empty
     texts do. Otherwise it is kept unless one of its measures exceeds the
     limit for its language and source; null is a language or source like any
-    other.
+    other. Repeated rows count each time, and an empty table gives no rows.
     """
     made = annotate(docs, ["doc_id", "lang", "source"], ["text"], lambda texts: [list(c) for c in zip(*map(measure, texts))], _COUNTS)
     measured = materialize(made.select("row.*", *_COUNTS.names))

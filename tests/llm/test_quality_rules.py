@@ -3,7 +3,9 @@
 import random
 import re
 
-from canopy.llm.quality_rules import judge, measure
+import numpy as np
+
+from canopy.llm.quality_rules import EQUAL_WEIGHT, OWN_TIMES, group_limits, judge, measure, sketch
 
 
 def plain(text):
@@ -54,3 +56,34 @@ def test_each_measure_alone_rejects(spark):
     assert (found[1000].n_repeat_words, found[1000].n_symbols) == (0, 0)
     assert (found[1001].n_dup_lines, found[1001].n_symbols) == (0, 0)
     assert (found[1002].n_dup_lines, found[1002].n_repeat_words) == (0, 0)
+
+
+def test_limits_equal_exact_quantiles_and_grow_smoothly(spark):
+    """Groups of 100 to 400 documents that repeat themselves more or less."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for source, (n, often) in {"a": (400, 0.05), "b": (199, 0.5), "c": (200, 0.5), "d": (100, 0.9)}.items():
+        for _ in range(n):
+            lines, said = int(rng.integers(5, 40)), int(rng.integers(50, 400))
+            again = rng.random() < often
+            rows.append(("xx", source, said, int(rng.integers(0, 20)), int(again) * int(rng.integers(1, 5)), int(again) * int(rng.integers(5, 40)), lines))
+    table = spark.createDataFrame(rows, "lang string, source string, n_words long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long")
+    found = {r.source: r for r in group_limits(sketch(table)).collect()}
+
+    def alone(own):
+        symbols = np.array([(r[3] + 1) / (r[2] + 1) for r in own])
+        middle, high = np.quantile(symbols, [0.5, 0.75], method="inverted_cdf")
+        limits = [high * max(high / middle, 1.5) ** 6]
+        for least, odds in ((0.23, [r[4] / (r[6] + 1 - r[4]) for r in own]), (0.11, [r[5] / (r[2] + 1 - r[5]) for r in own])):
+            some = [o for o in odds if o]
+            limits.append(least + OWN_TIMES * len(some) / len(own) * np.quantile(some, 0.5, method="inverted_cdf"))
+        return np.array(limits)
+
+    for source, r in found.items():
+        own = [x for x in rows if x[1] == source]
+        share = len(own) / (len(own) + EQUAL_WEIGHT)
+        expected = alone(own) ** share * alone(rows) ** (1 - share)
+        np.testing.assert_allclose([r.symbols, r.repeated_lines, r.repeated_words], expected, rtol=0.15)
+    for measured in ("repeated_lines", "repeated_words"):
+        a, b, c, d = (found[s][measured] for s in "abcd")
+        assert a < min(b, c, d) and abs(b - c) < 0.2 * b
