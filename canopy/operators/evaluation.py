@@ -68,16 +68,17 @@ def score_rows(labelled: DataFrame, first="CE", second=None,
 
 
 def batch_cells(scored: DataFrame, batch_size: int = 32, seed: int = 42,
-                groups: Sequence[str] = GROUP, digits: int | None = None) -> DataFrame:
+                groups: Sequence[str] = GROUP) -> DataFrame:
     """Counts and loss sums per (group, ok, batch, label, prediction).
 
     Usable rows of each group are ordered by the seeded MD5 of image_id, then
-    image_id, and cut into consecutive batches of ``batch_size``. ``digits``
-    sets the rank buckets (see ``ordering.group_key_digits``).
+    image_id, and cut into consecutive batches of ``batch_size``. Sizing,
+    counting and ranking all read one written copy of the scored rows, which
+    leaves out the logits.
     """
-    keyed = scored.withColumn("_key", A.shuffle_key(seed, "image_id"))
-    ranked = rank_by_hex_key(keyed, "_key", "image_id", groups=[*groups, "ok"], out="_rank",
-                             digits=digits)
+    narrow = materialize(scored.select(*groups, "ok", "image_id", "label", "prediction", "loss", "loss_name"))
+    keyed = narrow.withColumn("_key", A.shuffle_key(seed, "image_id"))
+    ranked = rank_by_hex_key(keyed, "_key", "image_id", groups=[*groups, "ok"], out="_rank")
     return (ranked
             .withColumn("batch_id", F.when(F.col("ok"), F.floor(F.col("_rank") / batch_size)))
             .groupBy(*groups, "ok", "batch_id", "label", "prediction")

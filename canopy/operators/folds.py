@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.arrays import shuffle_key
-from canopy.operators.ordering import rank_by_hex_key, rank_by_sort, top_rows
+from canopy.operators.ordering import rank_by_hex_key, rank_by_sort, running_totals, top_rows
 from canopy.session import materialize
 
 
@@ -156,14 +156,25 @@ def assign_batches(folds: DataFrame, k: int = 5, train_batch: int = 12, valid_ba
     ``rank`` is the 0-based rank by position within (k, split) and
     ``batch_id = floor(rank / batch size)``; the last batch may be short.
     ``only`` names one (k, split) to return instead of all.
+
+    Rows are sorted once for all folds: a row's rank among the training rows of
+    fold k is its place among all rows less the rows of fold k before it.
     """
-    split = fold_split(folds.select("row_no", "position", "fold"), k)
+    ks = [only[0]] if only else range(k)
+    in_fold = {f: F.when(F.col("fold") == f, 1).otherwise(0) for f in ks}
+    rows = folds.select("row_no", "position", "fold", F.lit(1).alias("_all"), *[n.alias(f"_in{f}") for f, n in in_fold.items()])
+    counted = running_totals(rows, ["position"], [], ["_all", *[f"_in{f}" for f in ks]])
+
+    def place(f: int):
+        held_out, so_far = F.coalesce(F.col("fold") == f, F.lit(False)), F.col(f"_in{f}")
+        return F.struct(F.lit(f).alias("k"), F.when(held_out, "valid").otherwise("train").alias("split"),
+                        (F.when(held_out, so_far).otherwise(F.col("_all") - so_far) - 1).alias("rank"))
+
+    placed = counted.select("row_no", F.explode(F.array(*[place(f) for f in ks])).alias("_at")).select("row_no", "_at.*")
     if only:
-        split = split.where((F.col("k") == only[0]) & (F.col("split") == only[1]))
-    ranked = rank_by_sort(split, ["position"], groups=["k", "split"], out="rank")
+        placed = placed.where(F.col("split") == only[1])
     size = F.when(F.col("split") == "valid", F.lit(valid_batch)).otherwise(F.lit(train_batch))
-    return ranked.select("k", "row_no", "split", "rank",
-                         F.floor(F.col("rank") / size).cast("long").alias("batch_id"))
+    return placed.select("k", "row_no", "split", "rank", F.floor(F.col("rank") / size).cast("long").alias("batch_id"))
 
 
 def head_per_split(folds: DataFrame, test: DataFrame, k: int = 0, n_train: int = 100,

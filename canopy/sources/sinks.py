@@ -98,7 +98,8 @@ def append_missing(new: DataFrame, path: str, key: Sequence[str], columns: Seque
         stored = spark.read.schema(schema).parquet(path) \
             .join(touched, list(partition_by), "left_semi").select(*key)
         incoming = incoming.join(stored, list(key), "left_anti")
-    additions = incoming.checkpoint(eager=True)
+    # Rebalancing brings a folder's rows together, in several files if they are many.
+    additions = incoming.checkpoint(eager=True).hint("rebalance", *partition_by)
     additions.write.mode("append").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(schema).parquet(path).select(*columns)
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from canopy.operators import ensemble as X
 from canopy.operators import evaluation as E
 from canopy.operators import history as H
-from canopy.operators.ordering import group_key_digits
 from canopy.session import materialize, new_work_dir
 from canopy.sources import sinks
 from canopy.sources.tables import load
@@ -147,13 +146,11 @@ def metrics_handler(rows_path: str, metrics_path: str, manifest: DataFrame):
     the runs' folds and epochs that the batch touched."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = E.attach_labels(batch, manifest)
-        stored = sinks.append_missing(labelled, rows_path, E.LOGIT_KEY, LABELLED_COLUMNS,
-                                      ["run_id"])
+        # A folder for each epoch: a batch reads no rows of earlier ones.
+        stored = sinks.append_missing(labelled, rows_path, E.LOGIT_KEY, LABELLED_COLUMNS, E.GROUP)
         touched = batch.select(*[F.col(c).alias(f"_{c}") for c in E.GROUP]).distinct()
         rows = stored.join(touched, [stored[c].eqNullSafe(touched[f"_{c}"]) for c in E.GROUP], "left_semi")
-        digits = group_key_digits(rows, E.GROUP)
-        cells = materialize(E.batch_cells(E.score_rows(rows, "CE", "Label", 5, 0.4),
-                                          digits=digits))
+        cells = materialize(E.batch_cells(E.score_rows(rows, "CE", "Label", 5, 0.4)))
         fresh = E.metrics_table(cells).select(*METRIC_COLUMNS).withColumn("version", F.lit(batch_id))
         sinks.append_newer(fresh, metrics_path, ["run_id", "fold", "epoch"], "version",
                            [*METRIC_COLUMNS, "version"], ["run_id"])
