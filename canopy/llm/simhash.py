@@ -111,11 +111,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     printed = materialize(annotate(docs, ["doc_id"], ["text"], lambda texts: [[fingerprint(t) for t in texts]], _PRINT)
                           .select("row.doc_id", "fingerprint"))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    joined = distinct.join(connected_components(near_pairs(distinct)),
-                           F.col("fingerprint") == F.col("node"), "left")
-    named = joined.select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = named.join(ids, "component").select("fingerprint", "component_id")
+    # Nodes sort by their smallest id, so the smallest node of a component names it.
+    node = F.struct(F.col("least").isNull().alias("no_id"), "least", "fingerprint")
+    nodes = distinct.select("fingerprint", node.alias("node"))
+    links = near_pairs(distinct)
+    for end in ("a", "b"):
+        other = "b" if end == "a" else "a"
+        links = links.join(nodes, F.col(end) == F.col("fingerprint")).select(F.col("node").alias(end), other)
+    found = (nodes.join(connected_components(links), "node", "left")
+             .select("fingerprint", F.coalesce("component", "node")["least"].alias("component_id")))
     return printed.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -1,21 +1,21 @@
 """Removing byte strings that the corpus repeats, by refining suffix buckets.
 
-Two suffixes belong to one bucket if they begin with the same q bytes. Buckets
-start from 8 bytes and are refined by the bucket identifiers at later offsets:
-the identifiers at i and i + q give that of the 2q bytes at i, and each level
-builds on the one before. Identifiers are 64-bit hashes instead of ranks, so
-every text can be refined by itself and equal strings still share a bucket.
-
-Sorting all suffixes of a corpus would move many times its size. Instead, of
-every ``SPAN - PROBE + 1`` neighbouring suffixes the one with the least
-identifier at depth ``PROBE`` is an anchor. Equal strings of ``SPAN`` bytes
-hold the same anchor at the same place, so only anchors are sorted over the
-whole corpus. An anchor whose bucket has no other member rules out all strings
-that it stands for. One that shares even its surroundings with another repeats
-all of them. For the few in between, at the ends of repeated passages, the
-surroundings themselves are brought together and refined to depth ``SPAN``.
-Where more than ``MOST_TOGETHER`` anchors share a bucket, their strings are
-refined where they are, and only equal strings are brought together.
+Two suffixes belong to one bucket if they begin with the same q bytes. Suffixes
+that are tied in a bucket are refined by sorting them on the buckets of the
+suffixes q places later: that gives the buckets of the first 2q bytes, and each
+level builds on the one before. Buckets start from 8 bytes and go to ``SPAN``.
+
+Sorting all suffixes of a corpus would move many times its size. Instead, every
+text finds identifiers of its own strings by hashing them along the same levels,
+and of every ``SPAN - PROBE + 1`` neighbouring suffixes the one with the least
+identifier at depth ``PROBE`` is an anchor. Equal strings of ``SPAN`` bytes hold
+the same anchor at the same place, so only anchors meet over the whole corpus.
+An anchor that no other equals rules out all strings that it stands for. One that
+shares even its surroundings with another repeats all of them. For those in
+between, at the ends of repeated passages, the bytes around them are brought
+together and their suffixes refined, which compares them exactly.
+Where more than ``MOST_TOGETHER`` anchors are equal, only equal strings are
+brought together. Where hashes decide, two of 64 bits have to agree.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ _U = np.uint64
 _MIX = [_U(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 #: Anchors of one bucket whose surroundings one task compares.
 MOST_TOGETHER = 4000
+#: Anchors whose surroundings are sorted at once, unless one bucket has more.
+BLOCK_ROWS = 4096
 #: What is to be done with an anchor. A mark is its position times 8 plus these.
 _COVERED, _TESTED, _APART = 1, 2, 4
 
@@ -66,6 +68,45 @@ def buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return probe, _refine(probe[..., :-_SIDE], probe[..., _SIDE:])
 
 
+def _sorted_starts(key: np.ndarray) -> np.ndarray:
+    """For every place in sorted ``key``, the first place with the same value."""
+    place = np.arange(len(key))
+    place[1:][key[1:] == key[:-1]] = 0
+    return np.maximum.accumulate(place)
+
+
+def _refine_ties(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Buckets of longer strings: suffixes tied in ``bucket`` are sorted by ``later``.
+
+    A bucket is named by its first place in the order of all suffixes, so its
+    parts have names that no other bucket uses. Suffixes alone in theirs are done.
+    """
+    out = bucket.flatten()
+    tied = np.flatnonzero(np.bincount(out)[out] > 1)
+    pair = out[tied] << 32 | later.ravel()[tied]
+    order = np.argsort(pair)
+    pair = pair[order]
+    out[tied[order]] = (pair >> 32) + _sorted_starts(pair) - _sorted_starts(pair >> 32)
+    return out.reshape(bucket.shape)
+
+
+def sorted_buckets(data: np.ndarray) -> np.ndarray:
+    """Buckets of the ``SPAN`` bytes at each place along the rows of ``data``: equal
+    numbers for equal strings and for no others."""
+    grams = data.astype(np.uint64)
+    for q in (1, 2, 4):
+        grams = grams[:, :-q] | (grams[:, q:] << _U(8 * q))
+    order = np.argsort(grams, axis=None)
+    bucket = np.empty(grams.size, np.int64)
+    bucket[order] = _sorted_starts(grams.ravel()[order])
+    bucket, depth = bucket.reshape(grams.shape), 8
+    while depth < SPAN:
+        step = min(depth, SPAN - depth)
+        bucket = _refine_ties(bucket[:, :-step], bucket[:, step:])
+        depth += step
+    return bucket
+
+
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) of every ``width`` neighbours."""
     done = 1
@@ -123,7 +164,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block(found: list[tuple]) -> pa.RecordBatch:
         probe, around, key, at = (np.concatenate(c) for c in zip(*found))
         _, first, same, number = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
-        again = number[same] > 1
+        again = (number[same] > 1) & (probe == probe[first[same]])
         settled = again & (first[same] != np.arange(len(at)))
         probe[settled] = around[settled] = _refine(key[settled].view(np.uint64), at[settled].view(np.uint64))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in (probe.view(np.int64), around.view(np.int64), key, at, 1 + again.astype(np.int64))],
@@ -146,20 +187,21 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _surrounding_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Surroundings of the anchors to test, or their strings. Input: key, doc_id, text, marks.
 
-    A string has its own identifier as ``probe``, its start as ``at``, and no
-    ``bytes``. As with anchors, of strings alike within a block only one keeps
+    A string has its own identifier as ``probe``, its start as ``at``, its anchor's
+    identifier as ``asked``, and no ``bytes``. As with anchors, of strings alike within a block only one keeps
     its identifier, and all of them count twice.
     """
     names = ["probe", "key", "at", "times", "asked", "bytes"]
 
     def block(found: list[tuple]) -> pa.RecordBatch:
-        ids, key, start = (np.concatenate(c) for c in zip(*found))
+        ids, anchor, key, start = (np.concatenate(c) for c in zip(*found))
         _, first, same, number = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
-        again = number[same] > 1
+        again = (number[same] > 1) & (anchor == anchor[first[same]])
         settled = again & (first[same] != np.arange(len(ids)))
         ids[settled] = _refine(key[settled].view(np.uint64), start[settled].view(np.uint64))
-        none = pa.nulls(len(ids), pa.binary())
-        return pa.RecordBatch.from_arrays([*[pa.array(c) for c in (ids.view(np.int64), key, start, 1 + again.astype(np.int64))], none, none], names=names)
+        proof = pa.array(anchor.view("V8").tolist(), pa.binary())
+        return pa.RecordBatch.from_arrays([*[pa.array(c) for c in (ids.view(np.int64), key, start, 1 + again.astype(np.int64))],
+                                           proof, pa.nulls(len(ids), pa.binary())], names=names)
 
     for batch in batches:
         rows, apart, size = [], [], 0
@@ -176,7 +218,7 @@ def _surrounding_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if alone.any():
                 row, place = np.nonzero(strings[alone])
                 start = np.unique(at[alone][row] + place - _SIDE)
-                apart.append((s.span[start + _SIDE], np.full(len(start), key), start))
+                apart.append((s.span[start + _SIDE], s.least[start], np.full(len(start), key), start))
                 size += len(start)
             rows += [(p, key, a, 1, bits.tobytes(), s.padded[a:a + SPAN + _SIDE].tobytes())
                      for p, a, bits in zip(s.probe[anchors[~alone]].view(np.int64).tolist(), at[~alone].tolist(), np.packbits(strings[~alone], axis=1))]
@@ -192,32 +234,43 @@ def _surrounding_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Starts of strings found twice among the rows of ``_surrounding_rows`` sorted by probe.
 
-    Whole buckets are refined together, as many as make a block.
+    Anchors with one probe are refined together, as many as make a block.
     """
-    def refine(table: pa.Table) -> pa.RecordBatch:
+    def refine(table: pa.Table) -> Iterator[pa.RecordBatch]:
         whole = table.column("bytes").is_null()
         given, table = table.filter(whole), table.filter(pc.invert(whole))
-        ids, key, start = surrounded(table) if len(table) else (np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))
-        ids = np.concatenate((ids, given.column("probe").to_numpy().view(np.uint64)))
-        key, start = np.concatenate((key, given.column("key").to_numpy())), np.concatenate((start, given.column("at").to_numpy()))
-        settled = np.append(np.zeros(len(ids) - len(given), bool), given.column("times").to_numpy() > 1)
-        # Anchors with equal probes can stand for one and the same string, which is no repeat.
-        order = np.lexsort((start, key, ids))
-        ids, key, start, settled = ids[order], key[order], start[order], settled[order]
-        same = ids[1:] == ids[:-1]
-        new = np.append(True, ~same | (key[1:] != key[:-1]) | (start[1:] != start[:-1]))[:len(ids)]
-        ids, key, start, settled = ids[new], key[new], start[new], settled[new]
-        same = ids[1:] == ids[:-1]
-        twice = settled | np.append(False, same)[:len(ids)] | np.append(same, False)[:len(ids)]
-        return pa.RecordBatch.from_arrays([pa.array(key[twice]), pa.array(start[twice])], names=["key", "start"])
-
-    def surrounded(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if len(given):
+            anchor = np.frombuffer(b"".join(given.column("asked").to_pylist()), np.int64)
+            yield repeated(given.column("probe").to_numpy(), anchor, given.column("key").to_numpy(),
+                           given.column("at").to_numpy(), given.column("times").to_numpy() > 1)
+        probe, start = table.column("probe").to_numpy(), 0
+        while start < len(probe):
+            end = len(probe)
+            if end - start > BLOCK_ROWS:  # the last whole bucket before the limit, or else the first one
+                end = np.searchsorted(probe, probe[start + BLOCK_ROWS])
+                end = end if end > start else np.searchsorted(probe, probe[start], "right")
+            yield compared(table.slice(start, end - start))
+            start = int(end)
+
+    def compared(table: pa.Table) -> pa.RecordBatch:
         n = len(table)
         data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8).reshape(n, SPAN + _SIDE)
         asked = np.frombuffer(b"".join(table.column("asked").to_pylist()), np.uint8).reshape(n, -1)
         row, place = np.nonzero(np.unpackbits(asked, axis=1)[:, :_SIDE + 1])
-        ids = np.concatenate([buckets(data[i:i + 4096])[1] for i in range(0, n, 4096)])[row, place]
-        return ids, table.column("key").to_numpy()[row], table.column("at").to_numpy()[row] + place - _SIDE
+        ids = sorted_buckets(data)[row, place]
+        return repeated(ids, np.zeros_like(ids), table.column("key").to_numpy()[row],
+                        table.column("at").to_numpy()[row] + place - _SIDE, np.zeros(len(ids), bool))
+
+    def repeated(ids: np.ndarray, anchor: np.ndarray, key: np.ndarray, start: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
+        # Anchors with equal probes can stand for one and the same string, which is no repeat.
+        order = np.lexsort((start, key, anchor, ids))
+        ids, anchor, key, start, settled = (c[order] for c in (ids, anchor, key, start, settled))
+        same = (ids[1:] == ids[:-1]) & (anchor[1:] == anchor[:-1])
+        new = np.append(True, ~same | (key[1:] != key[:-1]) | (start[1:] != start[:-1]))[:len(ids)]
+        ids, anchor, key, start, settled = (c[new] for c in (ids, anchor, key, start, settled))
+        same = (ids[1:] == ids[:-1]) & (anchor[1:] == anchor[:-1])
+        twice = settled | np.append(False, same)[:len(ids)] | np.append(same, False)[:len(ids)]
+        return pa.RecordBatch.from_arrays([pa.array(key[twice]), pa.array(start[twice])], names=["key", "start"])
 
     kept: list[pa.RecordBatch] = []
     for batch in batches:
@@ -225,12 +278,12 @@ def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         first = int(np.searchsorted(probe, probe[-1])) if len(probe) else 0
         last = kept[-1].column(0)[0].as_py() if kept else None
         if first or (kept and len(probe) and last != probe[0]):
-            yield refine(pa.Table.from_batches([*kept, batch.slice(0, first)]))
+            yield from refine(pa.Table.from_batches([*kept, batch.slice(0, first)]))
             kept = []
         if len(probe):
             kept.append(batch.slice(first))
     if kept:
-        yield refine(pa.Table.from_batches(kept))
+        yield from refine(pa.Table.from_batches(kept))
 
 
 def removed_bytes(text: bytes, marks: list[int], starts: list[int]) -> np.ndarray:

@@ -210,7 +210,11 @@ def top_matches(vectors: DataFrame) -> DataFrame:
     blocks = materialize(numbered.mapInArrow(index, "width long, block long, tree binary, queries binary"))
     asked = (blocks.groupBy("width", F.floor(F.col("block") / QUERY_EVERY).alias("asked"))
              .agg(F.collect_list(F.struct("block", "queries")).alias("queries")))
-    meetings = blocks.select("width", "block", "tree").join(asked, "width").repartition("width", "block", "asked")
+    # Queries go to the trees, which are larger: each tree has a key of its own.
+    last = blocks.agg(F.max("block")).first()[0] or 0
+    each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
+    everywhere = asked.withColumn("block", each_block)
+    meetings = blocks.select("width", "block", "tree").join(everywhere, ["width", "block"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 from canopy.llm import jobs, substring_dedup
 from canopy.llm.substring_dedup import SPAN, remove_repeats
 
@@ -116,3 +118,15 @@ def test_job_sums_up_what_is_left(spark, tmp_path):
     result = jobs.remove_repeated_passages(spark, str(tmp_path))
     assert result.dtypes == [("doc_id", "bigint"), ("n_bytes", "bigint"), ("n_removed", "bigint"), ("n_spans", "bigint"), ("kept_sha256", "string")]
     assert [tuple(r)[1:] for r in sorted(result.collect())] == expected(texts)
+
+
+def test_sorted_buckets_tell_strings_apart():
+    """Rows that differ in a byte here and there, against comparing the strings."""
+    rng = np.random.default_rng(7)
+    data = np.tile(rng.integers(0, 3, 300, np.uint8), (40, 1))
+    data[np.arange(30), rng.integers(0, 300, 30)] += 1
+    data[35:] = 9
+    strings = [[row[i:i + SPAN].tobytes() for i in range(101)] for row in data]
+    buckets = substring_dedup.sorted_buckets(data)
+    pairs = {(b, s) for row, texts in zip(buckets.tolist(), strings) for b, s in zip(row, texts)}
+    assert len(pairs) == len({b for b, _ in pairs}) == len({s for _, s in pairs})

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from canopy.llm import vector_search
 from canopy.llm.vector_search import build, search, top_matches
 
 
@@ -26,3 +27,17 @@ def test_odd_vectors(spark):
     found = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in top_matches(vectors).collect())
     assert found == sorted(2 * [(20, 1, 20, 4096), (20, 2, 1, 2048), (20, 3, 2, 2048)])
     assert top_matches(vectors.limit(0)).count() == 0
+
+
+def test_several_blocks_match_all_products(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 60)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(1500, 6)).round(1)
+    docs = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    whole = np.floor(vectors * 64)
+    expected = []
+    for q in range(0, 1500, 20):
+        score = whole @ whole[q]
+        best = [i for i in np.lexsort((np.arange(1500), -score)) if i != q][:20]
+        expected += [(q, rank, int(i), int(score[i])) for rank, i in enumerate(best, 1)]
+    assert sorted(map(tuple, top_matches(docs).collect())) == expected
