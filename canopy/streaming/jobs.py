@@ -146,8 +146,7 @@ def metrics_handler(rows_path: str, metrics_path: str, manifest: DataFrame):
     the runs' folds and epochs that the batch touched."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = E.attach_labels(batch, manifest)
-        # A folder for each epoch: a batch reads no rows of earlier ones.
-        stored = sinks.append_missing(labelled, rows_path, E.LOGIT_KEY, LABELLED_COLUMNS, E.GROUP)
+        stored = sinks.append_missing(labelled, rows_path, E.LOGIT_KEY, LABELLED_COLUMNS, ["run_id", "fold"])
         touched = batch.select(*[F.col(c).alias(f"_{c}") for c in E.GROUP]).distinct()
         rows = stored.join(touched, [stored[c].eqNullSafe(touched[f"_{c}"]) for c in E.GROUP], "left_semi")
         cells = materialize(E.batch_cells(E.score_rows(rows, "CE", "Label", 5, 0.4)))
