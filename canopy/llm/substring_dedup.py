@@ -40,7 +40,7 @@ _MIX = [_U(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779
 #: Anchors of one bucket whose surroundings one task compares.
 MOST_TOGETHER = 4000
 #: Anchors whose surroundings are sorted at once, unless one bucket has more.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 512
 #: What is to be done with an anchor. A mark is its position times 8 plus these.
 _COVERED, _TESTED, _APART = 1, 2, 4
 
@@ -70,9 +70,8 @@ def buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sorted_starts(key: np.ndarray) -> np.ndarray:
     """For every place in sorted ``key``, the first place with the same value."""
-    place = np.arange(len(key))
-    place[1:][key[1:] == key[:-1]] = 0
-    return np.maximum.accumulate(place)
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    return np.repeat(first, np.diff(first, append=len(key)))
 
 
 def _refine_ties(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
