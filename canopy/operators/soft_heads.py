@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from canopy.operators.wide_heads import _blocks, _list_column
+from canopy.operators.training import feature_blocks
+from canopy.operators.wide_heads import _list_column
 from canopy.session import ship_package
 
 #: The loss's first temperature; the second is 1.
@@ -96,7 +97,7 @@ def measure(rows: DataFrame, heads: np.ndarray, widen: Callable) -> list[list[Me
         for batch in batches:
             folds, labels = (batch.column(c).to_numpy() for c in ("fold", "label"))
             targets = batch.column("target").flatten().to_numpy().reshape(-1, n_classes)
-            for at, x in _blocks(batch, widen):
+            for at, x in feature_blocks(batch, widen):
                 p = softmax((x @ flat.T).reshape(-1, k, tries, n_classes))
                 loss = soft_loss(p, targets[at][:, None, None])
                 pull = soft_slope(p, targets[at][:, None, None])
@@ -117,8 +118,17 @@ def measure(rows: DataFrame, heads: np.ndarray, widen: Callable) -> list[list[Me
                      int(h[0, width + 2]), h[0, width + 3] / max(h[0, width + 2], 1), h[:, width + 4:]) for h in fold] for fold in found]
 
 
-def curvature(rows: DataFrame, heads: np.ndarray, direction: np.ndarray, widen: Callable) -> np.ndarray:
-    """The product of each fold's curvature with its ``direction``, summed over its training rows."""
+def soft_weight(z: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Weight of each row and head in the curvature of :func:`soft_loss`."""
+    return (target[:, None] * softmax(z) ** NEAR).sum(axis=2)
+
+
+def curvature(rows: DataFrame, heads: np.ndarray, direction: np.ndarray, widen: Callable | None, goal: str = "target",
+              weight: Callable[[np.ndarray, np.ndarray], np.ndarray] = soft_weight) -> np.ndarray:
+    """The product of each fold's curvature with its ``direction``, summed over its training rows.
+
+    ``weight`` gets the logits by row and fold and the column ``goal``, and
+    returns what each row counts for each fold, relative to cross-entropy."""
     ship_package(rows.sparkSession)
     k, n_classes, width = heads.shape
     shared = rows.sparkSession.sparkContext.broadcast((heads, direction))
@@ -127,31 +137,31 @@ def curvature(rows: DataFrame, heads: np.ndarray, direction: np.ndarray, widen:
         both = np.concatenate(shared.value).reshape(-1, width)
         total = np.zeros((k * n_classes, width))
         for batch in batches:
-            folds = batch.column("fold").to_numpy()
-            targets = batch.column("target").flatten().to_numpy().reshape(-1, 1, n_classes)
-            for at, x in _blocks(batch, widen):
+            folds, goals = batch.column("fold").to_numpy(), batch.column(goal)
+            goals = goals.flatten().to_numpy().reshape(-1, n_classes) if pa.types.is_list(goals.type) else goals.to_numpy()
+            for at, x in feature_blocks(batch, widen):
                 z, move = np.moveaxis((x @ both.T).reshape(-1, 2, k, n_classes), 1, 0)
                 p = softmax(z)
-                bend = p * (move - (p * move).sum(axis=2, keepdims=True)) * (targets[at] * p ** NEAR).sum(axis=2, keepdims=True)
+                bend = p * (move - (p * move).sum(axis=2, keepdims=True)) * weight(z, goals[at])[:, :, None]
                 bend[folds[at][:, None] == np.arange(k)] = 0
                 total += bend.reshape(len(x), -1).T @ x
         return total
 
-    found = _summed(rows.select("fold", "target", "features"), k * n_classes, width, sums)
+    found = _summed(rows.select("fold", goal, "features"), k * n_classes, width, sums)
     shared.destroy()
     return found.reshape(heads.shape)
 
 
-def newton_direction(rows: DataFrame, heads: np.ndarray, slope: np.ndarray, n_train: np.ndarray, reg: float, steps: int,
-                     widen: Callable) -> np.ndarray:
-    """Direction of each fold's Newton step by ``steps`` conjugate gradients, all folds in one scan a step."""
+def newton_direction(slope: np.ndarray, bend: Callable[[np.ndarray], np.ndarray], steps: int) -> np.ndarray:
+    """Direction of each fold's Newton step by ``steps`` conjugate gradients.
+    ``bend`` multiplies the curvatures with one vector for each fold, in one scan."""
     def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a * b).sum(axis=(1, 2))[:, None, None]
 
-    move, rest = np.zeros_like(heads), -slope
+    move, rest = np.zeros_like(slope), -slope
     way, size = rest.copy(), dot(rest, rest)
     for _ in range(steps):
-        bent = curvature(rows, heads, way, widen) / np.maximum(n_train, 1)[:, None, None] + reg * way
+        bent = bend(way)
         length = size / np.maximum(dot(way, bent), 1e-300)
         move, rest = move + length * way, rest - length * bent
         new = dot(rest, rest)

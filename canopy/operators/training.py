@@ -1,16 +1,19 @@
 """Training a linear head ``z = W x + b`` on pooled features.
 
-One epoch is one scan of the feature table. Each task turns its Arrow
-batches into partial sums (loss, gradient, Gauss-Newton curvature, and
-validation confusion counts) for every fold at once; Spark adds the
-partial sums across tasks in a grouped aggregate, and only the summed
-statistics, whose size depends on the head and not on the data, reach the
-driver, which takes one damped Newton step per fold.
+One epoch starts with a scan of the feature table. Each task turns its Arrow
+batches into partial sums (loss, gradient, and validation confusion counts)
+for every fold at once; Spark adds the partial sums across tasks in a grouped
+aggregate, and only the summed statistics, whose size depends on the head and
+not on the data, reach the driver, which takes one damped Newton step per fold.
+
+The curvature of a narrow head is summed in the same scan. It has the square of
+the head's size, so beyond ``MAX_CURVATURE`` numbers the step is found by
+conjugate gradients instead, which need it only as products with a vector.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,13 @@ N_CLASSES = 5
 # Weight of the reverse term of SCE, and BTLL's first temperature (the second is 1).
 REVERSE = float(np.log(1e4))
 TEMPERATURE = 0.2
+# Rows a task widens and multiplies at once.
+BLOCK_ROWS = 1024
+# Numbers in one fold's curvature up to which tasks sum it whole (8 MB).
+MAX_CURVATURE = 1_000_000
+# Added to the curvature's diagonal, and the most that a step moves a parameter.
+DAMPING = 1e-4
+MAX_STEP = 2.0
 STAT_SCHEMA = "k int, part string, idx int, value double"
 
 
@@ -63,24 +73,33 @@ def loss_and_slope(z: np.ndarray, labels: np.ndarray, name: str,
     raise ValueError(f"unknown loss {name!r}; expected one of {LOSS_NAMES}")
 
 
-def _batch_matrix(batch: pa.RecordBatch, dim: int):
-    feats = batch.column("features")
-    n = len(feats)
-    x = np.ones((n, dim + 1))
+def feature_blocks(batch: pa.RecordBatch, widen: Callable | None = None) -> Iterator[tuple[slice, np.ndarray]]:
+    """Features, widened if asked, with a last column of ones, a block of rows at a time."""
+    n = batch.num_rows
     if n:
-        x[:, :dim] = feats.flatten().to_numpy(zero_copy_only=False).reshape(n, dim)
-    folds = batch.column("fold").to_numpy(zero_copy_only=False)
-    labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
-    return x, folds, labels
+        x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+        for start in range(0, n, BLOCK_ROWS):
+            part = x[start:start + BLOCK_ROWS].astype(np.float64)
+            part = part if widen is None else widen(part)
+            yield slice(start, start + len(part)), np.hstack([part, np.ones((len(part), 1))])
+
+
+def _labelled_blocks(batches: Iterator[pa.RecordBatch],
+                     widen: Callable | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        folds = batch.column("fold").to_numpy(zero_copy_only=False)
+        labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
+        for at, x in feature_blocks(batch, widen):
+            yield x, folds[at], labels[at]
 
 
 def epoch_statistics(rows: DataFrame, theta: np.ndarray, train_loss: str | None,
                      valid_loss: str | None, eps: float, n_classes: int = N_CLASSES,
-                     curvature: bool = True) -> DataFrame:
+                     curvature: bool = True, widen: Callable | None = None) -> DataFrame:
     """Summed statistics of one scan, in long form ``k, part, idx, value``.
 
     ``theta[k]`` is fold k's head, shape (C, D+1) with the bias last. Rows
-    hold ``fold, label, features`` (non-null, width D). For each k, rows of
+    hold ``fold, label, features`` (non-null, width D once widened). For each k, rows of
     other folds give the training parts (``n``, ``loss``, ``grad`` and, with
     ``curvature``, ``hess``) under ``train_loss``; rows of fold k give the
     validation parts (``vn``, ``vloss``, ``conf``) under ``valid_loss``, and
@@ -90,7 +109,6 @@ def epoch_statistics(rows: DataFrame, theta: np.ndarray, train_loss: str | None,
     ship_package(spark)
     shared = spark.sparkContext.broadcast(theta)
     n_folds, _, width = theta.shape
-    dim = width - 1
 
     def stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         th = shared.value
@@ -100,8 +118,7 @@ def epoch_statistics(rows: DataFrame, theta: np.ndarray, train_loss: str | None,
             key = (k, part)
             acc[key] = acc.get(key, 0) + values
 
-        for batch in batches:
-            x, folds, labels = _batch_matrix(batch, dim)
+        for x, folds, labels in _labelled_blocks(batches, widen):
             for k in range(n_folds):
                 if train_loss is not None:
                     sel = folds != k
@@ -157,36 +174,38 @@ def epoch_statistics(rows: DataFrame, theta: np.ndarray, train_loss: str | None,
 
 def collect_statistics(stats: DataFrame, n_folds: int, n_classes: int, width: int) -> dict:
     """Summed statistics as NumPy arrays per fold (model-sized, not data-sized)."""
-    sizes = {"n": 1, "loss": 1, "grad": n_classes * width,
-             "hess": (n_classes * width) ** 2, "vn": 1, "vloss": 1, "tn": 1, "tloss": 1,
+    table = stats.toPandas()
+    sizes = {"n": 1, "loss": 1, "grad": n_classes * width, "vn": 1, "vloss": 1, "tn": 1, "tloss": 1,
              "conf": n_classes * n_classes}
+    if (table["part"] == "hess").any():
+        sizes["hess"] = (n_classes * width) ** 2
     out = {k: {part: np.zeros(size) for part, size in sizes.items()} for k in range(n_folds)}
-    table = stats.toPandas()
     for (k, part), group in table.groupby(["k", "part"]):
         out[int(k)][part][group["idx"].to_numpy()] = group["value"].to_numpy()
     return out
 
 
-def newton_step(theta: np.ndarray, s: dict, reg: float, damping: float = 1e-4,
-                max_step: float = 2.0) -> np.ndarray:
-    """One damped Newton step on mean loss + (reg/2)|W|^2 (bias unpenalised).
+def penalties(theta: np.ndarray, reg: float) -> np.ndarray:
+    """``reg`` for each weight and nothing for the bias."""
+    out = np.full_like(theta, reg)
+    out[..., -1] = 0.0
+    return out
+
 
-    The step is shrunk so no parameter moves by more than ``max_step``: a
+def bounded(step: np.ndarray) -> np.ndarray:
+    """``step`` shrunk so that no parameter moves by more than ``MAX_STEP``: a
     trust region that keeps early steps on flat, nearly collinear features
-    from saturating the softmax.
-    """
-    n_classes, width = theta.shape
-    n = s["n"][0]
-    penalty = np.ones((n_classes, width)) * reg
-    penalty[:, -1] = 0.0
-    grad = s["grad"].reshape(n_classes, width) / n + penalty * theta
-    hess = s["hess"].reshape(n_classes * width, n_classes * width) / n
-    hess = hess + np.diag(penalty.ravel() + damping)
-    step = np.linalg.solve(hess, grad.ravel())
-    largest = np.abs(step).max()
-    if largest > max_step:
-        step = step * (max_step / largest)
-    return theta - step.reshape(n_classes, width)
+    from saturating the softmax."""
+    return step * min(1.0, MAX_STEP / max(np.abs(step).max(), 1e-300))
+
+
+def newton_step(theta: np.ndarray, s: dict, reg: float) -> np.ndarray:
+    """One damped Newton step on mean loss + (reg/2)|W|^2 (bias unpenalised),
+    from a fold's summed slope and curvature."""
+    n, penalty = max(s["n"][0], 1.0), penalties(theta, reg)
+    grad = s["grad"].reshape(theta.shape) / n + penalty * theta
+    hess = s["hess"].reshape(theta.size, theta.size) / n + np.diag(penalty.ravel() + DAMPING)
+    return theta - bounded(np.linalg.solve(hess, grad.ravel())).reshape(theta.shape)
 
 
 def macro_f1_from_confusion(conf: np.ndarray) -> float | None:
@@ -199,12 +218,11 @@ def macro_f1_from_confusion(conf: np.ndarray) -> float | None:
     return float(np.mean(2 * tp[present] / (support[present] + predicted[present])))
 
 
-def head_logits(rows: DataFrame, theta: np.ndarray) -> DataFrame:
+def head_logits(rows: DataFrame, theta: np.ndarray, widen: Callable | None = None) -> DataFrame:
     """Add ``logits`` from the head of each row's fold (``theta[fold]``)."""
     spark = rows.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(theta)
-    dim = theta.shape[2] - 1
     from pyspark.sql import types as T
     schema = T.StructType(rows.schema.fields
                           + [T.StructField("logits", T.ArrayType(T.DoubleType()))])
@@ -212,8 +230,12 @@ def head_logits(rows: DataFrame, theta: np.ndarray) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         th = shared.value
         for batch in batches:
-            x, folds, _ = _batch_matrix(batch, dim)
-            z = np.einsum("nd,ncd->nc", x, th[folds])
+            folds = batch.column("fold").to_numpy(zero_copy_only=False)
+            z = np.zeros((batch.num_rows, th.shape[1]))
+            for at, x in feature_blocks(batch, widen):
+                for f in np.unique(folds[at]):
+                    mine = folds[at] == f
+                    z[at][mine] = x[mine] @ th[f].T
             yield batch.append_column("logits", pa.array(list(z), pa.list_(pa.float64())))
 
     return rows.mapInArrow(score, schema)

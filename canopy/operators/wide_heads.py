@@ -14,11 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from canopy.operators.training import N_CLASSES, loss_and_slope
+from canopy.operators.training import N_CLASSES, feature_blocks, loss_and_slope
 from canopy.session import ship_package
 
-# Rows a task widens and multiplies at once.
-BLOCK_ROWS = 1024
 SUM_SCHEMA = "part int, n double, loss double, slope array<double>"
 
 
@@ -30,16 +28,6 @@ def stepped_features(levels: int = 7, step: float = 0.25) -> Callable[[np.ndarra
     return widen
 
 
-def _blocks(batch: pa.RecordBatch, widen: Callable) -> Iterator[tuple[slice, np.ndarray]]:
-    """Widened features with a last column of ones, a block of rows at a time."""
-    n = batch.num_rows
-    if n:
-        x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
-        for start in range(0, n, BLOCK_ROWS):
-            wide = widen(x[start:start + BLOCK_ROWS].astype(np.float64))
-            yield slice(start, start + len(wide)), np.hstack([wide, np.ones((len(wide), 1))])
-
-
 def _list_column(values: np.ndarray) -> pa.ListArray:
     rows, width = values.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), pa.array(values.ravel()))
@@ -63,7 +51,7 @@ def loss_sums(rows: DataFrame, heads: Sequence[tuple[str, int]], theta: np.ndarr
         for batch in batches:
             folds = batch.column("fold").to_numpy(zero_copy_only=False)
             labels = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
-            for at, x in _blocks(batch, widen):
+            for at, x in feature_blocks(batch, widen):
                 z = (x @ flat.T).reshape(-1, n_heads, n_classes)
                 pull = np.zeros_like(z)
                 for h, (name, held_out) in enumerate(heads):
@@ -129,7 +117,7 @@ def held_out_logits(rows: DataFrame, heads: Sequence[tuple[str, int]], theta: np
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             folds = batch.column("fold").to_numpy(zero_copy_only=False)
-            for at, x in _blocks(batch, widen):
+            for at, x in feature_blocks(batch, widen):
                 for (name, held_out), head in zip(heads, shared.value):
                     mine = np.nonzero(folds[at] == held_out)[0]
                     of_fold = batch.select(kept).take(pa.array(mine + at.start))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -101,10 +102,16 @@ EPOCH_SCHEMA = ("fold int, epoch int, loss_name string, train_loss double, val_l
 def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          epochs: int = 10, k: int = 5, first: str = "CE", second: str = "Label",
                          threshold: int = 5, eps: float = 0.4, reg: float = 1e-4,
-                         keep: int = 3) -> DataFrame:
+                         keep: int = 3, features: DataFrame | None = None, widen: Callable | None = None,
+                         steps: int = 8) -> DataFrame:
     """Train a fresh head per fold for ``epochs`` epochs and evaluate it on
     its held-out fold after every epoch.
 
+    Heads take an image's pooled features, or those of the table ``features``,
+    each row widened by ``widen``. Every epoch is one Newton step; wide heads
+    find it by ``steps`` conjugate gradients, one scan each, and try several
+    lengths of it in another.
+
     Writes, under ``out_dir``: the fold rows used (``rows``); one record per
     fold and finished epoch (``epochs``: history and the head after the
     epoch, appended as each epoch completes, so a stopped run resumes from
@@ -115,9 +122,10 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
     if epochs < 1:
         raise ValueError("train for at least one epoch")
     out_dir = out_dir or new_work_dir(spark, "cross_validate_heads")
-    rows = sinks.write_once(labelled_fold_rows(spark, data_dir, k=k), os.path.join(out_dir, "rows"))
-    dim = len(rows.select("features").first()["features"])
-    width = dim + 1
+    rows = sinks.write_once(labelled_fold_rows(spark, data_dir, k=k, features=features), os.path.join(out_dir, "rows"))
+    example = np.array([rows.select("features").first()["features"]])
+    width = (example if widen is None else widen(example)).shape[1] + 1
+    narrow = (N_CLASSES * width) ** 2 <= T.MAX_CURVATURE
     epochs_path = os.path.join(out_dir, "epochs")
 
     theta = np.zeros((k, N_CLASSES, width))
@@ -139,7 +147,8 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
         if train_loss is None and valid_loss is None:
             break
         stats = T.collect_statistics(
-            T.epoch_statistics(rows, theta, train_loss, valid_loss, eps), k, N_CLASSES, width)
+            T.epoch_statistics(rows, theta, train_loss, valid_loss, eps, curvature=narrow, widen=widen),
+            k, N_CLASSES, width)
         if pending is not None:
             # The epoch before this scan is now complete: one small append.
             spark.createDataFrame(_epoch_records(stats, scan - 1, valid_loss, pending, theta),
@@ -147,21 +156,56 @@ def cross_validate_heads(spark: SparkSession, data_dir: str, out_dir: str | None
                 .write.mode("append").partitionBy("epoch").parquet(epochs_path)
         if train_loss is None:
             break
-        pending = {}
-        next_theta = theta.copy()
-        for f in range(k):
-            s = stats[f]
-            pending[f] = {"n_train": int(s["n"][0])}
-            next_theta[f] = T.newton_step(theta[f], s, reg)
-        theta = next_theta
+        pending = {f: {"n_train": int(stats[f]["n"][0])} for f in range(k)}
+        if narrow:
+            theta = np.stack([T.newton_step(theta[f], stats[f], reg) for f in range(k)])
+        else:
+            move = _wide_newton_step(rows, theta, stats, train_loss, eps, reg, steps, widen)
+            theta = _best_length(rows, theta, move, train_loss, eps, reg, widen)
 
     history = spark.read.schema(EPOCH_SCHEMA).parquet(epochs_path)
-    _write_retained(spark, history, rows, out_dir, width, keep)
+    _write_retained(spark, history, rows, out_dir, width, keep, lambda rows, theta: T.head_logits(rows, theta, widen))
     return history.select(*HISTORY_COLUMNS)
 
 
+def _wide_newton_step(rows: DataFrame, theta: np.ndarray, stats: dict, loss_name: str, eps: float, reg: float,
+                      steps: int, widen: Callable | None) -> np.ndarray:
+    """How :func:`canopy.operators.training.newton_step` would move each fold's head, by conjugate gradients."""
+    n = np.array([max(stats[f]["n"][0], 1.0) for f in range(len(theta))])[:, None, None]
+    penalty = T.penalties(theta, reg)
+    slope = np.stack([stats[f]["grad"].reshape(theta[f].shape) for f in range(len(theta))]) / n + penalty * theta
+
+    def weight(z: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return np.stack([T.loss_and_slope(z[:, f], labels, loss_name, eps)[2] for f in range(z.shape[1])], axis=1)
+
+    def bend(way: np.ndarray) -> np.ndarray:
+        return Sh.curvature(rows, theta, way, widen, "label", weight) / n + (penalty + T.DAMPING) * way
+
+    return np.stack([T.bounded(move) for move in Sh.newton_direction(slope, bend, steps)])
+
+
+def _best_length(rows: DataFrame, theta: np.ndarray, move: np.ndarray, loss_name: str, eps: float, reg: float,
+                 widen: Callable | None) -> np.ndarray:
+    """Heads moved by the tried length that leaves each fold the least training loss.
+    A full step can overshoot where the loss changes under heads that are already sure."""
+    tried = theta + np.array(Sh.LENGTHS)[:, None, None, None] * move
+    heads = [(loss_name, f) for _ in Sh.LENGTHS for f in range(len(theta))]
+    n, loss, _ = Wh.loss_sums(rows, heads, tried.reshape(-1, *theta.shape[1:]), widen, eps)
+    loss = (loss / np.maximum(n, 1)).reshape(tried.shape[:2])
+    loss = loss + (T.penalties(tried, reg) / 2 * tried ** 2).sum(axis=(2, 3))
+    return tried[loss.argmin(axis=0), np.arange(len(theta))]
+
+
+def cross_validate_wide_heads(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 10,
+                              reg: float = 0.01) -> DataFrame:
+    """:func:`cross_validate_heads` on 1,792 features, as wide as a backbone's
+    last layer: the 256 values of an image's map at seven thresholds."""
+    return cross_validate_heads(spark, data_dir, out_dir, epochs, reg=reg, features=map_values(spark, data_dir),
+                                widen=Wh.stepped_features())
+
+
 def _write_retained(spark: SparkSession, history: DataFrame, rows: DataFrame, out_dir: str,
-                    width: int, keep: int, score=T.head_logits) -> None:
+                    width: int, keep: int, score: Callable[[DataFrame, np.ndarray], DataFrame]) -> None:
     """Keep the heads of the last ``keep`` improving epochs per fold and the
     out-of-fold logits of each fold's best (latest improving) epoch, in
     folders named for the last trained epoch (a longer resumed run writes
@@ -285,7 +329,8 @@ def train_on_soft_labels(spark: SparkSession, data_dir: str, out_dir: str | None
     now = [tries[0] for tries in Sh.measure(rows, heads[:, None], widen)] if start < epochs else []
     for epoch in range(start, epochs):
         slope = np.stack([m.slope for m in now]) + reg * heads
-        move = Sh.newton_direction(rows, heads, slope, np.array([m.n_train for m in now]), reg, steps, widen)
+        n_train = np.maximum([m.n_train for m in now], 1)[:, None, None]
+        move = Sh.newton_direction(slope, lambda way: Sh.curvature(rows, heads, way, widen) / n_train + reg * way, steps)
         tried = heads[:, None] + np.array(Sh.LENGTHS)[:, None, None] * move[:, None]
         found = Sh.measure(rows, tried, widen)
         best = [int(np.argmin([m.train_loss + reg / 2 * (h * h).sum() for m, h in zip(*pair)])) for pair in zip(found, tried)]

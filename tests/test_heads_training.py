@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from canopy.operators import heads as Hd
+from canopy.operators import soft_heads as Sh
 from canopy.operators import training as T
 from canopy.operators import wide_heads as W
 from canopy.plans import training as P
+from canopy.plans.heads import map_values
 
 
 def test_pool_and_apply(spark):
@@ -138,6 +140,44 @@ def test_cross_validation_resumes(spark, small, tmp_path):
     assert oof.where(F.col("logits").isNull()).count() == 0
 
 
+def test_conjugate_gradients_find_the_newton_step(spark):
+    rng = np.random.default_rng(8)
+    x, y, fold = rng.normal(size=(80, 3)), rng.integers(0, 5, 80), np.arange(80) % 2
+    rows = spark.createDataFrame(
+        [(int(f), int(c), [float(v) for v in r]) for f, c, r in zip(fold, y, x)],
+        "fold int, label int, features array<double>").repartition(4)
+    widen = W.stepped_features(2, 0.5)
+    theta = rng.normal(size=(2, 5, 7)) * 0.3
+    for name in ("Label", "BTLL"):
+        stats = T.collect_statistics(T.epoch_statistics(rows, theta, name, None, 0.4, widen=widen), 2, 5, 7)
+        whole = np.stack([T.newton_step(theta[f], stats[f], 0.05) for f in range(2)])
+        found = theta + P._wide_newton_step(rows, theta, stats, name, 0.4, 0.05, 35, widen)
+        assert np.allclose(whole, found, atol=1e-6)
+
+
+def test_wide_heads_keep_improving_when_the_loss_changes(spark, small, tmp_path):
+    rows = P.cross_validate_heads(spark, small, str(tmp_path / "wide"), epochs=4, threshold=2, steps=3, reg=0.01,
+                                  features=map_values(spark, small), widen=W.stepped_features()).toPandas()
+    loss = rows.pivot(index="epoch", columns="fold", values="train_loss")
+    assert (loss.loc[1] < loss.loc[0]).all() and (loss.loc[3] <= loss.loc[2] * 1.05).all()
+    assert (loss.loc[3] < np.log(5)).all()
+
+
+def test_wide_heads_cross_validate_and_resume(spark, small, tmp_path):
+    out = str(tmp_path / "wide")
+    P.cross_validate_wide_heads(spark, small, out, epochs=1)
+    rows = P.cross_validate_wide_heads(spark, small, out, epochs=3).toPandas()
+    assert sorted(zip(rows.fold, rows.epoch)) == [(f, e) for f in range(5) for e in range(3)]
+    first, last = (rows[rows.epoch == e].set_index("fold").train_loss for e in (0, 2))
+    assert (last < first).all() and (first < np.log(5)).all()
+    kept = spark.read.parquet(f"{out}/retained_after_epoch_2").toPandas()
+    assert set(kept.fold) == set(range(5)) and all(len(t) == 5 * 1793 for t in kept.theta)
+    logits = spark.read.parquet(f"{out}/oof_after_epoch_2").toPandas()
+    for (fold, epoch), mine in logits.groupby(["fold", "epoch"]):
+        right = [int(np.argmax(z)) == c for z, c in zip(mine.logits, mine.label)]
+        assert np.mean(right) == rows[(rows.fold == fold) & (rows.epoch == epoch)].val_acc.item()
+
+
 def _rows_by(df, key):
     return {tuple(r[k] for k in key): r for r in df.collect()}
 
