@@ -34,14 +34,13 @@ def row_bucket():
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet``
-    or parts named ``name*.parquet``); the schema is read from those files."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the Parquet files of table ``name`` in ``folder``: ``name*.parquet``,
+    each a file or a folder of part files. The schema is read from those files."""
+    files = os.path.join(folder, f"{name}*.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def run_available(stream: DataFrame, handle, checkpoint: str) -> None:

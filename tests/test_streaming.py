@@ -83,3 +83,16 @@ def test_validation_metrics_stream(spark, medium, tmp_path):
     _reveal(paths[1:], live)
     got = S.stream_validation_metrics(spark, live, manifest, work, max_files_per_trigger=2)
     _assert_same(got, Pv.validation_metrics_table(spark, medium), ["run_id", "fold", "epoch"])
+
+
+def _as_folder(spark, src, name, tmp_path) -> str:
+    """A data folder with table ``name`` stored as a folder of part files."""
+    spark.read.parquet(os.path.join(src, f"{name}.parquet")).repartition(3) \
+        .write.parquet(str(tmp_path / f"tables/{name}.parquet"))
+    return str(tmp_path / "tables")
+
+
+def test_ensemble_stream_reads_a_folder_of_parts(spark, small, tmp_path):
+    folder = _as_folder(spark, small, "member_scores", tmp_path)
+    got = S.stream_ensemble(spark, folder, load(spark, small, "test_manifest"), str(tmp_path / "work"))
+    _assert_same(got, Pe.ensemble_average(spark, small), ["row_no"])
