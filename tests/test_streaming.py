@@ -96,3 +96,9 @@ def test_ensemble_stream_reads_a_folder_of_parts(spark, small, tmp_path):
     folder = _as_folder(spark, small, "member_scores", tmp_path)
     got = S.stream_ensemble(spark, folder, load(spark, small, "test_manifest"), str(tmp_path / "work"))
     _assert_same(got, Pe.ensemble_average(spark, small), ["row_no"])
+
+
+def test_validation_metrics_stream_reads_a_folder_of_parts(spark, small, tmp_path):
+    folder = _as_folder(spark, small, "val_logits", tmp_path)
+    got = S.stream_validation_metrics(spark, folder, load(spark, small, "train_manifest"), str(tmp_path / "work"))
+    _assert_same(got, Pv.validation_metrics_table(spark, small), ["run_id", "fold", "epoch"])
