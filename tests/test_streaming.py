@@ -102,3 +102,9 @@ def test_validation_metrics_stream_reads_a_folder_of_parts(spark, small, tmp_pat
     folder = _as_folder(spark, small, "val_logits", tmp_path)
     got = S.stream_validation_metrics(spark, folder, load(spark, small, "train_manifest"), str(tmp_path / "work"))
     _assert_same(got, Pv.validation_metrics_table(spark, small), ["run_id", "fold", "epoch"])
+
+
+def test_history_stream_reads_a_folder_of_parts(spark, small, tmp_path):
+    folder = _as_folder(spark, small, "train_logs", tmp_path)
+    got = S.stream_history(spark, folder, str(tmp_path / "work"))
+    _assert_same(got, Ph.history_table(spark, small), ["run_id", "fold", "epoch"])
