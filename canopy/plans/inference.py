@@ -5,12 +5,10 @@ scores, classes, names and the submission file."""
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from canopy.functions import arrays as A
 from canopy.operators import images as I
@@ -18,36 +16,28 @@ from canopy.operators.ensemble import name_classes
 from canopy.operators.manifests import resolve_test_manifest
 from canopy.plans.ensemble import write_submission
 from canopy.plans.images import decoded_images, readable_images
-from canopy.session import new_work_dir, ship_package
+from canopy.session import new_work_dir
 from canopy.sources import sinks
 from canopy.sources.tables import load
 
 
-def test_tensors(spark: SparkSession, data_dir: str, size: int = 512) -> DataFrame:
-    """Decoded test images resized to ``size`` and normalised: ``id, values``."""
-    inputs = I.test_inputs(load(spark, data_dir, "test_manifest"))
-    decoded = I.decode_images(inputs, load(spark, data_dir, "image_files"))
-    ok = decoded.where(F.col("status") == "ok")
-    return I.normalize(ok, ("id",), I.resize_kernel(size)).select("id", "values")
-
+def score_images(images: DataFrame, make_predict_fn: Callable, size: int = 512, batch_size: int = 64,
+                 gray: bool = False, keep: Sequence[str] = ("id",)) -> DataFrame:
+    """``keep`` and ``outputs``: the model's vector per decoded image.
 
-def score_images(tensors: DataFrame, make_predict_fn: Callable, n_outputs: int,
-                 size: int = 512, batch_size: int = 64, channels: int = 3) -> DataFrame:
-    """Add ``outputs``: the model's vector per image, run over Arrow batches
-    of ``batch_size`` tensors shaped (channels, size, size). ``make_predict_fn`` is
-    called once per Python worker and returns ``predict(batch) -> array``."""
-    ship_package(tensors.sparkSession)
-    model = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
-                              batch_size=batch_size, input_tensor_shapes=[[channels, size, size]])
-    return tensors.withColumn("outputs", model("values")).drop("values") \
-        .withColumn("outputs", F.col("outputs").cast("array<double>"))
+    Images are resized, normalised and scored in one pass, in batches of up to
+    ``batch_size`` tensors shaped (3, size, size), or (1, size, size) with
+    ``gray``. ``make_predict_fn`` is called once per Python worker and returns
+    ``predict(batch) -> array``."""
+    return I.normalize(images, keep, I.resize_kernel(size, gray), make_predict_fn=make_predict_fn, batch_size=batch_size)
 
 
 def score_with_model(spark: SparkSession, data_dir: str, make_predict_fn: Callable,
                      n_outputs: int = 5, size: int = 512, batch_size: int = 64) -> DataFrame:
     """Model outputs for every decodable test image: ``id, outputs``."""
-    return score_images(test_tensors(spark, data_dir, size), make_predict_fn, n_outputs, size,
-                        batch_size)
+    inputs = I.test_inputs(load(spark, data_dir, "test_manifest"))
+    decoded = I.decode_images(inputs, load(spark, data_dir, "image_files"))
+    return score_images(decoded.where(F.col("status") == "ok"), make_predict_fn, size, batch_size)
 
 
 def infer_with_model(spark: SparkSession, data_dir: str, make_predict_fn: Callable,
@@ -79,7 +69,6 @@ def score_gray_images(spark: SparkSession, data_dir: str, make_predict_fn: Calla
     Rows without a readable image are listed in ``<out_dir>/left_out``."""
     out_dir = out_dir or new_work_dir(spark, "score_gray_images")
     ok = readable_images(decoded_images(spark, data_dir), out_dir)
-    tensors = I.normalize(ok, kernel=I.resize_kernel(size, gray=True)).drop("shape")
-    outputs = score_images(tensors, make_predict_fn, 5, size, batch_size, channels=1)
+    outputs = score_images(ok, make_predict_fn, size, batch_size, gray=True, keep=("split", "id", "label"))
     scored = outputs.withColumn("scores", F.when(A.usable("outputs"), A.sigmoid_array("outputs")))
     return scored.select("split", "id", "scores", A.guarded_argmax("scores").alias("class_id"), "label")

@@ -262,3 +262,19 @@ def test_gray_scores_by_value(spark, tmp_path):
     assert (row.split, row.id, row.class_id, row.label) == ("train", 1, 1, 3)
     assert np.allclose(row.scores, [0.5, 1 / (1 + np.exp(-1)), 0.5, 0.5, 0.5], atol=1e-3)
     assert [r.id for r in spark.read.parquet(str(tmp_path / "out/left_out")).collect()] == [2]
+
+
+def _two_images(spark):
+    """Two made-up images of different sizes, all black and all white, decoded."""
+    pixels = [(1, 2, 3, 3, bytes(18)), (2, 5, 4, 3, b"\xff" * 60)]
+    return spark.createDataFrame(pixels, "id long, height int, width int, channels int, data binary").coalesce(1)
+
+
+def test_tensors_are_scored_where_they_are_made(spark):
+    def make_model():
+        return lambda batch: np.stack([batch.mean(axis=(1, 2, 3)), np.full(len(batch), len(batch))], axis=1)
+
+    scored = inference.score_images(_two_images(spark), make_model, size=8, gray=True)
+    assert {r.id: r.outputs for r in scored.collect()} == {1: [0.0, 2.0], 2: [1.0, 2.0]}
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "values" not in plan
