@@ -278,3 +278,8 @@ def test_tensors_are_scored_where_they_are_made(spark):
     assert {r.id: r.outputs for r in scored.collect()} == {1: [0.0, 2.0], 2: [1.0, 2.0]}
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "values" not in plan
+
+
+def test_model_must_score_each_image(spark):
+    with pytest.raises(Exception, match="the model gave outputs of shape"):
+        inference.score_images(_two_images(spark), lambda: lambda batch: batch.mean(axis=(1, 2, 3)), size=8).collect()
