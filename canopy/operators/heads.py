@@ -25,8 +25,9 @@ N_CLASSES = 5
 # Upper bound on the head weights broadcast in one pass; more heads run in
 # several passes over the features.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Upper bound on the logits a task holds at once; more heads are scored in blocks.
-MAX_BLOCK_LOGITS = 4_000_000
+# Upper bound on the logits a task holds at once (4 MB, and several arrays of that
+# size); more heads are scored in blocks.
+MAX_BLOCK_LOGITS = 500_000
 
 
 def pool_expr(fmap="fmap", channels="channels", height="height", width="width") -> F.Column:

@@ -264,3 +264,9 @@ def test_heads_of_all_folds_score_test_lines(spark, small, tmp_path):
     assert len(scored) and all(abs(sum(p) - 1) < 1e-9 for p in scored.prob)
     assert (scored.class_id == [int(np.argmax(p)) for p in scored.prob]).all()
     assert lines[lines.prob.isna()].class_name.isna().all()
+
+
+def test_logits_held_at_once_are_few():
+    blocks = Hd._head_blocks(np.arange(4000), 10_000, 5)
+    assert np.concatenate(blocks).tolist() == list(range(4000))
+    assert max(len(b) for b in blocks) * 10_000 * 5 * 8 <= 4_000_000
