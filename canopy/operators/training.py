@@ -28,7 +28,7 @@ N_CLASSES = 5
 REVERSE = float(np.log(1e4))
 TEMPERATURE = 0.2
 # Rows a task widens and multiplies at once.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 256
 # Numbers in one fold's curvature up to which tasks sum it whole (8 MB).
 MAX_CURVATURE = 1_000_000
 # Added to the curvature's diagonal, and the most that a step moves a parameter.

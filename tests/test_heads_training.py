@@ -1,6 +1,7 @@
 """Pooling, head application and head fitting against NumPy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,3 +271,10 @@ def test_logits_held_at_once_are_few():
     blocks = Hd._head_blocks(np.arange(4000), 10_000, 5)
     assert np.concatenate(blocks).tolist() == list(range(4000))
     assert max(len(b) for b in blocks) * 10_000 * 5 * 8 <= 4_000_000
+
+
+def test_widened_rows_come_in_small_blocks():
+    features = pa.array([[float(i % 7)] * 256 for i in range(3000)], pa.list_(pa.float64()))
+    blocks = list(T.feature_blocks(pa.RecordBatch.from_arrays([features], names=["features"]), W.stepped_features()))
+    assert [at.start for at, _ in blocks[1:]] == [at.stop for at, _ in blocks[:-1]] and blocks[-1][0].stop == 3000
+    assert {x.shape[1] for _, x in blocks} == {1793} and max(x.nbytes for _, x in blocks) <= 4_000_000
