@@ -65,9 +65,10 @@ def stream_history(spark: SparkSession, folder: str, work_dir: str,
     """Keep ``<work_dir>/history`` current from the log-line files in
     ``folder``; the matching line with the greatest line_no wins."""
     history_path = os.path.join(work_dir, "history")
-    run_available(table_stream(spark, folder, "train_logs", max_files_per_trigger),
-                  history_handler(history_path), os.path.join(work_dir, "checkpoint"))
-    schema = spark.read.parquet(history_path).select(*H.HISTORY_COLUMNS).schema
+    lines = table_stream(spark, folder, "train_logs", max_files_per_trigger)
+    run_available(lines, history_handler(history_path), os.path.join(work_dir, "checkpoint"))
+    # Not taken from the stored rows, as there are none until an epoch line arrives.
+    schema = H.parse_lines(lines).select(*H.HISTORY_COLUMNS).schema
     return sinks.read_latest(spark, history_path, schema, H.HISTORY_KEY, "line_no",
                              H.HISTORY_COLUMNS)
 

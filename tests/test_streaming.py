@@ -108,3 +108,10 @@ def test_history_stream_reads_a_folder_of_parts(spark, small, tmp_path):
     folder = _as_folder(spark, small, "train_logs", tmp_path)
     got = S.stream_history(spark, folder, str(tmp_path / "work"))
     _assert_same(got, Ph.history_table(spark, small), ["run_id", "fold", "epoch"])
+
+
+def test_history_stream_without_epoch_lines(spark, tmp_path):
+    spark.createDataFrame([("runs/a_fold0/log_fold0.txt", 1, "")], "path string, line_no int, text string") \
+        .write.parquet(str(tmp_path / "train_logs.parquet"))
+    got = S.stream_history(spark, str(tmp_path), str(tmp_path / "work"))
+    assert got.count() == 0 and got.columns == list(S.H.HISTORY_COLUMNS)
