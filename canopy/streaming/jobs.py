@@ -138,6 +138,8 @@ def streaming_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 METRIC_COLUMNS = ("run_id", "fold", "epoch", "n_rows", "n_skipped", "loss_name", "val_loss",
                   "accuracy", "macro_f1")
+METRIC_SCHEMA = ("run_id string, fold int, epoch int, n_rows long, n_skipped long, loss_name string, "
+                 "val_loss double, accuracy double, macro_f1 double, version int")
 LABELLED_COLUMNS = ("run_id", "fold", "epoch", "image_id", "logits", "label")
 
 
@@ -165,10 +167,8 @@ def stream_validation_metrics(spark: SparkSession, folder: str, manifest: DataFr
     run_available(table_stream(spark, folder, "val_logits", max_files_per_trigger),
                   metrics_handler(rows_path, metrics_path, manifest),
                   os.path.join(work_dir, "checkpoint"))
-    columns = [*METRIC_COLUMNS, "version"]
-    schema = spark.read.parquet(metrics_path).select(*columns).schema
-    return sinks.read_latest(spark, metrics_path, schema, ["run_id", "fold", "epoch"], "version",
-                             columns).select(*METRIC_COLUMNS)
+    return sinks.read_latest(spark, metrics_path, METRIC_SCHEMA, ["run_id", "fold", "epoch"], "version",
+                             [*METRIC_COLUMNS, "version"]).select(*METRIC_COLUMNS)
 
 
 def streaming_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

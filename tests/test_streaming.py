@@ -115,3 +115,10 @@ def test_history_stream_without_epoch_lines(spark, tmp_path):
         .write.parquet(str(tmp_path / "train_logs.parquet"))
     got = S.stream_history(spark, str(tmp_path), str(tmp_path / "work"))
     assert got.count() == 0 and got.columns == list(S.H.HISTORY_COLUMNS)
+
+
+def test_validation_metrics_stream_without_rows(spark, small, tmp_path):
+    load(spark, small, "val_logits").where("false").write.parquet(str(tmp_path / "val_logits.parquet"))
+    manifest = load(spark, small, "train_manifest")
+    got = S.stream_validation_metrics(spark, str(tmp_path), manifest, str(tmp_path / "work"))
+    assert got.count() == 0 and got.dtypes == Pv.validation_metrics_table(spark, small).select(*got.columns).dtypes
