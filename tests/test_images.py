@@ -283,3 +283,16 @@ def test_tensors_are_scored_where_they_are_made(spark):
 def test_model_must_score_each_image(spark):
     with pytest.raises(Exception, match="the model gave outputs of shape"):
         inference.score_images(_two_images(spark), lambda: lambda batch: batch.mean(axis=(1, 2, 3)), size=8).collect()
+
+
+def test_tensors_in_several_batches_hold_no_nulls(spark):
+    rng = np.random.default_rng(5)
+    pixels = [rng.integers(0, 256, (2, i + 1, 3), dtype=np.uint8) for i in range(2 * I.TENSOR_BATCH + 1)]
+    rows = [("train", i, i % 5, 2, i + 1, 3, bytearray(p.tobytes())) for i, p in enumerate(pixels)]
+    images_ = spark.createDataFrame(rows, "split string, id long, label int, height int, width int, channels int, data binary")
+    tensors = I.normalize(images_.coalesce(1))
+    assert not tensors.schema["values"].dataType.containsNull
+    got = {r["id"]: r for r in tensors.collect()}
+    assert len(got) == len(pixels)
+    for i, p in enumerate(pixels):
+        assert got[i]["shape"] == [3, 2, i + 1] and got[i]["values"] == K.normalize(p).ravel().tolist()
