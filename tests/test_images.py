@@ -4,6 +4,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -296,3 +297,15 @@ def test_tensors_in_several_batches_hold_no_nulls(spark):
     assert len(got) == len(pixels)
     for i, p in enumerate(pixels):
         assert got[i]["shape"] == [3, 2, i + 1] and got[i]["values"] == K.normalize(p).ravel().tolist()
+
+
+def test_large_images_leave_in_small_batches(spark):
+    """Each Arrow batch of images ends near the limit of bytes, also when many rows arrive at once."""
+    side, n = 1024, 5
+    one = pa.RecordBatch.from_pydict({"id": range(n)})
+    images_ = [None, *(np.full((side, side, 3), i, np.uint8) for i in range(1, n))]
+    parts = list(I._in_parts(one, images_))
+    assert [p.column("id").to_pylist() for p, _ in parts] == [[0, 1, 2], [3, 4]]
+    assert [c[0].to_pylist() for _, c in parts] == [[None, side, side], [side, side]]
+    assert all(columns[3].nbytes < I.OUT_BYTES + images_[1].nbytes + 1024 for _, columns in parts)
+    assert [v and v[0] for _, columns in parts for v in columns[3].to_pylist()] == [None, 1, 2, 3, 4]
